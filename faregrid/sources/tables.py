@@ -3,12 +3,16 @@
 Result tables are Parquet directories under a warehouse root, which by default
 is the session's ``spark.sql.warehouse.dir`` (shared storage on a cluster).
 
-* ``append`` adds files to ``<root>/<name>``; the table is created by the first
-  append and rows are never de-duplicated.
-* ``replace`` writes a complete new version ``<root>/<name>/v<stamp>_<id>`` and
-  only then points the session catalog at it.  Readers of the previous version
-  are unaffected and, if the write fails, the old version stays current.  A
-  version counts once Spark's commit has written its ``_SUCCESS`` marker.
+A table is a folder ``<root>/<name>`` holding version folders
+``v<stamp>_<id>``; the newest version with Spark's ``_SUCCESS`` commit marker
+is the current one.
+
+* ``append`` adds files to the current version (creating the first version if
+  there is none); rows are never de-duplicated.
+* ``replace`` writes a complete new version and only then points the session
+  catalog at it.  Readers of the previous version are unaffected and, if the
+  write fails, the old version stays current.  Old versions are left in place
+  for readers still using them.
 * ``publish_view`` exposes a query without storing it.
 """
 
@@ -88,17 +92,27 @@ class Warehouse:
 
     # -- writes --
     def append(self, df: DataFrame, name: str) -> str:
-        """Create the table on first use, then append; no de-duplication."""
-        path = self.path(name)
-        df.write.mode("append").parquet(path)
-        return path
+        """Create the table on first use, then append in one write; no
+        de-duplication.  Returns the folder written to."""
+        version = self.latest_version(name)
+        if version is None:
+            version = f"{self.path(name)}/{new_version_name()}"
+            df.write.mode("append").parquet(version)
+            self._register(name, version)
+        else:
+            df.write.mode("append").parquet(version)
+            if self.spark.catalog.tableExists(name):
+                self.spark.catalog.refreshTable(name)
+        return version
 
     def create_empty(self, schema: T.StructType, name: str) -> str:
         """Create a typed, empty table if it does not exist yet."""
-        path = self.path(name)
-        if not self.exists(path):
-            self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
-        return path
+        version = self.latest_version(name)
+        if version is None:
+            version = f"{self.path(name)}/{new_version_name()}"
+            self.spark.createDataFrame([], schema).write.mode("append").parquet(version)
+            self._register(name, version)
+        return version
 
     def replace(self, df: DataFrame, name: str, validate=None) -> DataFrame:
         """Write a full new version, then switch the catalog table to it.
@@ -123,10 +137,11 @@ class Warehouse:
             spark.catalog.createTable(name, path=location, source="parquet")
 
     def read(self, name: str) -> DataFrame:
-        """Current rows of a table: the newest committed version, or the
-        appended folder for an append-only table."""
+        """Current rows of a table: its newest committed version."""
         version = self.latest_version(name)
-        return self.spark.read.parquet(version or self.path(name))
+        if version is None:
+            raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
+        return self.spark.read.parquet(version)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
