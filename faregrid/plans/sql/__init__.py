@@ -2,18 +2,39 @@
 
 Each ``<job>.sql`` reads the input tables as views named after them
 (``yellow_tripdata``, ``taxi_zones``, ...) and is used to check the Spark job
-of the same name.
+of the same name.  ``_staged_trips.sql`` holds the staging rules once, as the
+common table expressions ``staged_yellow``, ``staged_green``, ``trips``
+(both feeds, tagged) and ``zoned`` (with zone text); a job's SQL starts with
+``WITH {staged_trips}`` to use them, and ``{discover_trip_links}`` stands for
+the link manifest's query.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+# Jobs whose rows carry the time of the run; their SQL leaves those columns out
+# and is used by the tests only.
+STAMPED = ("monthly_trip_summary",)
 
-def reference_sql() -> dict[str, str]:
+
+def _text(name: str) -> str:
+    return resources.files(__name__).joinpath(name).read_text()
+
+
+def reference_sql(include_stamped: bool = False) -> dict[str, str]:
     """Map of job name to its SQL text."""
+    staged = _text("_staged_trips.sql")
     out = {}
     for item in resources.files(__name__).iterdir():
-        if item.name.endswith(".sql"):
-            out[item.name[: -len(".sql")]] = item.read_text()
+        name = item.name
+        if not name.endswith(".sql") or name.startswith("_"):
+            continue
+        job = name[: -len(".sql")]
+        if job in STAMPED and not include_stamped:
+            continue
+        out[job] = item.read_text().replace("{staged_trips}", staged)
+    links = out.get("discover_trip_links", "").strip()
+    for job, text in out.items():
+        out[job] = text.replace("{discover_trip_links}", links)
     return dict(sorted(out.items()))
