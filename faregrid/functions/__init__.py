@@ -18,6 +18,7 @@ from faregrid.functions.columns import (
     route_table,
     surrogate_key,
     to_exact_long,
+    to_clamped_money,
     to_money,
     week_of_year,
 )
@@ -40,6 +41,7 @@ __all__ = [
     "route_table",
     "surrogate_key",
     "to_exact_long",
+    "to_clamped_money",
     "to_money",
     "week_of_year",
 ]

@@ -36,20 +36,33 @@ def to_money(c: Column | str, dtype: T.DataType) -> Column:
     return c.cast(MONEY)
 
 
+def to_clamped_money(c: Column | str, dtype: T.DataType) -> Column:
+    """``to_money`` with negatives set to 0 and NULL kept.
+
+    For doubles the clamp runs on the double, so each value is converted to a
+    decimal once (the conversion is the expensive step).
+    """
+    c = _col(c)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.when(~F.isnan(c), F.when(c < 0, F.lit(0.0)).otherwise(c)).cast(MONEY)
+    return clamp_non_negative(c.cast(MONEY))
+
+
 def to_exact_long(c: Column | str, dtype: T.DataType, name: str) -> Column:
     """Code or count as long; a value with a fraction is an error, not truncated.
 
-    Codes arrive as ``1.0`` (double) or ``'1.0'`` (text), so the value passes
-    through a decimal first; ``cast('1.0' as long)`` would raise.
+    Codes arrive as ``1.0`` (double) or ``'1.0'`` (text); text passes through a
+    decimal first, since ``cast('1.0' as long)`` would raise.
     """
     c = _col(c)
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return c.cast("long")
-    d = nan_to_null(c, dtype).cast(T.DecimalType(38, 10))
-    return F.when(
-        d != F.floor(d),
-        F.raise_error(F.concat(F.lit(f"{name} has a fraction: "), d.cast("string"))),
-    ).otherwise(d.cast("long"))
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        d = F.when(~F.isnan(c), c)
+    else:
+        d = c.cast(T.DecimalType(38, 10))
+    fraction = F.raise_error(F.concat(F.lit(f"{name} has a fraction: "), d.cast("string")))
+    return F.when(d != F.floor(d), fraction).otherwise(d.cast("long"))
 
 
 def clamp_non_negative(c: Column | str) -> Column:

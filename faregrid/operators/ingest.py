@@ -80,11 +80,25 @@ def cap_per_file(df: DataFrame, cap: int, seed: int, file_col: str = "source_fil
     return whole.select(*cols).unionByName(edge.select(*cols))
 
 
-def raw_rows(files: DataFrame, loaded_at: Column, cap: int | None = None, seed: int = 0) -> DataFrame:
-    """Raw-table rows of a set of trip files, in the load's step order."""
+def raw_rows(
+    files: DataFrame,
+    loaded_at: Column,
+    cap: int | None = None,
+    seed: int = 0,
+    sampled_files: list[str] | None = None,
+) -> DataFrame:
+    """Raw-table rows of a set of trip files, in the load's step order.
+
+    With ``cap``, files listed in ``sampled_files`` (all files if it is None)
+    are capped; the others are known to be small and pass whole.
+    """
     df = uppercase_columns(parse_datetime_columns(files))
     if cap is not None:
-        df = cap_per_file(df, cap, seed, file_col="SOURCE_FILE")
+        if sampled_files is None:
+            df = cap_per_file(df, cap, seed, file_col="SOURCE_FILE")
+        else:
+            big = F.col("SOURCE_FILE").isin(sampled_files)
+            df = df.where(~big).unionByName(cap_per_file(df.where(big), cap, seed, file_col="SOURCE_FILE"))
     return add_audit_columns(stringify_numerics(df), loaded_at)
 
 

@@ -20,10 +20,9 @@ from pyspark.sql import types as T
 
 from faregrid.functions import (
     MONEY,
-    clamp_non_negative,
     encode_flag,
+    to_clamped_money,
     to_exact_long,
-    to_money,
 )
 
 # Kinds of staged columns.
@@ -144,7 +143,7 @@ def clean_trips(raw: DataFrame, feed: Feed) -> DataFrame:
         elif kind == COUNT0:
             expr = F.coalesce(to_exact_long(c, dtype, name), F.lit(0).cast("long"))
         elif kind == AMOUNT:
-            expr = clamp_non_negative(to_money(c, dtype))
+            expr = to_clamped_money(c, dtype)
         elif kind == FLAG:
             expr = encode_flag(c)
         else:

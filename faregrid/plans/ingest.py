@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.operators.ingest import raw_rows, with_route
+from faregrid.operators.ingest import raw_rows
 from faregrid.plans.common import load_time, ntz, union_all, warehouse
 from faregrid.sources import pages as P
 from faregrid.sources.tables import read_source
@@ -44,22 +44,39 @@ def ingest_files(
 
     Each file is routed by its name to ``raw_<feed>_<kind>``; the table is
     created by its first append and never overwritten, so a rerun appends the
-    rows again.  Returns the rows this run appended.
+    rows again.  One small aggregate lists the files with their row counts (a
+    row per file, like a manifest); it gives the routes and tells which files
+    exceed ``cap``, so only those go through sampling.  Returns the rows this
+    run appended.
     """
     loaded_at = load_time(now)
     stamp = ntz(loaded_at)
-    rows = with_route(raw_rows(files, stamp, cap, seed))
-    tables = [r["_table"] for r in rows.select("_table").distinct().collect()]
+    file_col = next(c for c in files.columns if c.lower() == "source_file")
+    listing = files.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows")).collect()
+    large = [r[file_col] for r in listing if cap is not None and r["rows"] > cap]
+    routes: dict[str, list[str]] = {}
+    for r in listing:
+        if r[file_col] is not None:
+            routes.setdefault(route_table_name(r[file_col]), []).append(r[file_col])
     wh = warehouse(spark, warehouse_root)
     written = []
-    for table in sorted(t for t in tables if t is not None):
-        wh.append(rows.where(F.col("_table") == table).drop("_table"), table)
+    for table in sorted(routes):
+        part = files.where(F.col(file_col).isin(routes[table]))
+        sample = [f for f in large if f in routes[table]]
+        rows = raw_rows(part, stamp, cap if sample else None, seed, sampled_files=sample)
+        wh.append(rows, table)
         written.append(wh.read(table).where(F.col("created_at") == stamp))
     if not written:
-        return rows.drop("_table").limit(0)
+        return raw_rows(files, stamp).limit(0)
     return union_all(written)
 
 
+def route_table_name(file_name: str) -> str:
+    """Driver-side twin of :func:`faregrid.functions.route_table` for file names."""
+    base = file_name.rsplit("/", 1)[-1]
+    return "raw_" + "_".join(base.split("_")[:2])
+
+
 def _ingest_feed(spark, source_dir, table, warehouse_root, now, cap=None, seed=0):
     return ingest_files(spark, read_source(spark, source_dir, table), warehouse_root, now, cap, seed)
 
