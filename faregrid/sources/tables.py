@@ -4,8 +4,9 @@ Result tables are Parquet directories under a warehouse root, which by default
 is the session's ``spark.sql.warehouse.dir`` (shared storage on a cluster).
 
 A table is a folder ``<root>/<name>`` holding version folders
-``v<stamp>_<id>``; the newest version with Spark's ``_SUCCESS`` commit marker
-is the current one.
+``v<stamp>_<id>``.  A version becomes current when the empty marker file
+``_COMMITTED`` is created in it, after Spark's write has committed and any
+validation has passed; the newest committed version is the current one.
 
 * ``append`` adds files to the current version (creating the first version if
   there is none); rows are never de-duplicated.
@@ -50,6 +51,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+COMMIT_MARKER = "_COMMITTED"
+
+
 def new_version_name() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return f"v{stamp}_{uuid.uuid4().hex[:8]}"
@@ -77,6 +81,11 @@ class Warehouse:
         p, fs = self._fs_path(path)
         return bool(fs.exists(p))
 
+    def _commit(self, version: str) -> None:
+        """Create the version's commit marker (an atomic file creation)."""
+        p, fs = self._fs_path(f"{version}/{COMMIT_MARKER}")
+        fs.create(p, False).close()
+
     def latest_version(self, name: str) -> str | None:
         """Newest committed version folder of a replaced table, if any."""
         p, fs = self._fs_path(self.path(name))
@@ -86,7 +95,7 @@ class Warehouse:
         for status in fs.listStatus(p):
             child = status.getPath()
             if status.isDirectory() and child.getName().startswith("v"):
-                if fs.exists(child.suffix("/_SUCCESS")):
+                if fs.exists(child.suffix("/" + COMMIT_MARKER)):
                     committed.append(child.toString())
         return max(committed) if committed else None
 
@@ -98,6 +107,7 @@ class Warehouse:
         if version is None:
             version = f"{self.path(name)}/{new_version_name()}"
             df.write.mode("append").parquet(version)
+            self._commit(version)
             self._register(name, version)
         else:
             df.write.mode("append").parquet(version)
@@ -111,6 +121,7 @@ class Warehouse:
         if version is None:
             version = f"{self.path(name)}/{new_version_name()}"
             self.spark.createDataFrame([], schema).write.mode("append").parquet(version)
+            self._commit(version)
             self._register(name, version)
         return version
 
@@ -125,6 +136,7 @@ class Warehouse:
         written = self.spark.read.parquet(version)
         if validate is not None:
             validate(written)
+        self._commit(version)
         self._register(name, version)
         return written
 
