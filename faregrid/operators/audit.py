@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faregrid.operators.prefix import exact_median
 from faregrid.operators.quality import DataTest, run_tests
 
 # Columns and types of the audit table, in order.
@@ -118,18 +119,19 @@ def invocation_summary(results: DataFrame) -> DataFrame:
 def slowest_nodes(results: DataFrame, n: int = 10) -> DataFrame:
     """The n nodes with the highest median execution time (exact median).
 
+    The median comes from :func:`faregrid.operators.prefix.exact_median`, so a
+    node with a very large share of the results is not gathered in one task.
     The per-node statistics are one row per node; ``orderBy().limit(n)`` plans
     as a distributed top-k, and the rank is numbered on the n kept rows.
     """
-    per_node = (
-        results.where(F.col("execution_time").isNotNull())
-        .groupBy(F.col("node.unique_id").alias("unique_id"))
-        .agg(
-            F.count(F.lit(1)).alias("runs"),
-            F.median("execution_time").cast("double").alias("median_seconds"),
-            F.max("execution_time").alias("max_seconds"),
-        )
+    timed = results.where(F.col("execution_time").isNotNull()).select(
+        F.col("node.unique_id").alias("unique_id"), F.col("execution_time").cast("double").alias("execution_time")
+    )
+    stats = timed.groupBy("unique_id").agg(
+        F.count(F.lit(1)).alias("runs"), F.max("execution_time").alias("max_seconds")
     )
+    medians = exact_median(timed, "unique_id", "execution_time", "median_seconds")
+    per_node = stats.join(medians, "unique_id").select("unique_id", "runs", "median_seconds", "max_seconds")
     top = per_node.orderBy(F.desc("median_seconds"), F.asc("unique_id")).limit(n)
     w = Window.orderBy(F.desc("median_seconds"), F.asc("unique_id"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "unique_id", "runs", "median_seconds", "max_seconds")

@@ -53,3 +53,29 @@ def running_total(
         .withColumn(out, F.col("_local") + F.col("_offset"))
         .drop("_chunk", "_local", "_offset")
     )
+
+
+def exact_median(df: DataFrame, key: str, value: str, out: str = "median", chunks: int | None = None) -> DataFrame:
+    """Exact median of ``value`` per ``key`` (the mean of the two middle values
+    for an even count), NULL values ignored.
+
+    ``percentile``/``median`` keep every distinct value of a group in one task;
+    here each row's position within its key comes from the chunked running
+    count, and the middle values are picked with a partial-aggregated ``min``
+    of the values at or past the middle positions, so a hot key is never
+    gathered in one place.
+    """
+    values = df.where(F.col(value).isNotNull()).select(key, value, F.lit(1).alias("_one"))
+    positioned = running_total(values, key, [value], "_one", "_pos", chunks)
+    counts = values.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.floor(F.col("_n") / 2) + 1
+    middle = (
+        positioned.join(counts, key)
+        .groupBy(key)
+        .agg(
+            F.min(F.when(F.col("_pos") >= lo, F.col(value))).alias("_lo"),
+            F.min(F.when(F.col("_pos") >= hi, F.col(value))).alias("_hi"),
+        )
+    )
+    return middle.select(key, ((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias(out))

@@ -117,3 +117,20 @@ def test_lint_and_balance_on_malformed_families(spark):
     assert lint[""] == (1, 1, 0, 0, 0, 0)
     bal = {r.item_number: tuple(r)[1:] for r in A.supply_demand_balance(d, s).collect()}
     assert bal["A"] == (2, 3, 3, 1) and bal["B"] == (2, 3, 0, 0) and bal["C"][3] is None
+
+
+def test_exact_median_matches_sorting_with_a_hot_key(spark):
+    from statistics import median
+
+    from faregrid.operators.prefix import exact_median
+
+    rng = random.Random(5)
+    rows = [("hot" if rng.random() < 0.5 else f"k{rng.randint(0, 6)}", float(rng.randint(0, 30)) if rng.random() > 0.05 else None) for _ in range(1500)]
+    rows += [("single", 2.5), ("pair", 1.0), ("pair", 4.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: r.median for r in exact_median(df, "k", "v", chunks=5).collect()}
+    groups = {}
+    for k, v in rows:
+        if v is not None:
+            groups.setdefault(k, []).append(v)
+    assert got == {k: float(median(vs)) for k, vs in groups.items()}
