@@ -92,13 +92,28 @@ def flatten_run_results(results: DataFrame, generated_at: Column) -> DataFrame:
     )
 
 
+def delete_insert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``target`` whose key is not in ``batch`` (every copy of a
+    matching key goes), followed by every ``batch`` row.
+
+    The batch's distinct keys are anti-joined (NULL keys match nothing), so
+    running it twice with the same batch gives the same rows.
+    """
+    batch_keys = batch.select(*keys).dropna().distinct()
+    return target.join(batch_keys, keys, "left_anti").select(*target.columns).unionByName(
+        batch.select(*target.columns)
+    )
+
+
 def merge_by_result_id(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Replace every current row whose ``result_id`` is in the batch (all its
     copies), then add every batch row.  Idempotent for a repeated batch."""
-    keys = batch.select("result_id").where(F.col("result_id").isNotNull()).distinct()
-    return current.join(keys, "result_id", "left_anti").select(*AUDIT_SCHEMA.names).unionByName(
-        batch.select(*AUDIT_SCHEMA.names)
-    )
+    return delete_insert(current.select(*AUDIT_SCHEMA.names), batch.select(*AUDIT_SCHEMA.names), ["result_id"])
+
+
+def parse_run_results(records: DataFrame, column: str = "value") -> DataFrame:
+    """Run results reported as JSON text (one record per row) as nested rows."""
+    return records.select(F.from_json(F.col(column), RUN_RESULT_SCHEMA).alias("_r")).select("_r.*")
 
 
 def invocation_summary(results: DataFrame) -> DataFrame:

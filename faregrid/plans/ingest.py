@@ -77,6 +77,28 @@ def route_table_name(file_name: str) -> str:
     return "raw_" + "_".join(base.split("_")[:2])
 
 
+def ingest_manifest(
+    spark: SparkSession,
+    manifest: DataFrame,
+    local_paths: dict[str, str],
+    warehouse_root: str | None = None,
+    now: _dt.datetime | None = None,
+    cap: int | None = None,
+    seed: int = 0,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Load the files of a link manifest (optionally only its first
+    ``max_files`` links) from where they were stored, by table and format."""
+    from faregrid.sources.files import read_manifest_files
+
+    if max_files is not None:
+        manifest = P.first_links(manifest, max_files)
+    loaded = [ingest_files(spark, df, warehouse_root, now, cap, seed) for df in read_manifest_files(spark, manifest, local_paths).values()]
+    if not loaded:
+        return spark.createDataFrame([], "SOURCE_FILE string, created_at timestamp_ntz, updated_at timestamp_ntz")
+    return loaded[0] if len(loaded) == 1 else union_all(loaded)
+
+
 def _ingest_feed(spark, source_dir, table, warehouse_root, now, cap=None, seed=0):
     return ingest_files(spark, read_source(spark, source_dir, table), warehouse_root, now, cap, seed)
 

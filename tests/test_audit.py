@@ -58,3 +58,22 @@ def test_log_then_upsert_is_idempotent(spark, warehouse_root):
     key = ["result_id", "status", "rows_affected"]
     assert sorted(map(tuple, twice.select(*key).collect())) == sorted(map(tuple, merged.select(*key).collect()))
     assert [f.name for f in twice.schema.fields] == AUDIT_SCHEMA.names
+
+
+def test_delete_insert_on_keys(spark):
+    from faregrid.operators.audit import delete_insert
+
+    target = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    batch = spark.createDataFrame([("b", 3), ("c", 4)], "k string, v long")
+    once = delete_insert(target, batch, ["k"])
+    assert sorted(map(tuple, once.collect())) == [("a", 1), ("b", 3), ("c", 4)]
+    assert sorted(map(tuple, delete_insert(once, batch, ["k"]).collect())) == [("a", 1), ("b", 3), ("c", 4)]
+
+
+def test_run_results_from_json(spark):
+    from faregrid.operators.audit import parse_run_results
+
+    # A made-up run result record for the test.
+    text = '{"invocation_id": "r9", "node": {"unique_id": "model.q", "database": "D", "schema": "S", "name": "q", "resource_type": "model"}, "status": "success", "execution_time": 1.5, "adapter_response": {"rows_affected": 7}, "completed_at": "2024-01-02T03:04:05"}'
+    rows = flatten_run_results(parse_run_results(spark.createDataFrame([(text,)], "value string")), ntz(NOW)).collect()
+    assert (rows[0].result_id, rows[0].rows_affected, rows[0].execution_time) == ("r9.model.q", 7, 1.5)

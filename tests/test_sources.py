@@ -68,3 +68,22 @@ def test_replace_keeps_the_old_version_if_validation_fails(spark, warehouse_root
     assert wh.read("t").count() == 3
     wh.append(spark.range(2), "t")
     assert wh.read("t").count() == 5
+
+
+def test_manifest_files_load_into_their_raw_tables(spark, tmp_path, warehouse_root):
+    import datetime as dt
+
+    from faregrid.plans.ingest import ingest_manifest
+
+    text = "VendorID,fare_amount,source_file\n1,2.5,x\n2,3.0,x\n"
+    (tmp_path / "green_tripdata_2024-01.csv").write_text(text)
+    manifest = spark.createDataFrame(
+        [(1, 1, "https://example.com/green_tripdata_2024-01.csv", "raw_green_tripdata", "csv"),
+         (1, 2, "https://example.com/green_tripdata_2024-02.csv", "raw_green_tripdata", "csv")],
+        "page_id long, link_pos int, url string, table_name string, file_format string",
+    )
+    paths = {"https://example.com/green_tripdata_2024-01.csv": str(tmp_path / "green_tripdata_2024-01.csv")}
+    out = ingest_manifest(spark, manifest, paths, warehouse_root, dt.datetime(2024, 1, 1), max_files=1)
+    rows = out.collect()
+    assert len(rows) == 2 and {r.SOURCE_FILE for r in rows} == {"green_tripdata_2024-01.csv"}
+    assert {r.FARE_AMOUNT for r in rows} == {"2.5", "3.0"}
