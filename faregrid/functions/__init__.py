@@ -14,7 +14,6 @@ from faregrid.functions.columns import (
     month_key,
     nan_to_null,
     nth_token,
-    null_safe_least,
     route_table,
     surrogate_key,
     to_exact_long,
@@ -37,7 +36,6 @@ __all__ = [
     "month_key",
     "nan_to_null",
     "nth_token",
-    "null_safe_least",
     "route_table",
     "surrogate_key",
     "to_exact_long",

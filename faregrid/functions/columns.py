@@ -110,14 +110,6 @@ def iso_year(d: Column | str) -> Column:
     return F.extract(F.lit("YEAROFWEEK"), _col(d)).cast("int")
 
 
-def null_safe_least(*cols: Column) -> Column:
-    """``least`` that is NULL when any argument is NULL (Spark's skips NULLs)."""
-    any_null = None
-    for c in cols:
-        any_null = c.isNull() if any_null is None else (any_null | c.isNull())
-    return F.when(~any_null, F.least(*cols))
-
-
 def family_pieces(family: Column | str) -> Column:
     """Every ``/``-separated piece of an item family, empty pieces included."""
     return F.split(_col(family), "/", -1)

@@ -12,11 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faregrid.functions import route_table
-
-WIDE_NUMBERS = (T.DoubleType, T.LongType)
-
-
 def parse_datetime_columns(df: DataFrame) -> DataFrame:
     """Columns whose name contains ``datetime`` (case-sensitive) become
     zone-less timestamps; this runs before the names are upper-cased."""
@@ -101,7 +96,3 @@ def raw_rows(
             df = df.where(~big).unionByName(cap_per_file(df.where(big), cap, seed, file_col="SOURCE_FILE"))
     return add_audit_columns(stringify_numerics(df), loaded_at)
 
-
-def with_route(rows: DataFrame, file_col: str = "SOURCE_FILE") -> DataFrame:
-    """Add the raw table each row's file loads into."""
-    return rows.withColumn("_table", route_table(F.col(file_col)))
