@@ -42,3 +42,27 @@ def calendar_dimension(spark: SparkSession, start: str = DEFAULT_START, end: str
         F.dayofyear(d).alias("DOY"),
         iso_year(d).alias("ISO_YEAR_NUM"),
     )
+
+
+def calendar_between(bounds: DataFrame) -> DataFrame:
+    """The calendar rows from ``first_date`` to ``last_date`` of a one-row frame.
+
+    The days are generated with ``sequence`` and exploded from that single row,
+    so no bound passes through the driver; the span is bounded by the dates
+    themselves (about 365 rows a year).
+    """
+    days = bounds.where(F.col("first_date").isNotNull()).select(
+        F.explode(F.sequence(F.col("first_date"), F.col("last_date"))).alias("date")
+    )
+    d = F.col("date")
+    return days.select(
+        d.alias("DATE"),
+        F.year(d).alias("YEAR"),
+        F.month(d).alias("MONTH"),
+        F.dayofmonth(d).alias("DAY"),
+        F.quarter(d).alias("QUARTER"),
+        week_of_year(d).alias("WEEK"),
+        iso_weekday(d).alias("ISODOW"),
+        F.dayofyear(d).alias("DOY"),
+        iso_year(d).alias("ISO_YEAR_NUM"),
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
 def parse_datetime_columns(df: DataFrame) -> DataFrame:
     """Columns whose name contains ``datetime`` (case-sensitive) become
     zone-less timestamps; this runs before the names are upper-cased."""

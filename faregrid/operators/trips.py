@@ -432,3 +432,36 @@ def refund_report(raw_by_feed: dict[str, DataFrame], pickup_cols: dict[str, str]
             F.count(F.when(f < 0, 1)).alias("negative_fare_trips"),
         )
     )
+
+
+def zone_net_flow(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickups, drop-offs and their difference per zone, month and feed.
+
+    Each trip counts once as a pickup in its pickup zone and once as a drop-off
+    in its drop-off zone (the month is the pickup's); the counts are partial
+    aggregates, and zone names are attached to the per-zone rows only.
+    """
+    roles = _month(trips).select(
+        "trip_month",
+        "taxi_type",
+        F.explode(
+            F.array(
+                F.struct(F.col("pickup_location_id").alias("location_id"), F.lit(1).alias("p"), F.lit(0).alias("d")),
+                F.struct(F.col("dropoff_location_id").alias("location_id"), F.lit(0).alias("p"), F.lit(1).alias("d")),
+            )
+        ).alias("r"),
+    )
+    flow = roles.groupBy("trip_month", "taxi_type", F.col("r.location_id").alias("location_id")).agg(
+        F.sum("r.p").cast("long").alias("pickups"), F.sum("r.d").cast("long").alias("dropoffs")
+    )
+    z = zones.select(F.col("LocationID").cast("long").alias("_zid"), F.col("Borough").alias("borough"), F.col("Zone").alias("zone"))
+    return flow.join(z, flow["location_id"] == z["_zid"], "left").select(
+        "trip_month", "taxi_type", "location_id", "borough", "zone", "pickups", "dropoffs",
+        (F.col("pickups") - F.col("dropoffs")).alias("net_flow"),
+    )
+
+
+def pickup_date_range(trips: DataFrame) -> DataFrame:
+    """First and last pickup date over the given trips (one row)."""
+    d = F.col("pickup_datetime").cast("date")
+    return trips.agg(F.min(d).alias("first_date"), F.max(d).alias("last_date"))

@@ -198,3 +198,15 @@ def distinct_routes_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 def frequent_pickup_zones_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pickup zones holding at least one percent of their feed's trips."""
     return T.frequent_pickup_zones(clean_unified(spark, source_dir))
+
+
+def zone_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pickups minus drop-offs per zone, month and feed: where vehicles accumulate."""
+    return T.zone_net_flow(clean_unified(spark, source_dir), zones(spark, source_dir))
+
+
+def trip_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar dimension over every day from the first to the last staged pickup."""
+    from faregrid.operators.calendar import calendar_between
+
+    return calendar_between(T.pickup_date_range(clean_unified(spark, source_dir)))
