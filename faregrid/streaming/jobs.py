@@ -15,6 +15,11 @@ stopped job resumes where it stopped without losing or repeating a file:
 
 ``trigger`` defaults to ``availableNow`` (process what has arrived, then stop);
 pass ``{"processingTime": "10 minutes"}`` to keep the job running.
+
+The stateful marts keep one row per month (or hour) and feed, so their state
+is small whatever the data volume; ``state_partitions`` sets how many state
+partitions they use (fixed in the checkpoint at the first start).  Partial
+aggregation before the shuffle keeps the per-batch shuffle small as well.
 """
 
 from __future__ import annotations
@@ -41,8 +46,19 @@ def arriving_files(spark: SparkSession, folder: str, schema: T.StructType, max_f
     return reader.parquet(f"{folder.rstrip('/')}/*")
 
 
-def _run(writer, trigger) -> None:
-    query = writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+def _run(spark: SparkSession, writer, trigger, state_partitions: int | None = None) -> None:
+    """Start the query (with the state partition count set on the session only
+    while it starts, which fixes it for the query) and, for ``availableNow``,
+    wait until it has processed everything that had arrived."""
+    previous = None
+    if state_partitions is not None:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     if (trigger or DEFAULT_TRIGGER).get("availableNow"):
         query.awaitTermination()
         if query.exception() is not None:
@@ -65,7 +81,7 @@ def ingest_stream(
     """
     rows = raw_rows(arriving_files(spark, landing, schema, max_files), F.localtimestamp())
     writer = rows.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
-    _run(writer.outputMode("append"), trigger)
+    _run(spark, writer.outputMode("append"), trigger)
     return spark.read.parquet(table_path)
 
 
@@ -90,6 +106,7 @@ def monthly_summary_stream(
     trigger: dict | None = None,
     max_files: int | None = None,
     table: str = "mart_monthly_trip_summary",
+    state_partitions: int = 16,
 ) -> DataFrame:
     """Keep the monthly trip mart current as trip files arrive.
 
@@ -104,7 +121,7 @@ def monthly_summary_stream(
         wh.replace(finish_monthly_summary(batch, F.localtimestamp()), table)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    _run(writer, trigger)
+    _run(spark, writer, trigger, state_partitions)
     return sort_monthly_summary(wh.read(table))
 
 
@@ -117,6 +134,7 @@ def hourly_pickups_stream(
     trigger: dict | None = None,
     max_files: int | None = None,
     table: str = "hourly_pickups",
+    state_partitions: int = 16,
 ) -> DataFrame:
     """Staged trips per whole pickup hour and feed, kept current as files arrive."""
     trips = _feed_streams(spark, landings, schemas, max_files).where(F.col("pickup_datetime").isNotNull())
@@ -129,7 +147,7 @@ def hourly_pickups_stream(
         wh.replace(batch.select("taxi_type", F.col("w.start").alias("window_start"), "total_trips"), table)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    _run(writer, trigger)
+    _run(spark, writer, trigger, state_partitions)
     return wh.read(table)
 
 
@@ -163,5 +181,5 @@ def run_results_log_stream(
         )
 
     writer = results.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
-    _run(writer, trigger)
+    _run(spark, writer, trigger)
     return spark.read.parquet(audit_path).select(*AUDIT_SCHEMA.names)
