@@ -25,22 +25,48 @@ def read_trip_files(spark: SparkSession, paths: list[str], file_format: str) ->
     return df.withColumn("source_file", F.col("_metadata.file_name"))
 
 
-def read_manifest_files(spark: SparkSession, manifest: DataFrame, local_paths: dict[str, str]) -> dict[str, DataFrame]:
-    """Rows of the files a manifest lists, per raw table.
+# Suffixes of stored trip files and the format each is read as.
+SUFFIX_FORMATS = ((".parquet", "parquet"), (".csv.gz", "csv_gzip"), (".csv", "csv"))
 
-    ``local_paths`` maps a manifest url to where the file was stored; files are
-    grouped by table and format, and each group is read in one scan.  Only the
-    manifest's paths pass through the driver, never the rows.
+
+def format_of(name: str, strict: bool) -> str:
+    """Format of a file by its suffix.
+
+    A url with another suffix is read as CSV (``strict=False``), as published
+    links were; a stored file with an unknown suffix is an error (``strict``).
+    """
+    clean = name.rstrip(" ")
+    for suffix, fmt in SUFFIX_FORMATS:
+        if clean.endswith(suffix):
+            return fmt
+    if strict:
+        raise ValueError(f"unknown trip file suffix: {name!r}")
+    return "csv"
+
+
+def read_local_files(spark: SparkSession, paths: list[str]) -> dict[str, DataFrame]:
+    """Stored trip files grouped by format (unknown suffixes raise), one scan per format."""
+    groups: dict[str, list[str]] = {}
+    for path in paths:
+        groups.setdefault(format_of(path, strict=True), []).append(path)
+    return {fmt: read_trip_files(spark, group, fmt) for fmt, group in sorted(groups.items())}
+
+
+def read_manifest_files(
+    spark: SparkSession, manifest: DataFrame, local_paths: dict[str, str]
+) -> dict[tuple[str, str], DataFrame]:
+    """Rows of the files a manifest lists, per raw table and format.
+
+    ``local_paths`` maps a manifest url to where the file was stored.  Each
+    (table, format) group is read in one scan and kept apart: CSV infers its
+    own types, so groups are only combined after their numbers become text.
+    Only the manifest's paths pass through the driver, never the rows.
     """
     groups: dict[tuple[str, str], list[str]] = {}
     for r in manifest.select("url", "table_name", "file_format").collect():
         if r["url"] in local_paths:
             groups.setdefault((r["table_name"], r["file_format"]), []).append(local_paths[r["url"]])
-    out: dict[str, DataFrame] = {}
-    for (table, fmt), paths in sorted(groups.items()):
-        df = read_trip_files(spark, paths, fmt)
-        out[table] = df if table not in out else out[table].unionByName(df, allowMissingColumns=True)
-    return out
+    return {key: read_trip_files(spark, paths, key[1]) for key, paths in sorted(groups.items())}
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:

@@ -87,3 +87,13 @@ def test_manifest_files_load_into_their_raw_tables(spark, tmp_path, warehouse_ro
     rows = out.collect()
     assert len(rows) == 2 and {r.SOURCE_FILE for r in rows} == {"green_tripdata_2024-01.csv"}
     assert {r.FARE_AMOUNT for r in rows} == {"2.5", "3.0"}
+
+
+def test_file_formats_by_suffix():
+    from faregrid.sources.files import format_of
+
+    assert format_of("https://x/green_tripdata_2024-01.parquet ", strict=False) == "parquet"
+    assert format_of("https://x/fhv_tripdata_2023-12.zip", strict=False) == "csv"
+    assert format_of("/data/yellow_tripdata_2024-02.csv.gz", strict=True) == "csv_gzip"
+    with pytest.raises(ValueError):
+        format_of("/data/fhv_tripdata_2023-12.zip", strict=True)
