@@ -22,7 +22,7 @@ def _text(name: str) -> str:
     return resources.files(__name__).joinpath(name).read_text()
 
 
-def reference_sql(include_stamped: bool = False) -> dict[str, str]:
+def expected_sql(include_stamped: bool = False) -> dict[str, str]:
     """Map of job name to its SQL text."""
     staged = _text("_staged_trips.sql")
     out = {}

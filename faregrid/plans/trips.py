@@ -68,7 +68,7 @@ MONTHLY_KEY_TESTS = [DataTest("not_null", "trip_id"), DataTest("unique", "trip_i
 
 
 def write_monthly_summary(spark, summary: DataFrame, warehouse_root: str | None) -> DataFrame:
-    """Enforce the mart's contract, write a new version, test its key on the
+    """Enforce the mart's declared schema, write a new version, test its key on the
     written rows (a few hundred, so the trips are aggregated only once) and
     only then make it the current mart."""
     enforce_contract(summary, T.MONTHLY_SUMMARY_SCHEMA, "monthly trip summary")
@@ -86,7 +86,8 @@ def monthly_trip_summary(
     now: _dt.datetime | None = None,
 ) -> DataFrame:
     """Trips, passengers, distance, fare, tip and revenue per pickup month and
-    feed, written as the contracted monthly mart and returned in mart order."""
+    feed, written as the monthly mart with its declared schema and returned in
+    mart order."""
     summary = T.monthly_summary(clean_unified(spark, source_dir), ntz(load_time(now)))
     written = write_monthly_summary(spark, summary, warehouse_root)
     return T.sort_monthly_summary(written)
