@@ -218,8 +218,9 @@ def monthly_summary_by_borough(trips: DataFrame) -> DataFrame:
 def top_pickup_zones(trips: DataFrame, zones: DataFrame, n: int = 10) -> DataFrame:
     """The n busiest pickup zones per month and feed (ties by smaller id).
 
-    Ranking happens after aggregation on at most one row per zone and group,
-    and the zone text is attached to the n kept rows only.
+    Ranking happens after aggregation on at most one row per zone and group
+    (with a group limit before the shuffle), and the zone text is attached to
+    the n kept rows only.
     """
     counts = (
         _month(trips.where(F.col("pickup_datetime").isNotNull()))
@@ -237,7 +238,11 @@ def top_pickup_zones(trips: DataFrame, zones: DataFrame, n: int = 10) -> DataFra
 
 
 def top_routes(trips: DataFrame, n: int = 20) -> DataFrame:
-    """The n most frequent pickup-dropoff pairs per feed over the whole period."""
+    """The n most frequent pickup-dropoff pairs per feed over the whole period.
+
+    ``row_number() <= n`` lets Spark plan a group limit on each side of the
+    shuffle, so every task sends at most n pairs per feed to the ranking.
+    """
     counts = trips.groupBy("taxi_type", "pickup_location_id", "dropoff_location_id").agg(
         F.count(F.lit(1)).alias("total_trips"), F.sum("total_amount").alias("total_revenue")
     )

@@ -57,3 +57,9 @@ def test_cascade_has_no_single_partition_window(spark):
     orders = allocation.cascade_item_overdraw(spark, data_dir("sf0.01"))
     text = plan(orders)
     assert "SinglePartition" not in text and "PythonUDF" not in text
+
+
+def test_top_k_reports_limit_each_group_before_the_shuffle(spark):
+    for job in (trips.top_routes, trips.top_pickup_zones):
+        text = plan(job(spark, data_dir("sf0.01")))
+        assert text.count("WindowGroupLimit") >= 2, job.__name__
