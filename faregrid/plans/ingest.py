@@ -71,6 +71,22 @@ def ingest_files(
     return union_all(written)
 
 
+def union_as_text(frames) -> DataFrame:
+    """Union by column name; a column whose type differs between frames (a
+    count inferred as int from CSV, text from Parquet) becomes text in all."""
+    frames = list(frames)
+    types: dict[str, set[str]] = {}
+    for df in frames:
+        for name, dtype in df.dtypes:
+            types.setdefault(name, set()).add(dtype)
+    mixed = {name for name, seen in types.items() if len(seen) > 1}
+    out = None
+    for df in frames:
+        df = df.select(*[F.col(f"`{c}`").cast("string").alias(c) if c in mixed else F.col(f"`{c}`") for c in df.columns])
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def route_table_name(file_name: str) -> str:
     """Driver-side twin of :func:`faregrid.functions.route_table` for file names."""
     base = file_name.rsplit("/", 1)[-1]
@@ -88,15 +104,29 @@ def ingest_manifest(
     max_files: int | None = None,
 ) -> DataFrame:
     """Load the files of a link manifest (optionally only its first
-    ``max_files`` links) from where they were stored, by table and format."""
+    ``max_files`` links) from where they were stored.
+
+    Each raw table gets one append per run: its files are read per format and
+    file schema, turned into raw rows (numbers as text) per group, and only
+    then combined, so type drift between files does not break the load.
+    Returns the rows this run appended.
+    """
     from faregrid.sources.files import read_manifest_files
 
     if max_files is not None:
         manifest = P.first_links(manifest, max_files)
-    loaded = [ingest_files(spark, df, warehouse_root, now, cap, seed) for df in read_manifest_files(spark, manifest, local_paths).values()]
-    if not loaded:
+    stamp = ntz(load_time(now))
+    wh = warehouse(spark, warehouse_root)
+    written = []
+    for table, frames in read_manifest_files(spark, manifest, local_paths).items():
+        wh.append(union_as_text(raw_rows(df, stamp, cap, seed) for df in frames), table)
+        written.append(wh.read(table, merge_schema=True).where(F.col("created_at") == stamp))
+    if not written:
         return spark.createDataFrame([], "SOURCE_FILE string, created_at timestamp_ntz, updated_at timestamp_ntz")
-    return loaded[0] if len(loaded) == 1 else union_all(loaded)
+    out = written[0]
+    for df in written[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
 
 
 def _ingest_feed(spark, source_dir, table, warehouse_root, now, cap=None, seed=0):

@@ -52,21 +52,41 @@ def read_local_files(spark: SparkSession, paths: list[str]) -> dict[str, DataFra
     return {fmt: read_trip_files(spark, group, fmt) for fmt, group in sorted(groups.items())}
 
 
+def schema_groups(spark: SparkSession, paths: list[str], file_format: str) -> list[DataFrame]:
+    """Files of one format as one scan per distinct file schema.
+
+    Published files drift over the years (a count stored as long, later as
+    double; a fee column added), and one Parquet scan cannot read both types
+    of a column.  Each file's schema is read from its footer (metadata only),
+    files with equal schemas share a scan, and the groups are combined only
+    after their numbers become text.  CSV files infer their types per scan,
+    so they form one group.
+    """
+    if file_format != "parquet":
+        return [read_trip_files(spark, paths, file_format)]
+    groups: dict[str, list[str]] = {}
+    for path in paths:
+        groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    return [read_trip_files(spark, group, file_format) for _, group in sorted(groups.items())]
+
+
 def read_manifest_files(
     spark: SparkSession, manifest: DataFrame, local_paths: dict[str, str]
-) -> dict[tuple[str, str], DataFrame]:
-    """Rows of the files a manifest lists, per raw table and format.
+) -> dict[str, list[DataFrame]]:
+    """Rows of the files a manifest lists, per raw table, as one scan per
+    format and file schema (see :func:`schema_groups`).
 
-    ``local_paths`` maps a manifest url to where the file was stored.  Each
-    (table, format) group is read in one scan and kept apart: CSV infers its
-    own types, so groups are only combined after their numbers become text.
-    Only the manifest's paths pass through the driver, never the rows.
+    ``local_paths`` maps a manifest url to where the file was stored.  Only the
+    manifest's paths pass through the driver, never the rows.
     """
     groups: dict[tuple[str, str], list[str]] = {}
     for r in manifest.select("url", "table_name", "file_format").collect():
         if r["url"] in local_paths:
             groups.setdefault((r["table_name"], r["file_format"]), []).append(local_paths[r["url"]])
-    return {key: read_trip_files(spark, paths, key[1]) for key, paths in sorted(groups.items())}
+    out: dict[str, list[DataFrame]] = {}
+    for (table, fmt), paths in sorted(groups.items()):
+        out.setdefault(table, []).extend(schema_groups(spark, paths, fmt))
+    return out
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:

@@ -148,12 +148,16 @@ class Warehouse:
         else:
             spark.catalog.createTable(name, path=location, source="parquet")
 
-    def read(self, name: str) -> DataFrame:
-        """Current rows of a table: its newest committed version."""
+    def read(self, name: str, merge_schema: bool = False) -> DataFrame:
+        """Current rows of a table: its newest committed version.
+
+        ``merge_schema`` reads the union of the columns of all its files, for
+        append-only tables whose loads brought new columns.
+        """
         version = self.latest_version(name)
         if version is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(version)
+        return self.spark.read.option("mergeSchema", merge_schema).parquet(version)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

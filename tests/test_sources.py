@@ -97,3 +97,24 @@ def test_file_formats_by_suffix():
     assert format_of("/data/yellow_tripdata_2024-02.csv.gz", strict=True) == "csv_gzip"
     with pytest.raises(ValueError):
         format_of("/data/fhv_tripdata_2023-12.zip", strict=True)
+
+
+def test_manifest_load_survives_type_drift_and_mixed_formats(spark, tmp_path, warehouse_root):
+    import datetime as dt
+
+    from faregrid.plans.ingest import ingest_manifest
+
+    old = spark.createDataFrame([(1, 2, 10.5)], "VendorID int, passenger_count long, fare_amount double")
+    new = spark.createDataFrame([(2, 1.0, 7.25, 1.75)], "VendorID int, passenger_count double, fare_amount double, Airport_fee double")
+    old.coalesce(1).write.parquet(str(tmp_path / "a"))
+    new.coalesce(1).write.parquet(str(tmp_path / "b"))
+    (tmp_path / "c.csv").write_text("VendorID,passenger_count,fare_amount\n3,4,9\n")
+    urls = ["https://x/yellow_tripdata_2019-01.parquet", "https://x/yellow_tripdata_2024-01.parquet", "https://x/yellow_tripdata_2024-02.csv"]
+    manifest = spark.createDataFrame(
+        [(1, i + 1, u, "raw_yellow_tripdata", f) for i, (u, f) in enumerate(zip(urls, ["parquet", "parquet", "csv"]))],
+        "page_id long, link_pos int, url string, table_name string, file_format string",
+    )
+    paths = {urls[0]: str(tmp_path / "a"), urls[1]: str(tmp_path / "b"), urls[2]: str(tmp_path / "c.csv")}
+    rows = ingest_manifest(spark, manifest, paths, warehouse_root, dt.datetime(2024, 3, 1)).collect()
+    got = sorted((r.VENDORID, r.PASSENGER_COUNT, r.FARE_AMOUNT, r.AIRPORT_FEE) for r in rows)
+    assert got == [(1, "2", "10.5", None), (2, "1.0", "7.25", "1.75"), (3, "4", "9", None)]
