@@ -141,8 +141,13 @@ class Warehouse:
         return written
 
     def _register(self, name: str, location: str) -> None:
+        """Point the session catalog's table ``name`` at ``location`` for SQL
+        users.  Readers of this class follow the commit marker instead, so a
+        name already taken by a temporary view is left alone."""
         spark = self.spark
         if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType == "TEMPORARY":
+                return
             spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{location}'")
             spark.catalog.refreshTable(name)
         else:

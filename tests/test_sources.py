@@ -118,3 +118,11 @@ def test_manifest_load_survives_type_drift_and_mixed_formats(spark, tmp_path, wa
     rows = ingest_manifest(spark, manifest, paths, warehouse_root, dt.datetime(2024, 3, 1)).collect()
     got = sorted((r.VENDORID, r.PASSENGER_COUNT, r.FARE_AMOUNT, r.AIRPORT_FEE) for r in rows)
     assert got == [(1, "2", "10.5", None), (2, "1.0", "7.25", "1.75"), (3, "4", "9", None)]
+
+
+def test_a_temporary_view_of_the_same_name_is_left_alone(spark, warehouse_root):
+    spark.range(1).createOrReplaceTempView("shadowed_table")
+    wh = Warehouse(spark, warehouse_root)
+    assert wh.replace(spark.range(4), "shadowed_table").count() == 4
+    assert spark.table("shadowed_table").count() == 1
+    assert wh.read("shadowed_table").count() == 4
