@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faregrid.functions import month_key, surrogate_key
 from faregrid.operators import trips as T

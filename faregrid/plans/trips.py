@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faregrid.operators import trips as T
 from faregrid.operators.quality import DataTest, enforce_contract, gate, run_tests
@@ -21,7 +20,6 @@ from faregrid.operators.staging import (
     clean_trips,
     quarantined_trips,
     stage_trips,
-    tag_feed,
 )
 from faregrid.plans.common import (
     clean_feeds,

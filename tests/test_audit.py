@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from faregrid.operators.audit import AUDIT_SCHEMA, RUN_RESULT_SCHEMA, flatten_run_results, merge_by_result_id
 from faregrid.plans import audit as PA
