@@ -5,8 +5,8 @@ Each ``<job>.sql`` reads the input tables as views named after them
 of the same name.  ``_staged_trips.sql`` holds the staging rules once, as the
 common table expressions ``staged_yellow``, ``staged_green``, ``trips``
 (both feeds, tagged) and ``zoned`` (with zone text); a job's SQL starts with
-``WITH {staged_trips}`` to use them, and ``{discover_trip_links}`` stands for
-the link manifest's query.
+``WITH {staged_trips}`` to use them; ``{discover_trip_links}`` and
+``{cascade_allocation}`` stand for those jobs' statements.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ def expected_sql(include_stamped: bool = False) -> dict[str, str]:
         if job in STAMPED and not include_stamped:
             continue
         out[job] = item.read_text().replace("{staged_trips}", staged)
-    links = out.get("discover_trip_links", "").strip()
-    for job, text in out.items():
-        out[job] = text.replace("{discover_trip_links}", links)
+    for inner in ("discover_trip_links", "cascade_allocation"):
+        body = out.get(inner, "").strip()
+        for job, text in out.items():
+            out[job] = text.replace("{" + inner + "}", body)
     return dict(sorted(out.items()))
