@@ -14,7 +14,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faregrid.functions import month_key, surrogate_key
+from faregrid.functions import month_key
+from faregrid.operators.audit import delete_insert
 from faregrid.operators import trips as T
 from faregrid.plans.common import load_time, ntz
 from faregrid.plans.trips import write_monthly_summary
@@ -44,9 +45,9 @@ def merge_monthly_summary(
         "left_semi",
     )
     recomputed = T.monthly_summary(affected, ntz(load_time(now)))
-    touched_ids = touched.select(surrogate_key("trip_month", "taxi_type").alias("trip_id"))
-    kept = mart.join(touched_ids, "trip_id", "left_anti")
-    merged = kept.select(*T.MONTHLY_SUMMARY_SCHEMA.names).unionByName(recomputed)
+    # Every touched month and feed has rows among all trips (the new ones), so
+    # replacing by the recomputed keys replaces exactly the touched rows.
+    merged = delete_insert(mart.select(*T.MONTHLY_SUMMARY_SCHEMA.names), recomputed, ["trip_id"])
     written = write_monthly_summary(spark, merged, warehouse_root)
     return T.sort_monthly_summary(written)
 
