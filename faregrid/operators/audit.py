@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faregrid.operators.merge import delete_insert
 from faregrid.operators.prefix import exact_median
 from faregrid.operators.quality import DataTest, run_tests
 
@@ -92,19 +93,6 @@ def flatten_run_results(results: DataFrame, generated_at: Column) -> DataFrame:
     )
 
 
-def delete_insert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``target`` whose key is not in ``batch`` (every copy of a
-    matching key goes), followed by every ``batch`` row.
-
-    The batch's distinct keys are anti-joined (NULL keys match nothing), so
-    running it twice with the same batch gives the same rows.
-    """
-    batch_keys = batch.select(*keys).dropna().distinct()
-    return target.join(batch_keys, keys, "left_anti").select(*target.columns).unionByName(
-        batch.select(*target.columns)
-    )
-
-
 def merge_by_result_id(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Replace every current row whose ``result_id`` is in the batch (all its
     copies), then add every batch row.  Idempotent for a repeated batch."""

@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from faregrid.functions import month_key
-from faregrid.operators.audit import delete_insert
+from faregrid.operators.merge import delete_insert
 from faregrid.operators import trips as T
 from faregrid.plans.common import load_time, ntz
 from faregrid.plans.trips import write_monthly_summary

@@ -60,7 +60,7 @@ def test_log_then_upsert_is_idempotent(spark, warehouse_root):
 
 
 def test_delete_insert_on_keys(spark):
-    from faregrid.operators.audit import delete_insert
+    from faregrid.operators.merge import delete_insert
 
     target = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
     batch = spark.createDataFrame([("b", 3), ("c", 4)], "k string, v long")
