@@ -14,7 +14,9 @@ stopped job resumes where it stopped without losing or repeating a file:
   batch id, so a replayed batch replaces its own rows instead of adding them.
 
 ``trigger`` defaults to ``availableNow`` (process what has arrived, then stop);
-pass ``{"processingTime": "10 minutes"}`` to keep the job running.
+pass ``{"processingTime": "10 minutes"}`` to keep the job running.  Each query
+is named after the table it keeps (``name``), so a running one can be found
+and stopped through ``spark.streams.active``.
 
 The stateful marts keep one row per month (or hour) and feed, so their state
 is small whatever the data volume; ``state_partitions`` sets how many state
@@ -46,10 +48,12 @@ def arriving_files(spark: SparkSession, folder: str, schema: T.StructType, max_f
     return reader.parquet(f"{folder.rstrip('/')}/*")
 
 
-def _run(spark: SparkSession, writer, trigger, state_partitions: int | None = None) -> None:
+def _run(spark: SparkSession, writer, trigger, name: str, state_partitions: int | None = None) -> None:
     """Start the query (with the state partition count set on the session only
-    while it starts, which fixes it for the query) and, for ``availableNow``,
-    wait until it has processed everything that had arrived."""
+    while it starts, which fixes it for the query) and wait until it has
+    processed everything that had arrived; with ``availableNow`` it then stops,
+    with another trigger it keeps running."""
+    writer = writer.queryName(name)
     previous = None
     if state_partitions is not None:
         previous = spark.conf.get("spark.sql.shuffle.partitions")
@@ -61,8 +65,10 @@ def _run(spark: SparkSession, writer, trigger, state_partitions: int | None = No
             spark.conf.set("spark.sql.shuffle.partitions", previous)
     if (trigger or DEFAULT_TRIGGER).get("availableNow"):
         query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+    else:
+        query.processAllAvailable()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def ingest_stream(
@@ -81,7 +87,7 @@ def ingest_stream(
     """
     rows = raw_rows(arriving_files(spark, landing, schema, max_files), F.localtimestamp())
     writer = rows.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
-    _run(spark, writer.outputMode("append"), trigger)
+    _run(spark, writer.outputMode("append"), trigger, "raw_trip_ingest")
     return spark.read.parquet(table_path)
 
 
@@ -121,7 +127,7 @@ def monthly_summary_stream(
         wh.replace(finish_monthly_summary(batch, F.localtimestamp()), table)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    _run(spark, writer, trigger, state_partitions)
+    _run(spark, writer, trigger, table, state_partitions)
     return sort_monthly_summary(wh.read(table))
 
 
@@ -147,7 +153,7 @@ def hourly_pickups_stream(
         wh.replace(batch.select("taxi_type", F.col("w.start").alias("window_start"), "total_trips"), table)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    _run(spark, writer, trigger, state_partitions)
+    _run(spark, writer, trigger, table, state_partitions)
     return wh.read(table)
 
 
@@ -181,5 +187,5 @@ def run_results_log_stream(
         )
 
     writer = results.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
-    _run(spark, writer, trigger)
+    _run(spark, writer, trigger, "run_results_log")
     return spark.read.parquet(audit_path).select(*AUDIT_SCHEMA.names)

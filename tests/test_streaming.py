@@ -93,3 +93,20 @@ def test_run_results_stream_appends_once(spark, tmp_path):
     results.where(F.col("execution_time") >= 6).coalesce(1).write.parquet(f"{landing}/b")
     out = S.run_results_log_stream(spark, landing, audit, ckpt)
     assert sorted(r.result_id for r in out.collect()) == sorted(f"r{i}.model.m{i % 3}" for i in range(12))
+
+
+def test_a_processing_time_stream_keeps_running_until_stopped(spark, tmp_path):
+    raw = feeds(spark)
+    landings = {k: str(tmp_path / k) for k in raw}
+    for k, df in raw.items():
+        land(df, landings[k], file_names(df)[:2])
+    S.hourly_pickups_stream(
+        spark, landings, {k: v.schema for k, v in raw.items()}, str(tmp_path / "wh"), str(tmp_path / "ckpt"),
+        trigger={"processingTime": "1 second"}, table="hourly_live",
+    )
+    query = next(q for q in spark.streams.active if q.name == "hourly_live")
+    query.processAllAvailable()
+    query.stop()
+    from faregrid.sources.tables import Warehouse
+
+    assert Warehouse(spark, str(tmp_path / "wh")).read("hourly_live").count() > 0
