@@ -8,7 +8,8 @@ levels AS (
     FROM demand d, range(1, length(d.item_family) - length(replace(d.item_family, '/', '')) + 2) lv(level)
 ),
 walk AS (
-    SELECT d.demand_id, CAST(1 AS BIGINT) AS level, l.item_number, d.target AS remaining, CAST(0 AS BIGINT) AS assigned
+    SELECT d.demand_id, CAST(1 AS BIGINT) AS level, l.item_number, d.target AS remaining,
+           CASE WHEN d.target IS NULL THEN NULL ELSE CAST(0 AS BIGINT) END AS assigned
     FROM demand d JOIN levels l ON l.demand_id = d.demand_id AND l.level = 1
     UNION ALL
     SELECT w.demand_id, l.level, l.item_number,

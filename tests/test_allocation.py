@@ -76,7 +76,7 @@ def test_walk_repeated_demand_rows_merge(spark):
     d, s = frames(spark, [(7, "A/B", 5), (7, "A/B", 5), (8, None, 3), (9, "A/B", None)], [("A", 1), ("B", 2)])
     got = {(r.loc_id, r.item_number): (r.assigned_quantity, r.requested_quantity, r.ordered_quantity) for r in A.preference_walk(d, s).collect()}
     assert got[(7, "B")] == (4, 5, 1)
-    assert got[(9, "A")] == (0, None, 0) and got[(9, "B")] == (None, None, 0)
+    assert got[(9, "A")] == (None, None, 0) and got[(9, "B")] == (None, None, 0)
     assert (8, None) not in got
 
 
