@@ -60,3 +60,11 @@ def test_ingest_appends_and_routes_by_file_name(spark, warehouse_root):
     wh = Warehouse(spark, warehouse_root)
     assert wh.read("raw_yellow_tripdata").count() == 50 + 20
     assert wh.read("raw_green_tripdata").count() == 5 + 5
+
+
+def test_cap_ranks_inside_a_crowded_boundary_bucket(spark):
+    df = files(spark, [30, 700, 2500])
+    capped = cap_per_file(df, 333, seed=5, bucket_bits=3)  # 8 buckets: the cut bucket holds hundreds of rows
+    per_file = Counter(r.source_file for r in capped.collect())
+    assert per_file == {"yellow_tripdata_2024-01.parquet": 30, "yellow_tripdata_2024-02.parquet": 333, "yellow_tripdata_2024-03.parquet": 333}
+    assert not (Counter(map(tuple, capped.collect())) - Counter(map(tuple, df.collect())))
