@@ -90,3 +90,13 @@ def test_monthly_summary_on_edge_rows(spark, edge_trips):
     assert {r.refresh_date for r in rows} == {now}
     got_schema = [(f.name, f.dataType) for f in T.monthly_summary(trips, ntz(now)).schema.fields]
     assert got_schema == [(f.name, f.dataType) for f in T.MONTHLY_SUMMARY_SCHEMA.fields]
+
+
+def test_days_without_trips_reports_each_gap(spark):
+    trips = spark.createDataFrame(
+        [(ts("2024-01-01 10:00:00"),), (ts("2024-01-03 23:59:59"),), (ts("2023-12-31 12:00:00"),), (None,)],
+        "pickup_datetime timestamp_ntz",
+    )
+    empty = spark.createDataFrame([], "pickup_datetime timestamp_ntz")
+    got = sorted((r.taxi_type, r.trip_date.isoformat()) for r in T.days_without_trips(spark, {"YELLOW": trips, "GREEN": empty}, "2024-01-01", "2024-01-05").collect())
+    assert got == [("GREEN", f"2024-01-0{d}") for d in range(1, 6)] + [("YELLOW", "2024-01-02"), ("YELLOW", "2024-01-04"), ("YELLOW", "2024-01-05")]
