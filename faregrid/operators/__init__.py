@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps: staging, marts, allocation, audit, ingestion, quality."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over files as they arrive."""
