@@ -11,6 +11,7 @@ late files are picked up because every mart is rebuilt from all rows.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import time
 import uuid
 
@@ -30,6 +31,7 @@ from faregrid.plans.audit import log_run_results
 from faregrid.plans.common import load_time, ntz, union_all, warehouse
 
 PROJECT = "faregrid"
+LOG = logging.getLogger(__name__)
 
 
 def rebuild_all_models(
@@ -57,12 +59,19 @@ def rebuild_all_models(
         rows = None
         try:
             out = fn()
-            rows = out if isinstance(out, int) else None
-            status = "pass" if kind == "test" else "success"
-        except DataTestFailed:
+            if kind == "test":
+                status = out
+                if status == "fail":
+                    failed.add(name)
+            else:
+                rows = out if isinstance(out, int) else None
+                status = "success"
+        except DataTestFailed as err:
+            LOG.warning("build step %s: %s", unique_id, err)
             status = "fail"
             failed.add(name)
         except Exception:
+            LOG.exception("build step %s failed", unique_id)
             status = "error"
             failed.add(name)
         results.append((unique_id, kind, name, status, time.perf_counter() - t0, rows))
@@ -75,8 +84,14 @@ def rebuild_all_models(
     step("seed", "trip_codes", (), lambda: PS.load_code_seeds(spark, source_dir, wh.root).count())
     step("seed", "replen_demand", (), lambda: PA.load_demand_seed(spark, source_dir, wh.root).count())
     step("seed", "replen_supply", (), lambda: PA.load_supply_seed(spark, source_dir, wh.root).count())
-    step("test", "zone_seed_tests", ("taxi_zones",), lambda: PS.zone_seed_tests(spark, source_dir).count())
-    step("test", "fhv_pickup_location_not_null", (), lambda: PS.fhv_location_check(spark, source_dir).count())
+
+    def outcome(report: DataFrame) -> str:
+        """A test step fails on any failing error test and warns on a warning."""
+        statuses = {r.status for r in report.collect()}
+        return "fail" if "fail" in statuses else "warn" if "warn" in statuses else "pass"
+
+    step("test", "zone_seed_tests", ("taxi_zones",), lambda: outcome(PS.zone_seed_tests(spark, source_dir)))
+    step("test", "fhv_pickup_location_not_null", (), lambda: outcome(PS.fhv_location_check(spark, source_dir)))
     step("model", "stg_yellow_trips", ("taxi_zones",), lambda: PT.stage_yellow_trips(spark, source_dir, wh.root).count())
     step("model", "stg_green_trips", ("taxi_zones",), lambda: PT.stage_green_trips(spark, source_dir, wh.root).count())
 

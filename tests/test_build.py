@@ -11,6 +11,7 @@ def test_full_build_logs_one_result_per_step(spark, warehouse_root):
     logged = rebuild_all_models(spark, data_dir("sf0.001"), warehouse_root).collect()
     status = {r.name: r.status for r in logged}
     assert len(logged) == 13
+    assert status.pop("fhv_pickup_location_not_null") == "warn"  # the for-hire feed has missing pickup zones
     assert all(s in ("success", "pass") for s in status.values()), status
     wh = Warehouse(spark, warehouse_root)
     assert wh.read("dim_calendar").count() == 36525
