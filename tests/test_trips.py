@@ -100,3 +100,13 @@ def test_days_without_trips_reports_each_gap(spark):
     empty = spark.createDataFrame([], "pickup_datetime timestamp_ntz")
     got = sorted((r.taxi_type, r.trip_date.isoformat()) for r in T.days_without_trips(spark, {"YELLOW": trips, "GREEN": empty}, "2024-01-01", "2024-01-05").collect())
     assert got == [("GREEN", f"2024-01-0{d}") for d in range(1, 6)] + [("YELLOW", "2024-01-02"), ("YELLOW", "2024-01-04"), ("YELLOW", "2024-01-05")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_staged_plus_quarantined_rows_equal_the_input(spark, scale):
+    from faregrid.operators.staging import quarantined_trips
+    from tests.conftest import data_dir
+
+    for feed in (YELLOW, GREEN):
+        raw = spark.read.parquet(f"{data_dir(scale)}/{feed.raw_table}.parquet")
+        assert clean_trips(raw, feed).count() + quarantined_trips(raw, feed).count() == raw.count()
