@@ -27,3 +27,29 @@ def test_reversed_bounds_are_an_error(spark):
     with pytest.raises(ValueError):
         date_spine(spark, "2024-02-01", "2024-01-01")
     assert date_spine(spark, "2024-01-01", "2024-01-01").count() == 1
+
+
+def test_calendar_functions_match_python_dates(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from faregrid.functions import iso_weekday, iso_year, month_key, week_of_year
+
+    rng = random.Random(11)
+    start = dt.date(1990, 1, 1)
+    days = [start + dt.timedelta(days=rng.randint(0, 120 * 365)) for _ in range(3000)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    rows = df.select(
+        "d",
+        week_of_year("d").alias("week"),
+        iso_weekday("d").alias("dow"),
+        iso_year("d").alias("iy"),
+        month_key(F.col("d").cast("timestamp_ntz")).alias("m"),
+    ).collect()
+    for r in rows:
+        d = r.d
+        assert r.week == (d.timetuple().tm_yday - 1) // 7 + 1
+        assert r.dow == d.isoweekday()
+        assert r.iy == d.isocalendar()[0]
+        assert r.m == d.strftime("%Y-%m")
