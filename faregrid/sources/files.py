@@ -53,17 +53,25 @@ def read_local_files(spark: SparkSession, paths: list[str]) -> dict[str, DataFra
 
 
 def schema_groups(spark: SparkSession, paths: list[str], file_format: str) -> list[DataFrame]:
-    """Files of one format as one scan per distinct file schema.
+    """Files of one format as one scan, or one scan per file schema when their
+    column types conflict.
 
     Published files drift over the years (a count stored as long, later as
-    double; a fee column added), and one Parquet scan cannot read both types
-    of a column.  Each file's schema is read from its footer (metadata only),
-    files with equal schemas share a scan, and the groups are combined only
-    after their numbers become text.  CSV files infer their types per scan,
-    so they form one group.
+    double; a fee column added).  First Spark merges all footers in one
+    distributed pass (``mergeSchema``): added columns merge and the files are
+    read in a single scan.  Only if two files disagree on a column's type are
+    the files grouped by their own schema (a footer read per file) and read
+    per group; the groups are combined after their numbers become text.  CSV
+    files infer their types per scan, so they form one group.
     """
     if file_format != "parquet":
         return [read_trip_files(spark, paths, file_format)]
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(*paths)
+    except Exception:
+        merged = None
+    if merged is not None:
+        return [merged.withColumn("source_file", F.col("_metadata.file_name"))]
     groups: dict[str, list[str]] = {}
     for path in paths:
         groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
