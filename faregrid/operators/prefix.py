@@ -34,13 +34,11 @@ def running_total(
     ``order`` values are less than or equal to this row's."""
     spark = df.sparkSession
     checkpoint_dir(spark)
-    if chunks is None:
-        chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunked = (
-        df.repartitionByRange(chunks, F.col(key), *[F.col(c) for c in order])
-        .withColumn("_chunk", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    keys = [F.col(key), *[F.col(c) for c in order]]
+    # Without a chunk count, adaptive execution sizes the chunks: it may merge
+    # neighbouring ranges, which keeps the chunks in order.
+    ranged = df.repartitionByRange(*keys) if chunks is None else df.repartitionByRange(chunks, *keys)
+    chunked = ranged.withColumn("_chunk", F.spark_partition_id()).checkpoint(eager=True)
     totals = chunked.groupBy(key, "_chunk").agg(F.sum(value).alias("_chunk_total"))
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
