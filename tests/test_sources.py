@@ -126,3 +126,21 @@ def test_a_temporary_view_of_the_same_name_is_left_alone(spark, warehouse_root):
     assert wh.replace(spark.range(4), "shadowed_table").count() == 4
     assert spark.table("shadowed_table").count() == 1
     assert wh.read("shadowed_table").count() == 4
+
+
+def test_checkpoint_folder_comes_from_the_session(spark):
+    from faregrid.sources.tables import checkpoint_dir
+
+    folder = checkpoint_dir(spark)
+    assert folder and folder == spark.sparkContext.getCheckpointDir()
+
+
+def test_empty_table_is_typed_and_created_once(spark, warehouse_root):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    wh = Warehouse(spark, warehouse_root)
+    first = wh.create_empty(schema, "empty_t")
+    assert wh.create_empty(schema, "empty_t") == first
+    df = wh.read("empty_t")
+    assert df.count() == 0 and [(f.name, f.dataType) for f in df.schema.fields] == [("k", T.StringType()), ("v", T.LongType())]
