@@ -110,3 +110,19 @@ def test_staged_plus_quarantined_rows_equal_the_input(spark, scale):
     for feed in (YELLOW, GREEN):
         raw = spark.read.parquet(f"{data_dir(scale)}/{feed.raw_table}.parquet")
         assert clean_trips(raw, feed).count() + quarantined_trips(raw, feed).count() == raw.count()
+
+
+def test_monthly_mart_refuses_a_repeated_key_and_keeps_the_old_mart(spark, edge_trips, warehouse_root):
+    from faregrid.operators.quality import DataTestFailed
+    from faregrid.plans.trips import write_monthly_summary
+    from faregrid.sources.tables import Warehouse
+
+    yellow, green = edge_trips
+    trips = union_all([tag_feed(clean_trips(yellow, YELLOW), "YELLOW"), tag_feed(clean_trips(green, GREEN), "GREEN")])
+    summary = T.monthly_summary(trips, ntz(dt.datetime(2024, 3, 1)))
+    assert write_monthly_summary(spark, summary, warehouse_root).count() == 4
+    with pytest.raises(DataTestFailed):
+        write_monthly_summary(spark, summary.unionByName(summary.limit(1)), warehouse_root)
+    with pytest.raises(DataTestFailed):
+        write_monthly_summary(spark, summary.drop("refresh_date"), warehouse_root)
+    assert Warehouse(spark, warehouse_root).read("mart_monthly_trip_summary").count() == 4
