@@ -126,3 +126,25 @@ def test_monthly_mart_refuses_a_repeated_key_and_keeps_the_old_mart(spark, edge_
     with pytest.raises(DataTestFailed):
         write_monthly_summary(spark, summary.drop("refresh_date"), warehouse_root)
     assert Warehouse(spark, warehouse_root).read("mart_monthly_trip_summary").count() == 4
+
+
+def test_incremental_merge_equals_a_rebuild_and_is_idempotent(spark, edge_trips, warehouse_root):
+    from pyspark.sql import functions as F
+
+    from faregrid.plans.incremental import merge_monthly_summary
+    from faregrid.plans.trips import write_monthly_summary
+
+    yellow, green = edge_trips
+    everything = union_all([tag_feed(clean_trips(yellow, YELLOW), "YELLOW"), tag_feed(clean_trips(green, GREEN), "GREEN")])
+    early = everything.where(F.col("pickup_datetime") < F.lit("2024-01-20").cast("timestamp_ntz"))
+    late = everything.where(~(F.col("pickup_datetime") < F.lit("2024-01-20").cast("timestamp_ntz")) | F.col("pickup_datetime").isNull())
+    old = dt.datetime(2024, 1, 25)
+    mart = write_monthly_summary(spark, T.monthly_summary(early, ntz(old)), warehouse_root)
+    once = merge_monthly_summary(spark, mart, late, everything, warehouse_root, dt.datetime(2024, 3, 1))
+    twice = merge_monthly_summary(spark, once, late, everything, warehouse_root, dt.datetime(2024, 3, 1))
+    cols = [c for c in T.MONTHLY_SUMMARY_SCHEMA.names if c != "refresh_date"]
+    full = T.sort_monthly_summary(T.monthly_summary(everything, ntz(old))).select(cols).collect()
+    assert once.select(cols).collect() == full and twice.select(cols).collect() == full
+    stamps = {(r.trip_month, r.taxi_type): r.refresh_date for r in once.collect()}
+    assert stamps[("2024-01", "YELLOW")] == old  # untouched by the new rows
+    assert stamps[("2024-01", "GREEN")] == dt.datetime(2024, 3, 1)  # a late January trip arrived
