@@ -106,9 +106,10 @@ def ingest_manifest(
     """Load the files of a link manifest (optionally only its first
     ``max_files`` links) from where they were stored.
 
-    Each raw table gets one append per run: its files are read per format and
-    file schema, turned into raw rows (numbers as text) per group, and only
-    then combined, so type drift between files does not break the load.
+    Each raw table gets one append per run: its files are read per format (and
+    per file schema only where column types conflict), turned into raw rows
+    (numbers as text) per group, and only then combined, so type drift between
+    files does not break the load.
     Returns the rows this run appended.
     """
     from faregrid.sources.files import read_manifest_files
