@@ -29,9 +29,11 @@ def running_total(
     value: str,
     out: str,
     chunks: int | None = None,
+    chunk_col: str | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same ``key`` whose
-    ``order`` values are less than or equal to this row's."""
+    ``order`` values are less than or equal to this row's.  ``chunk_col``, if
+    given, keeps each row's chunk number (to see how a hot key was split)."""
     spark = df.sparkSession
     checkpoint_dir(spark)
     keys = [F.col(key), *[F.col(c) for c in order]]
@@ -49,6 +51,7 @@ def running_total(
         chunked.withColumn("_local", F.sum(value).over(local))
         .join(offsets, [key, "_chunk"])
         .withColumn(out, F.col("_local") + F.col("_offset"))
+        .withColumnRenamed("_chunk", chunk_col or "_chunk")
         .drop("_chunk", "_local", "_offset")
     )
 

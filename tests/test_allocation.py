@@ -134,3 +134,12 @@ def test_exact_median_matches_sorting_with_a_hot_key(spark):
         if v is not None:
             groups.setdefault(k, []).append(v)
     assert got == {k: float(median(vs)) for k, vs in groups.items()}
+
+
+def test_a_hot_key_is_split_over_several_chunks(spark):
+    rows = [("hot", i, 1) for i in range(6000)] + [(f"k{i % 50}", i, 1) for i in range(4000)]
+    df = spark.createDataFrame(rows, "k string, o long, v long")
+    out = running_total(df, "k", ["o"], "v", "run", chunks=8, chunk_col="chunk")
+    hot = out.where("k = 'hot'")
+    assert hot.select("chunk").distinct().count() >= 4
+    assert hot.agg(F.max("run")).first()[0] == 6000
