@@ -470,3 +470,21 @@ def pickup_date_range(trips: DataFrame) -> DataFrame:
     """First and last pickup date over the given trips (one row)."""
     d = F.col("pickup_datetime").cast("date")
     return trips.agg(F.min(d).alias("first_date"), F.max(d).alias("last_date"))
+
+
+def vendor_monthly_revenue(trips: DataFrame, codes: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup month, feed and vendor, with the vendor's
+    name from the feed's code dictionary (the smallest name if listed twice,
+    NULL if not listed).  Aggregated first; labels join the small result."""
+    totals = _month(trips).groupBy("trip_month", "taxi_type", "vendor_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_revenue")
+    )
+    names = (
+        codes.where(F.col("FIELD") == "VENDORID")
+        .groupBy(F.col("CODE").cast("long").alias("_code"), F.col("FEED").alias("_feed"))
+        .agg(F.min("VALUE").alias("vendor_name"))
+    )
+    cond = (totals["vendor_id"] == names["_code"]) & (totals["taxi_type"] == names["_feed"])
+    return totals.join(names, cond, "left").select(
+        "trip_month", "taxi_type", "vendor_id", "vendor_name", "trips", "total_revenue"
+    )

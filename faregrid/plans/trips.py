@@ -209,3 +209,10 @@ def trip_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     from faregrid.operators.calendar import calendar_between
 
     return calendar_between(T.pickup_date_range(clean_unified(spark, source_dir)))
+
+
+def vendor_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and revenue per month, feed and vendor, with the vendor's name."""
+    from faregrid.sources.tables import read_source
+
+    return T.vendor_monthly_revenue(clean_unified(spark, source_dir), read_source(spark, source_dir, "trip_codes"))
