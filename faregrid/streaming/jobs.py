@@ -83,7 +83,11 @@ def ingest_stream(
     """Append arriving trip files to a raw table, each file exactly once.
 
     ``created_at``/``updated_at`` are the time of the micro-batch that loaded
-    the file.  Returns the raw table's committed rows.
+    the file.  ``table_path`` belongs to the file sink: its commit log
+    (``_spark_metadata``) lists the committed files, and ``spark.read.parquet``
+    on the folder reads only those, so a half-written batch is never seen.
+    Give it a folder of its own rather than a batch-appended table.  Returns
+    the raw table's committed rows.
     """
     rows = raw_rows(arriving_files(spark, landing, schema, max_files), F.localtimestamp())
     writer = rows.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
