@@ -144,3 +144,18 @@ def test_empty_table_is_typed_and_created_once(spark, warehouse_root):
     assert wh.create_empty(schema, "empty_t").rsplit("/", 1)[-1] == first.rsplit("/", 1)[-1]
     df = wh.read("empty_t")
     assert df.count() == 0 and [(f.name, f.dataType) for f in df.schema.fields] == [("k", T.StringType()), ("v", T.LongType())]
+
+
+def test_stored_files_are_grouped_by_suffix_and_unknown_ones_refused(spark, tmp_path):
+    from faregrid.sources.files import read_local_files
+
+    (tmp_path / "green_tripdata_2024-01.csv").write_text("VendorID,fare_amount\n1,2.5\n")
+    with gzip.open(tmp_path / "green_tripdata_2024-02.csv.gz", "wt") as f:
+        f.write("VendorID,fare_amount\n2,3.5\n")
+    spark.createDataFrame([(3, 4.5)], "VendorID int, fare_amount double").coalesce(1).write.parquet(str(tmp_path / "green_tripdata_2024-03.parquet"))
+    groups = read_local_files(spark, [str(tmp_path / n) for n in ("green_tripdata_2024-01.csv", "green_tripdata_2024-02.csv.gz", "green_tripdata_2024-03.parquet")])
+    assert sorted(groups) == ["csv", "csv_gzip", "parquet"]
+    assert sum(df.count() for df in groups.values()) == 3
+    (tmp_path / "fhv_tripdata_2024-01.zip").write_bytes(b"PK")
+    with pytest.raises(ValueError):
+        read_local_files(spark, [str(tmp_path / "fhv_tripdata_2024-01.zip")])
