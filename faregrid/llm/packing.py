@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from array import array
 from collections import Counter
 from functools import lru_cache
@@ -30,7 +29,6 @@ from pyspark.sql import functions as F
 
 from faregrid.sources.tables import checkpoint_dir
 
-_LONG_RUN = re.compile(r" \s|\s ")
 _CACHED = 500_000
 
 
@@ -38,34 +36,44 @@ _CACHED = 500_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class TokenIds:
+class _WhiteSpaceRun(Exception):
+    """A space stands next to other white space."""
+
+
+class TokenIds(dict):
     """Token ids of texts as little-endian 32-bit integers.
 
-    A byte-level BPE never joins a word to the space after it, so a text can be
-    cut before every single space and the parts looked up.  Texts in which a
-    space stands next to other white space are encoded in one go.  Names of
+    A byte-level BPE never joins a word to the space after it, so a text is cut
+    before every single space and the parts are looked up here.  Texts in which
+    a space stands next to other white space are encoded in one go.  Names of
     special tokens in a text are ordinary text.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         with open(path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.parts: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
-    def __call__(self, text: str) -> bytes:
-        if _LONG_RUN.search(text):
+    def __missing__(self, part: str) -> bytes:
+        if not part or part[0].isspace() or part[-1].isspace():
+            raise _WhiteSpaceRun
+        if len(self) >= _CACHED:
+            self.clear()
+        ids = self.encode(" " + part)
+        if len(part) < 100:
+            self[part] = ids
+        return ids
+
+    def of(self, text: str) -> bytes:
+        parts = text.split(" ")
+        try:
+            return self.encode(parts[0]) + b"".join(map(self.__getitem__, parts[1:]))
+        except _WhiteSpaceRun:
             return self.encode(text)
-        first, *rest = text.split(" ")
-        if len(self.parts) > _CACHED:
-            self.parts.clear()
-        parts = self.parts
-        for part in set(rest).difference(parts):
-            parts[part] = self.encode(" " + part)
-        return (self.encode(first) if first else b"") + b"".join(map(parts.__getitem__, rest))
 
 
 @lru_cache(1)
@@ -92,7 +100,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
-        ids_of = token_ids(path)
+        ids_of = token_ids(path).of
         for b in batches:
             rows, piece, start, length, ids = [], [], [], [], []
             for row, text in enumerate(b.column("text").to_pylist()):
