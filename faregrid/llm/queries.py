@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import faregrid
-from faregrid.llm import archive, language, mixing, packing, quality, toxicity
+from faregrid.llm import archive, language, mixing, nearest, neighbours, packing, quality, toxicity
 from faregrid.llm.labelled import crc_fold
 from faregrid.sources.tables import Warehouse, read_source
 
@@ -70,3 +70,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = Warehouse(spark).path(f"page_archive_{uuid.uuid4().hex}")
     archive.write_archive(table(spark, folder, "pages"), path)
     return archive.read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return nearest.search(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all vectors at cosine 0.9."""
+    return neighbours.near_duplicates(table(spark, folder, "embeddings"))
