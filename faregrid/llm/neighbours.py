@@ -242,7 +242,7 @@ def near_duplicates(
             }))
         return pd.concat(found[1:] or found)
 
-    def compare(key, group: pd.DataFrame) -> pd.DataFrame:
+    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         """Members of two balls that are linked across, with their numbers."""
         a, b = group[group["ball"] == key[0]], group[group["ball"] == key[1]]
         va, vb = matrix(a["vector"]), matrix(b["vector"])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import faregrid
-from faregrid.llm import archive, language, mixing, nearest, neighbours, packing, quality, toxicity
+from faregrid.llm import archive, jaccard, language, mixing, nearest, neighbours, packing, quality, toxicity
 from faregrid.llm.labelled import crc_fold
 from faregrid.sources.tables import Warehouse, read_source
 
@@ -80,3 +80,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of all vectors at cosine 0.9."""
     return neighbours.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of documents that share 80% of their five-word n-grams."""
+    return jaccard.jaccard_links(table(spark, folder, "documents"))
