@@ -160,7 +160,7 @@ def _lowest(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         low = new
 
 
-def jaccard_links(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-3, loosely: float = 0.45, block_docs: int = 1024) -> DataFrame:
+def jaccard_links(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-5, loosely: float = 0.45, block_docs: int = 1024) -> DataFrame:
     """Links of every document: ``doc_id``, ``class_id`` (smallest id with the
     same set of n-grams), ``n_links`` (other documents with similarity
     ``threshold`` or more, copies included), ``group_id`` (smallest id reachable

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import faregrid
-from faregrid.llm import archive, jaccard, language, mixing, nearest, neighbours, packing, quality, toxicity
+from faregrid.llm import archive, jaccard, language, likelihood, mixing, nearest, neighbours, packing, quality, toxicity
 from faregrid.llm.labelled import crc_fold
 from faregrid.sources.tables import Warehouse, read_source
 
@@ -85,3 +85,11 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of documents that share 80% of their five-word n-grams."""
     return jaccard.jaccard_links(table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of each document, learned on six of seven folds."""
+    docs = table(spark, folder, "documents")
+    held_out = crc_fold("doc_id", 7) == 2
+    scores = likelihood.score_documents(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
