@@ -92,6 +92,21 @@ def average(copies: DataFrame, ways: int = 64) -> np.ndarray:
     return np.concatenate([np.frombuffer(bytes(r.part), np.float32) for r in rows]) if rows else np.empty(0, np.float32)
 
 
+def frequent_words(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
+    """The words above a count that at most ``most`` words exceed, most frequent
+    first.  The count is found on a histogram in steps of 5%, so that no task
+    sends more than its share of these words."""
+    step = F.floor(F.log("c") / np.log(1.05)).cast("int")
+    left, cut = most, None
+    for r in sorted(counts.groupBy(step.alias("step")).count().collect(), key=lambda r: -r["step"]):
+        left -= r["count"]
+        if left < 0:
+            break
+        cut = r["step"]
+    rows = [] if cut is None else counts.where(step >= cut).collect()
+    return sorted(((bytes(r.word), r.c) for r in rows), key=lambda w: (-w[1], w[0]))
+
+
 def train_model(docs: DataFrame, vocabulary: Vocabulary, share: float, rounds: int) -> RecurrentModel:
     model = RecurrentModel(vocabulary.entry_counts, vocabulary.end)
     slot = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1000 * rounds))
@@ -134,8 +149,7 @@ def score_documents(
     learned = docs.where(training)
     counts = count_words(learned).checkpoint()
     sums = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-    top = counts.orderBy(F.desc("c"), "word").limit(frequent).collect()  # a bounded number of words
-    vocabulary = Vocabulary([(bytes(r.word), r.c) for r in top], sums["total"], sums["distinct"], modelled)
+    vocabulary = Vocabulary(frequent_words(counts, frequent), sums["total"], sums["distinct"], modelled)
     model = train_model(learned, vocabulary, share, rounds)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
