@@ -4,8 +4,8 @@ between the sets of five-word n-grams, and the groups they form.
 1. One pass over the texts gives each a digest of its set and a MinHash
    signature.  Texts with equal sets form a class and go on as one.
 2. Classes that share a band of their signatures are linked with the band's
-   smallest and largest class, not with each other, so a band of any size gives
-   a linear number of candidate links.  Those are kept if the signatures agree
+   smallest class, not with each other, so a band of any size gives a linear
+   number of candidate links.  Those are kept if the signatures agree
    loosely, and the connected neighbourhoods tell which texts to compare.
 3. In a neighbourhood, pairs are tested in the Bayesian way: MinHash values are
    compared a few at a time, and a pair is dropped as soon as the posterior
@@ -195,9 +195,8 @@ def jaccard_links(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e
     ).checkpoint()
 
     banded = classes.select("class_id", F.posexplode("bands").alias("band", "key"))
-    ends = banded.groupBy("band", "key").agg(F.min("class_id").alias("first"), F.max("class_id").alias("last")).where("first != last")
-    candidates = banded.join(ends, ["band", "key"]).select("class_id", F.explode(F.array("first", "last")).alias("other")).where("class_id != other")
-    candidates = candidates.select(F.least("class_id", "other").alias("a"), F.greatest("class_id", "other").alias("b")).distinct()
+    lowest = banded.groupBy("band", "key").agg(F.min("class_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
+    candidates = banded.join(lowest, ["band", "key"]).where("a != class_id").select("a", F.col("class_id").alias("b")).distinct()
 
     def agree(a: pd.Series, b: pd.Series) -> pd.Series:
         left, right = (np.frombuffer(b"".join(x), np.uint32).reshape(-1, HASHES) for x in (a, b))
