@@ -31,7 +31,7 @@ WORDS = 5
 BANDS, ROWS = 21, 6
 HASHES = BANDS * ROWS
 STEP = 14  # MinHash values compared between two looks at the posterior
-_CACHED = 500_000
+_CACHED = 120_000
 _ODD = np.random.default_rng(17).integers(0, 1 << 62, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
 _TURNS = np.random.default_rng(18).integers(0, 1 << 31, (2, HASHES), np.uint32) * np.uint32(2) + np.uint32(1)
 _BAND_TURNS = np.random.default_rng(19).integers(0, 1 << 62, ROWS, np.uint64) * np.uint64(2) + np.uint64(1)

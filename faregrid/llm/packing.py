@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from faregrid.sources.tables import checkpoint_dir
 
-_CACHED = 500_000
+_CACHED = 120_000
 
 
 #: How a byte-level BPE splits text before it merges bytes.

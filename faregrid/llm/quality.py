@@ -31,7 +31,7 @@ from faregrid.llm.labelled import labelled_sample
 
 BITS = 18
 _KINDS = ((re.compile(r"[^\W\d_]+"), None), (re.compile(r"\d+"), "0"), (re.compile(r"([^\w])\1+"), r"\1"))
-_CACHED = 300_000
+_CACHED = 60_000
 
 
 def _letters(m: re.Match) -> str:
