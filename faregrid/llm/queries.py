@@ -15,12 +15,16 @@ from faregrid.llm.labelled import crc_fold
 from faregrid.sources.tables import Warehouse, read_source
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table, for a session whose Python workers can import this library."""
+def reach_workers(spark: SparkSession) -> None:
+    """Let the session's Python workers import this library from where it lies."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(faregrid.__file__)))
     known = spark.sparkContext.environment.get("PYTHONPATH", "")
     if root not in known.split(os.pathsep):
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [known, root]))
+
+
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    reach_workers(spark)
     return read_source(spark, folder, name)
 
 
