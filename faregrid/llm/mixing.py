@@ -87,7 +87,8 @@ def _lines(docs: DataFrame, weights: tuple[int, ...], block: int, shard_words: i
         )
     )
     line = Window.partitionBy("source_key", "shard").orderBy(place(seed), "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    return placed.withColumn("_end", F.sum("size").over(line)).join(quotas, ["source_key", "shard"])
+    # The join above may have gathered each source; its shards are dealt out anew.
+    return placed.repartition("source_key", "shard").withColumn("_end", F.sum("size").over(line)).join(quotas, ["source_key", "shard"])
 
 
 def shard_of(shards: Column, seed: int) -> Column:
