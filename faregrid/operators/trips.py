@@ -172,7 +172,8 @@ def days_without_trips(spark, trips_by_feed: dict[str, DataFrame], start: str, e
 def trip_duration_stats(trips: DataFrame) -> DataFrame:
     """Duration in minutes per month and feed; negative durations counted apart."""
     p, d = F.col("pickup_datetime"), F.col("dropoff_datetime")
-    minutes = F.timestamp_diff("MICROSECOND", p, d) / F.lit(60_000_000.0)
+    # An interval between zone-less times does not depend on the session's time zone.
+    minutes = (d - p).cast("interval second").cast("decimal(18,6)").cast("double") / 60
     valid = F.when(d >= p, minutes)
     return (
         _month(trips.where(p.isNotNull() & d.isNotNull()))

@@ -148,3 +148,17 @@ def test_incremental_merge_equals_a_rebuild_and_is_idempotent(spark, edge_trips,
     stamps = {(r.trip_month, r.taxi_type): r.refresh_date for r in once.collect()}
     assert stamps[("2024-01", "YELLOW")] == old  # untouched by the new rows
     assert stamps[("2024-01", "GREEN")] == dt.datetime(2024, 3, 1)  # a late January trip arrived
+
+
+def test_duration_ignores_the_session_time_zone(spark):
+    """A 20-minute trip across the hour that New York skips in March."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        trip = spark.sql(
+            "SELECT timestamp_ntz'2024-03-10 01:50:00' pickup_datetime, timestamp_ntz'2024-03-10 02:10:00' dropoff_datetime, 'YELLOW' taxi_type"
+        )
+        row = T.trip_duration_stats(trip).first()
+        assert (row.avg_minutes, row.max_minutes, row.negative_duration_trips) == (20.0, 20.0, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
