@@ -124,6 +124,7 @@ def slowest_nodes(results: DataFrame, n: int = 10) -> DataFrame:
 
     The median comes from :func:`faregrid.operators.prefix.exact_median`, so a
     node with a very large share of the results is not gathered in one task.
+    Results without a node id are ranked as one node.
     The per-node statistics are one row per node; ``orderBy().limit(n)`` plans
     as a distributed top-k, and the rank is numbered on the n kept rows.
     """
@@ -134,7 +135,8 @@ def slowest_nodes(results: DataFrame, n: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("runs"), F.max("execution_time").alias("max_seconds")
     )
     medians = exact_median(timed, "unique_id", "execution_time", "median_seconds")
-    per_node = stats.join(medians, "unique_id").select("unique_id", "runs", "median_seconds", "max_seconds")
+    medians = medians.withColumnRenamed("unique_id", "_node")
+    per_node = stats.join(medians, F.col("unique_id").eqNullSafe(F.col("_node"))).drop("_node")
     top = per_node.orderBy(F.desc("median_seconds"), F.asc("unique_id")).limit(n)
     w = Window.orderBy(F.desc("median_seconds"), F.asc("unique_id"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "unique_id", "runs", "median_seconds", "max_seconds")

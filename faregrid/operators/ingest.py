@@ -1,17 +1,29 @@
 """Turning published trip files into raw-table rows.
 
-For each file: parse datetime columns, upper-case the column names, optionally
-cap the file at a row count, write 64-bit numbers as text, and stamp the load
-time.  A "file" is the set of rows sharing ``source_file``; one multi-file
-scan handles all files of a feed at once.
+For each file: parse datetime columns, upper-case the column names, give every
+column its fixed raw type, and stamp the load time.  A "file" is the set of
+rows sharing ``source_file``; one multi-file scan handles all files of a feed
+at once.
+
+A raw column's type depends on its name only, never on the file or its format,
+so loads from different years and formats can be read back together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Raw columns kept as 32-bit integers; times stay times and the rest is text.
+TRIP_INTEGERS = ("VENDORID", "PULOCATIONID", "DOLOCATIONID")
+FHV_INTEGERS = ("SR_FLAG",)
+
+
+def integer_columns(table: str) -> tuple[str, ...]:
+    """Integer columns of a raw table."""
+    return FHV_INTEGERS if table.startswith("raw_fhv") else TRIP_INTEGERS
+
 
 def parse_datetime_columns(df: DataFrame) -> DataFrame:
     """Columns whose name contains ``datetime`` (case-sensitive) become
@@ -25,15 +37,18 @@ def uppercase_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.upper() for c in df.columns])
 
 
-def stringify_numerics(df: DataFrame) -> DataFrame:
-    """64-bit numbers (double, long) become text that reads back as the same
-    number; NaN becomes NULL.  32-bit columns keep their type."""
+def fix_types(df: DataFrame, integers: tuple[str, ...] = TRIP_INTEGERS) -> DataFrame:
+    """Columns named in ``integers`` become ``int``; numbers in other columns
+    become text that reads back as the same number, and NaN becomes NULL.  A
+    text that should be an integer and is not one is an error."""
     out = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, T.DoubleType):
-            c = F.when(~F.isnan(c), c).cast("string")
-        elif isinstance(f.dataType, T.LongType):
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(~F.isnan(c), c)
+        if f.name in integers:
+            c = (c.cast("double") if isinstance(f.dataType, T.StringType) else c).cast("int")
+        elif not isinstance(f.dataType, T.TimestampNTZType):
             c = c.cast("string")
         out.append(c.alias(f.name))
     return df.select(*out)
@@ -44,56 +59,6 @@ def add_audit_columns(df: DataFrame, loaded_at: Column) -> DataFrame:
     return df.withColumns({"created_at": loaded_at, "updated_at": loaded_at})
 
 
-def cap_per_file(df: DataFrame, cap: int, seed: int, file_col: str = "source_file", bucket_bits: int = 16) -> DataFrame:
-    """Keep files with at most ``cap`` rows whole and exactly ``cap`` seeded
-    random rows of larger files, without replacement.
-
-    Each row gets a seeded 64-bit hash of its position in the scan (stable
-    across task retries for the same input), and a file keeps its ``cap``
-    rows with the smallest hashes.  The k-th smallest hash is found without
-    sorting a file in one task: rows are counted per file and hash bucket (the
-    top ``bucket_bits`` bits; a partial aggregate), the running counts over at
-    most ``2**bucket_bits`` buckets locate the bucket holding the cut, and only
-    that bucket's rows (about ``rows / 2**bucket_bits``) are ranked.
-    """
-    keyed = df.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
-        "_h", F.xxhash64(F.lit(seed), F.col("_rid"))
-    ).withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits))
-    hist = keyed.groupBy(file_col, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    by_bucket = Window.partitionBy(file_col).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    hist = hist.withColumns(
-        {"_cum": F.sum("_c").over(by_bucket), "_total": F.sum("_c").over(Window.partitionBy(file_col))}
-    )
-    cuts = hist.where(
-        (F.col("_total") > cap) & (F.col("_cum") - F.col("_c") < cap) & (F.col("_cum") >= cap)
-    ).select(file_col, F.col("_b").alias("_cut_b"), (F.lit(cap) - (F.col("_cum") - F.col("_c"))).alias("_need"))
-    marked = keyed.join(cuts, file_col, "left")
-    whole = marked.where(F.col("_cut_b").isNull() | (F.col("_b") < F.col("_cut_b")))
-    edge = marked.where(F.col("_b") == F.col("_cut_b"))
-    in_edge = Window.partitionBy(file_col, "_b").orderBy("_h", "_rid")
-    edge = edge.withColumn("_r", F.row_number().over(in_edge)).where(F.col("_r") <= F.col("_need")).drop("_r")
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    return whole.select(*cols).unionByName(edge.select(*cols))
-
-
-def raw_rows(
-    files: DataFrame,
-    loaded_at: Column,
-    cap: int | None = None,
-    seed: int = 0,
-    sampled_files: list[str] | None = None,
-) -> DataFrame:
-    """Raw-table rows of a set of trip files, in the load's step order.
-
-    With ``cap``, files listed in ``sampled_files`` (all files if it is None)
-    are capped; the others are known to be small and pass whole.
-    """
-    df = uppercase_columns(parse_datetime_columns(files))
-    if cap is not None:
-        if sampled_files is None:
-            df = cap_per_file(df, cap, seed, file_col="SOURCE_FILE")
-        else:
-            big = F.col("SOURCE_FILE").isin(sampled_files)
-            df = df.where(~big).unionByName(cap_per_file(df.where(big), cap, seed, file_col="SOURCE_FILE"))
-    return add_audit_columns(stringify_numerics(df), loaded_at)
-
+def raw_rows(files: DataFrame, loaded_at: Column, integers: tuple[str, ...] = TRIP_INTEGERS) -> DataFrame:
+    """Raw-table rows of a set of trip files, one for each of their rows."""
+    return add_audit_columns(fix_types(uppercase_columns(parse_datetime_columns(files)), integers), loaded_at)

@@ -32,8 +32,8 @@ def running_total(
     chunk_col: str | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same ``key`` whose
-    ``order`` values are less than or equal to this row's.  ``chunk_col``, if
-    given, keeps each row's chunk number (to see how a hot key was split)."""
+    ``order`` values are less than or equal to this row's.  Rows with a NULL
+    key form a group of their own.  ``chunk_col``, if given, keeps each row's chunk number (to see how a hot key was split)."""
     spark = df.sparkSession
     checkpoint_dir(spark)
     keys = [F.col(key), *[F.col(c) for c in order]]
@@ -44,35 +44,35 @@ def running_total(
     totals = chunked.groupBy(key, "_chunk").agg(F.sum(value).alias("_chunk_total"))
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        key, "_chunk", F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)).alias("_offset")
+        F.col(key).alias("_key"), F.col("_chunk").alias("_of"), F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)).alias("_offset")
     )
     local = Window.partitionBy(key, "_chunk").orderBy(*order)
     return (
         chunked.withColumn("_local", F.sum(value).over(local))
-        .join(offsets, [key, "_chunk"])
+        .join(offsets, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_chunk") == F.col("_of")))
         .withColumn(out, F.col("_local") + F.col("_offset"))
         .withColumnRenamed("_chunk", chunk_col or "_chunk")
-        .drop("_chunk", "_local", "_offset")
+        .drop("_chunk", "_local", "_offset", "_key", "_of")
     )
 
 
 def exact_median(df: DataFrame, key: str, value: str, out: str = "median", chunks: int | None = None) -> DataFrame:
     """Exact median of ``value`` per ``key`` (the mean of the two middle values
-    for an even count), NULL values ignored.
+    for an even count), NULL values ignored.  A NULL key is a group of its own.
 
     ``percentile``/``median`` keep every distinct value of a group in one task;
-    here each row's position within its key comes from the chunked running
-    count, and the middle values are picked with a partial-aggregated ``min``
+    here equal values are counted first, so ties are one row; the position of
+    each value within its key comes from the chunked running count, and the middle values are picked with a partial-aggregated ``min``
     of the values at or past the middle positions, so a hot key is never
     gathered in one place.
     """
-    values = df.where(F.col(value).isNotNull()).select(key, value, F.lit(1).alias("_one"))
-    positioned = running_total(values, key, [value], "_one", "_pos", chunks)
-    counts = values.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    values = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_ties"))
+    positioned = running_total(values, key, [value], "_ties", "_pos", chunks)
+    counts = values.groupBy(F.col(key).alias("_counted")).agg(F.sum("_ties").alias("_n"))
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
     middle = (
-        positioned.join(counts, key)
+        positioned.join(counts, F.col(key).eqNullSafe(F.col("_counted")))
         .groupBy(key)
         .agg(
             F.min(F.when(F.col("_pos") >= lo, F.col(value))).alias("_lo"),

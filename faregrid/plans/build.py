@@ -107,7 +107,7 @@ def rebuild_all_models(
         "model",
         "mart_orders",
         ("replen_demand", "replen_supply"),
-        lambda: write(A.cascade_allocation(wh.read("replen_demand"), wh.read("replen_supply")), "mart_orders"),
+        lambda: write(A.cascade_allocation(wh.read("replen_demand"), wh.read("replen_supply"), PA.ORDERED_ITEMS), "mart_orders"),
     )
     step(
         "model",

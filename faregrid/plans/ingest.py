@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.operators.ingest import raw_rows
-from faregrid.plans.common import load_time, ntz, union_all, warehouse
+from faregrid.functions import route_table
+from faregrid.operators.ingest import integer_columns, raw_rows
+from faregrid.plans.common import load_time, ntz, warehouse
 from faregrid.sources import pages as P
+from faregrid.sources.files import read_manifest_files
 from faregrid.sources.tables import read_source
 
 MANIFEST_TABLE = "trip_file_manifest"
@@ -33,105 +36,64 @@ def manifest_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_files(
-    spark: SparkSession,
-    files: DataFrame,
-    warehouse_root: str | None = None,
-    now: _dt.datetime | None = None,
-    cap: int | None = None,
-    seed: int = 0,
+    spark: SparkSession, files: DataFrame, warehouse_root: str | None = None, now: _dt.datetime | None = None
 ) -> DataFrame:
     """Append trip files (rows tagged with ``source_file``) to their raw tables.
 
     Each file is routed by its name to ``raw_<feed>_<kind>``; the table is
     created by its first append and never overwritten, so a rerun appends the
-    rows again.  One small aggregate lists the files with their row counts (a
-    row per file, like a manifest); it gives the routes and tells which files
-    exceed ``cap``, so only those go through sampling.  Returns the rows this
-    run appended.
+    rows again.  Rows without a ``source_file`` belong to no table, so they
+    make the load fail before anything is written.  Returns the rows this run
+    appended.
     """
-    loaded_at = load_time(now)
-    stamp = ntz(loaded_at)
-    file_col = next(c for c in files.columns if c.lower() == "source_file")
-    listing = files.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows")).collect()
-    large = [r[file_col] for r in listing if cap is not None and r["rows"] > cap]
-    routes: dict[str, list[str]] = {}
-    for r in listing:
-        if r[file_col] is not None:
-            routes.setdefault(route_table_name(r[file_col]), []).append(r[file_col])
+    stamp = ntz(load_time(now))
+    table_of = route_table(next(c for c in files.columns if c.lower() == "source_file"))
+    tables = [r[0] for r in files.select(table_of.alias("t")).distinct().collect()]  # one row per feed
+    if None in tables:
+        raise ValueError("some rows have no source_file, so their raw table is unknown")
     wh = warehouse(spark, warehouse_root)
     written = []
-    for table in sorted(routes):
-        part = files.where(F.col(file_col).isin(routes[table]))
-        sample = [f for f in large if f in routes[table]]
-        rows = raw_rows(part, stamp, cap if sample else None, seed, sampled_files=sample)
-        wh.append(rows, table)
-        written.append(wh.read(table).where(F.col("created_at") == stamp))
-    if not written:
-        return raw_rows(files, stamp).limit(0)
-    return union_all(written)
+    for table in sorted(tables):
+        wh.append(raw_rows(files.where(table_of == table), stamp, integer_columns(table)), table)
+        written.append(_loaded_at(wh, table, stamp))
+    return _union_by_name(written) if written else raw_rows(files, stamp).limit(0)
 
 
-def union_as_text(frames) -> DataFrame:
-    """Union by column name; a column whose type differs between frames (a
-    count inferred as int from CSV, text from Parquet) becomes text in all."""
-    frames = list(frames)
-    types: dict[str, set[str]] = {}
-    for df in frames:
-        for name, dtype in df.dtypes:
-            types.setdefault(name, set()).add(dtype)
-    mixed = {name for name, seen in types.items() if len(seen) > 1}
-    out = None
-    for df in frames:
-        df = df.select(*[F.col(f"`{c}`").cast("string").alias(c) if c in mixed else F.col(f"`{c}`") for c in df.columns])
-        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
-    return out
+def _loaded_at(wh, table: str, stamp) -> DataFrame:
+    return wh.read(table, merge_schema=True).where(F.col("created_at") == stamp)
 
 
-def route_table_name(file_name: str) -> str:
-    """Driver-side twin of :func:`faregrid.functions.route_table` for file names."""
-    base = file_name.rsplit("/", 1)[-1]
-    return "raw_" + "_".join(base.split("_")[:2])
+def _union_by_name(frames) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def ingest_manifest(
     spark: SparkSession,
     manifest: DataFrame,
-    local_paths: dict[str, str],
+    stored_paths: dict[str, str],
     warehouse_root: str | None = None,
     now: _dt.datetime | None = None,
-    cap: int | None = None,
-    seed: int = 0,
-    max_files: int | None = None,
 ) -> DataFrame:
-    """Load the files of a link manifest (optionally only its first
-    ``max_files`` links) from where they were stored.
-
-    Each raw table gets one append per run: its files are read per format (and
-    per file schema only where column types conflict), turned into raw rows
-    (numbers as text) per group, and only then combined, so type drift between
-    files does not break the load.
-    Returns the rows this run appended.
-    """
-    from faregrid.sources.files import read_manifest_files
+    """Load the files of a link manifest from where they were stored.
 
-    if max_files is not None:
-        manifest = P.first_links(manifest, max_files)
+    ``stored_paths`` gives the path of every url; a link without one is an
+    error, raised before anything is written.  A file that is linked several
+    times is loaded once.  Each raw table gets one append per run.  Returns the
+    rows this run appended.
+    """
     stamp = ntz(load_time(now))
     wh = warehouse(spark, warehouse_root)
     written = []
-    for table, frames in read_manifest_files(spark, manifest, local_paths).items():
-        wh.append(union_as_text(raw_rows(df, stamp, cap, seed) for df in frames), table)
-        written.append(wh.read(table, merge_schema=True).where(F.col("created_at") == stamp))
+    for table, frames in read_manifest_files(spark, manifest, stored_paths).items():
+        wh.append(_union_by_name(raw_rows(df, stamp, integer_columns(table)) for df in frames), table)
+        written.append(_loaded_at(wh, table, stamp))
     if not written:
         return spark.createDataFrame([], "SOURCE_FILE string, created_at timestamp_ntz, updated_at timestamp_ntz")
-    out = written[0]
-    for df in written[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
+    return _union_by_name(written)
 
 
-def _ingest_feed(spark, source_dir, table, warehouse_root, now, cap=None, seed=0):
-    return ingest_files(spark, read_source(spark, source_dir, table), warehouse_root, now, cap, seed)
+def _ingest_feed(spark, source_dir, table, warehouse_root, now):
+    return ingest_files(spark, read_source(spark, source_dir, table), warehouse_root, now)
 
 
 def ingest_yellow_files(
@@ -153,16 +115,3 @@ def ingest_fhv_files(
 ) -> DataFrame:
     """Load every for-hire-vehicle trip file into ``raw_fhv_tripdata``."""
     return _ingest_feed(spark, source_dir, "fhv_tripdata", warehouse_root, now)
-
-
-def ingest_yellow_capped(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_root: str | None = None,
-    now: _dt.datetime | None = None,
-    cap: int = 100_000,
-    seed: int = 42,
-) -> DataFrame:
-    """Load yellow trip files with a per-file cap: small files whole, larger
-    ones as exactly ``cap`` seeded random rows."""
-    return _ingest_feed(spark, source_dir, "yellow_tripdata", warehouse_root, now, cap, seed)

@@ -3,7 +3,8 @@
 Files of one format are read in one multi-file scan; each row is tagged with
 the base name of its file (``source_file``) from Spark's hidden ``_metadata``
 column, so files stay distinguishable after the scan.  CSV files are read
-with a header and inferred types; ``.csv.gz`` is decompressed by suffix (a
+with a header and every value as text, so no time is moved between zones and no
+type depends on the rows that happen to be there; ``.csv.gz`` is decompressed by suffix (a
 gzip file cannot be split, so its parallelism comes from the file count).
 A suffix that is neither Parquet nor CSV is read as CSV.
 """
@@ -19,7 +20,7 @@ def read_trip_files(spark: SparkSession, paths: list[str], file_format: str) ->
     if file_format == "parquet":
         df = spark.read.parquet(*paths)
     elif file_format in ("csv", "csv_gzip"):
-        df = spark.read.option("header", True).option("inferSchema", True).csv(paths)
+        df = spark.read.option("header", True).csv(paths)
     else:
         raise ValueError(f"unknown file format {file_format!r}")
     return df.withColumn("source_file", F.col("_metadata.file_name"))
@@ -61,11 +62,15 @@ def schema_groups(spark: SparkSession, paths: list[str], file_format: str) -> li
     distributed pass (``mergeSchema``): added columns merge and the files are
     read in a single scan.  Only if two files disagree on a column's type are
     the files grouped by their own schema (a footer read per file) and read
-    per group; the groups are combined after their numbers become text.  CSV
-    files infer their types per scan, so they form one group.
+    per group; the groups are combined once they have their raw types.  CSV
+    files are text, but a scan takes its columns from one header, so files with
+    different headers are read apart.
     """
     if file_format != "parquet":
-        return [read_trip_files(spark, paths, file_format)]
+        headers: dict[tuple, list[str]] = {}
+        for path in paths:
+            headers.setdefault(tuple(spark.read.option("header", True).csv(path).columns), []).append(path)
+        return [read_trip_files(spark, group, file_format) for _, group in sorted(headers.items())]
     try:
         merged = spark.read.option("mergeSchema", True).parquet(*paths)
     except Exception:
@@ -79,21 +84,25 @@ def schema_groups(spark: SparkSession, paths: list[str], file_format: str) -> li
 
 
 def read_manifest_files(
-    spark: SparkSession, manifest: DataFrame, local_paths: dict[str, str]
+    spark: SparkSession, manifest: DataFrame, stored_paths: dict[str, str]
 ) -> dict[str, list[DataFrame]]:
     """Rows of the files a manifest lists, per raw table, as one scan per
     format and file schema (see :func:`schema_groups`).
 
-    ``local_paths`` maps a manifest url to where the file was stored.  Only the
-    manifest's paths pass through the driver, never the rows.
+    ``stored_paths`` maps every manifest url to where its file was stored; a url
+    without a path is an error.  A file linked several times is read once.  Only
+    the manifest's paths pass through the driver, never the rows.
     """
-    groups: dict[tuple[str, str], list[str]] = {}
-    for r in manifest.select("url", "table_name", "file_format").collect():
-        if r["url"] in local_paths:
-            groups.setdefault((r["table_name"], r["file_format"]), []).append(local_paths[r["url"]])
+    links = manifest.select("url", "table_name", "file_format").distinct().collect()
+    missing = sorted(str(r["url"]) for r in links if r["url"] not in stored_paths)
+    if missing:
+        raise ValueError(f"{len(missing)} linked files are not stored, such as {missing[0]}")
+    groups: dict[tuple[str, str], set[str]] = {}
+    for r in links:
+        groups.setdefault((r["table_name"], r["file_format"]), set()).add(stored_paths[r["url"]])
     out: dict[str, list[DataFrame]] = {}
     for (table, fmt), paths in sorted(groups.items()):
-        out.setdefault(table, []).extend(schema_groups(spark, paths, fmt))
+        out.setdefault(table, []).extend(schema_groups(spark, sorted(paths), fmt))
     return out
 
 

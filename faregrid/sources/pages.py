@@ -3,14 +3,16 @@
 Links are read with regular expressions, not an HTML parser, so the whole job
 stays in Spark's built-in string functions:
 
-* comments and ``<script>``/``<style>`` elements are removed first (an
-  unterminated one runs to the end of the page);
+* comments and elements whose content is no markup (scripts, styles, titles,
+  text areas) are removed first, whichever opens first; an unterminated one runs
+  to the end of the page;
 * a link is the ``href`` of an ``<a>`` tag, tag and attribute in any case, the
   value in double, single or no quotes;
 * the entities ``&lt; &gt; &quot; &#39;`` and then ``&amp;`` are decoded.
 
-Known limit: an attribute value before ``href`` that contains ``>`` ends the
-tag early, as it would in a naive tokenizer.
+Attributes before ``href`` are passed over whole, so their values may hold ``>``
+or the text ``href=``.  Known limit: an ``<a>`` tag written inside an attribute
+value of another element counts as a link.
 """
 
 from __future__ import annotations
@@ -20,9 +22,10 @@ from pyspark.sql import functions as F
 
 from faregrid.functions import file_format, route_table
 
-COMMENT = r"(?s)<!--.*?(?:-->|$)"
-RAW_TEXT_ELEMENT = r"(?is)<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)"
-HREF = r"""(?i)<a(?=[\s/>])[^>]*?[\s/]href\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
+NOT_MARKUP = r"(?is)<!--(?:-?>|.*?(?:-->|\z))|<(script|style|title|textarea)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\z)"
+ATTRIBUTE_VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*+)"""
+OTHER_ATTRIBUTE = rf"[\s/]*+(?!href[\s/>=])[^\s/>=]++(?:\s*+=\s*+{ATTRIBUTE_VALUE})?+"
+HREF = rf"(?i)<a(?=[\s/>])(?:{OTHER_ATTRIBUTE})*+[\s/]*+href\s*+=\s*+({ATTRIBUTE_VALUE})"
 
 # HTML entities decoded in link values, &amp; last so '&amp;lt;' stays '&lt;'.
 ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&"))
@@ -36,7 +39,7 @@ def _decode(v):
 
 def page_links(html):
     """All ``<a href>`` values of a page, in document order, duplicates kept."""
-    visible = F.regexp_replace(F.regexp_replace(html, COMMENT, ""), RAW_TEXT_ELEMENT, "")
+    visible = F.regexp_replace(html, NOT_MARKUP, "")
     raw = F.regexp_extract_all(visible, F.lit(HREF), 1)
     return F.transform(raw, lambda x: _decode(_unquote(x)))
 

@@ -11,7 +11,8 @@ stopped job resumes where it stopped without losing or repeating a file:
   still updates its month or hour, as a full rebuild would.  Each micro-batch
   rewrites the whole (small) mart, so replaying a batch is harmless;
 * the run-result log overwrites one partition per micro-batch, keyed by the
-  batch id, so a replayed batch replaces its own rows instead of adding them.
+  stream's id and the batch id, so a replayed batch replaces its own rows instead
+  of adding them, and never those of another stream.
 
 ``trigger`` defaults to ``availableNow`` (process what has arrived, then stop);
 pass ``{"processingTime": "10 minutes"}`` to keep the job running.  Each query
@@ -26,6 +27,8 @@ aggregation before the shuffle keeps the per-batch shuffle small as well.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -172,17 +175,20 @@ def run_results_log_stream(
 ) -> DataFrame:
     """Append arriving run results to the audit table, exactly once.
 
-    The audit table is partitioned by ``load_batch``; micro-batch ``b`` writes
-    partition ``b`` with dynamic partition overwrite, so a replay after a crash
-    rewrites the same partition.  Rows already in the table (another
-    ``load_batch`` value) are untouched.  Returns the audit rows.
+    The audit table is partitioned by ``load_batch``; each micro-batch writes the
+    partition named by the stream's id and its own number with dynamic partition
+    overwrite, so a replay after a crash rewrites the same partition.  Rows from
+    elsewhere (another ``load_batch`` value), such as those of a second stream
+    with its own checkpoint, are untouched.  Returns the audit rows.
     """
     from faregrid.operators.audit import RUN_RESULT_SCHEMA
 
     results = arriving_files(spark, landing, schema or RUN_RESULT_SCHEMA, max_files)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = flatten_run_results(batch, F.localtimestamp()).withColumn("load_batch", F.lit(batch_id).cast("long"))
+        # Spark keeps the id that a stream has across restarts in its checkpoint.
+        stream_id = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        rows = flatten_run_results(batch, F.localtimestamp()).withColumn("load_batch", F.lit(f"{stream_id}_{batch_id}"))
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -32,7 +32,7 @@ def frames(spark, demand, supply):
 
 def test_cascade_on_seed_rows(spark):
     d, s = frames(spark, SEED_DEMAND, SEED_SUPPLY)
-    got = [tuple(r) for r in A.cascade_allocation(d, s).collect()]
+    got = [tuple(r) for r in A.cascade_allocation(d, s, 5).collect()]
     assert got == [
         (1, "C", "A/B/C", 4), (1, "D", "D/E", 2), (2, "C", "A/B/C", 2), (2, "D", "D/E", 10),
         (2, "F", "F", 20), (2, "G", "G", 4), (3, "C", "A/B/C", 2), (3, "F", "F", 3),
@@ -41,7 +41,7 @@ def test_cascade_on_seed_rows(spark):
 
 def test_cascade_on_edge_rows(spark):
     d, s = frames(spark, EDGE_DEMAND, EDGE_SUPPLY)
-    got = [tuple(r) for r in A.cascade_allocation(d, s, chunks=3).collect()]
+    got = [tuple(r) for r in A.cascade_allocation(d, s, 5, chunks=3).collect()]
     assert got == [
         (1, "H", "H/I/J/K/L/M", 2), (1, "R", "P/Q/R", 4), (1, "Q", "P/Q/R", 2), (1, "U", "S/T/U", 2),
         (1, "S", "S/T/U", 3), (1, "W", "V//W", 1), (1, "V", "V//W", 2), (1, "Y", "X/ Y", 2),
@@ -90,7 +90,7 @@ def test_cascade_orders_add_up_to_each_positive_target(spark):
     demand += demand[:20]  # identical rows are separate demands
     supply = [(it, rng.choice([0, 3, 10, 50])) for it in items[:-2]]
     d, s = frames(spark, demand, supply)
-    orders = A.cascade_allocation(d, s, chunks=4)
+    orders = A.cascade_allocation(d, s, 5, chunks=4)
     totals = orders.groupBy("loc_id", "item_family").agg(F.sum("order_qty").alias("q")).collect()
     expected = {}
     for loc, fam, t in demand:
@@ -126,7 +126,7 @@ def test_exact_median_matches_sorting_with_a_hot_key(spark):
 
     rng = random.Random(5)
     rows = [("hot" if rng.random() < 0.5 else f"k{rng.randint(0, 6)}", float(rng.randint(0, 30)) if rng.random() > 0.05 else None) for _ in range(1500)]
-    rows += [("single", 2.5), ("pair", 1.0), ("pair", 4.0)]
+    rows += [("single", 2.5), ("pair", 1.0), ("pair", 4.0), (None, 3.0), (None, 3.0), (None, 9.0)]
     df = spark.createDataFrame(rows, "k string, v double")
     got = {r.k: r.median for r in exact_median(df, "k", "v", chunks=5).collect()}
     groups = {}

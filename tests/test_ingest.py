@@ -1,13 +1,13 @@
-"""Raw-table rows: names, numbers as text, stamps, per-file caps and appends."""
+"""Raw-table rows: names, fixed types, stamps and appends."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from faregrid.operators.ingest import cap_per_file, raw_rows
+from faregrid.operators.ingest import raw_rows
 from faregrid.plans import ingest as PI
 from faregrid.plans.common import ntz
 
@@ -35,36 +35,44 @@ def test_raw_rows_rules(spark):
     assert {r.created_at for r in rows} == {NOW}
 
 
-def test_cap_keeps_small_files_whole_and_samples_large_ones_exactly(spark):
-    df = files(spark, [40, 500, 1200]).union(files(spark, [0, 30]))  # repeated rows in file 2
-    capped = cap_per_file(df, 100, seed=11)
-    per_file = Counter(r.source_file for r in capped.collect())
-    assert per_file == {"yellow_tripdata_2024-01.parquet": 40, "yellow_tripdata_2024-02.parquet": 100, "yellow_tripdata_2024-03.parquet": 100}
-    full = Counter(map(tuple, df.collect()))
-    sample = Counter(map(tuple, capped.collect()))
-    assert not (sample - full), "the sample is a sub-multiset of the input"
-    again = Counter(map(tuple, cap_per_file(df, 100, seed=11).collect()))
-    assert again == sample
-    other = Counter(map(tuple, cap_per_file(df, 100, seed=12).collect()))
-    assert other != sample
-
-
 def test_ingest_appends_and_routes_by_file_name(spark, warehouse_root):
     df = files(spark, [30, 20]).union(files(spark, [5]).withColumn("source_file", F.lit("green_tripdata_2024-01.parquet")))
     first = PI.ingest_files(spark, df, warehouse_root, NOW)
     assert first.count() == 55
-    second = PI.ingest_files(spark, df, warehouse_root, NOW + dt.timedelta(seconds=1), cap=10, seed=1)
-    assert second.count() == 25
+    second = PI.ingest_files(spark, df, warehouse_root, NOW + dt.timedelta(seconds=1))
+    assert second.count() == 55
     from faregrid.sources.tables import Warehouse
 
     wh = Warehouse(spark, warehouse_root)
-    assert wh.read("raw_yellow_tripdata").count() == 50 + 20
-    assert wh.read("raw_green_tripdata").count() == 5 + 5
+    assert wh.read("raw_yellow_tripdata").count() == 2 * 50
+    assert wh.read("raw_green_tripdata").count() == 2 * 5
+
+
+def test_rows_without_a_file_name_stop_the_load(spark, warehouse_root):
+    df = files(spark, [3]).union(files(spark, [1]).withColumn("source_file", F.lit(None).cast("string")))
+    with pytest.raises(ValueError, match="source_file"):
+        PI.ingest_files(spark, df, warehouse_root, NOW)
+    from faregrid.sources.tables import Warehouse
+
+    assert Warehouse(spark, warehouse_root).latest_version("raw_yellow_tripdata") is None
 
 
-def test_cap_ranks_inside_a_crowded_boundary_bucket(spark):
-    df = files(spark, [30, 700, 2500])
-    capped = cap_per_file(df, 333, seed=5, bucket_bits=3)  # 8 buckets: the cut bucket holds hundreds of rows
-    per_file = Counter(r.source_file for r in capped.collect())
-    assert per_file == {"yellow_tripdata_2024-01.parquet": 30, "yellow_tripdata_2024-02.parquet": 333, "yellow_tripdata_2024-03.parquet": 333}
-    assert not (Counter(map(tuple, capped.collect())) - Counter(map(tuple, df.collect())))
+@pytest.mark.parametrize("formats", [("csv", "parquet"), ("parquet", "csv")])
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_formats_load_one_after_the_other_into_one_table(spark, tmp_path, warehouse_root, formats, zone):
+    """The pickup time does not exist in New York: clocks skip it that night."""
+    from faregrid.sources.tables import Warehouse
+
+    pickup = dt.datetime(2024, 3, 10, 2, 30)
+    (tmp_path / "csv").write_text("VendorID,tpep_pickup_datetime,passenger_count,fare_amount\n1,2024-03-10 02:30:00,2,9.5\n")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        spark.createDataFrame([(1, pickup, 2, 9.5)], "VendorID int, tpep_pickup_datetime timestamp_ntz, passenger_count long, fare_amount double").write.parquet(str(tmp_path / "parquet"))
+        for i, kind in enumerate(formats):
+            manifest = spark.createDataFrame([(kind, "raw_yellow_tripdata", kind)], "url string, table_name string, file_format string")
+            PI.ingest_manifest(spark, manifest, {kind: str(tmp_path / kind)}, warehouse_root, NOW + dt.timedelta(days=i))
+        rows = Warehouse(spark, warehouse_root).read("raw_yellow_tripdata", merge_schema=True).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [(r.VENDORID, r.TPEP_PICKUP_DATETIME, r.PASSENGER_COUNT, r.FARE_AMOUNT) for r in rows] == [(1, pickup, "2", "9.5")] * 2

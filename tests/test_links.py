@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from faregrid.sources.pages import discover_trip_links, first_links, manifest_coverage
 
 # A made-up page for the test, with links in every form the finder must handle.
@@ -39,3 +41,22 @@ def test_links_in_page_order_with_routes_and_formats(spark):
 def test_no_links_gives_an_empty_manifest(spark):
     pages = spark.createDataFrame([(1, "u", "<p>nothing</p>")], "page_id long, url string, html string")
     assert first_links(discover_trip_links(pages), 1).count() == 0
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<script>var open = '<!--';</script>{link}",
+        "<!-- <script> -->{link}",
+        "<title>see <a href='http://x/2024/no_tripdata.csv'></title>{link}",
+        "<a title=\"a > b\" href='http://x/2024/yes_tripdata.csv'>",
+        "<a class=\"x\"href='http://x/2024/yes_tripdata.csv'>",
+        "<a title=\" href=http://x/2024/no_tripdata.csv \" href=http://x/2024/yes_tripdata.csv>",
+        "<a download data-href=http://x/2024/no_tripdata.csv href = 'http://x/2024/yes_tripdata.csv'>",
+        "{link}<a name='http://x/2024/no_tripdata.csv'><abbr href='http://x/2024/no_tripdata.csv'>",
+    ],
+)
+def test_markup_around_a_link(spark, html):
+    page = html.replace("{link}", "<a href='http://x/2024/yes_tripdata.csv'>")
+    pages = spark.createDataFrame([(1, page)], "page_id long, html string")
+    assert [r.url for r in discover_trip_links(pages).collect()] == ["http://x/2024/yes_tripdata.csv"]

@@ -49,8 +49,9 @@ def test_parquet_csv_and_gzip_files_round_trip(spark, tmp_path):
     csv_rows = read_trip_files(spark, [str(tmp_path / "green_tripdata_2024-01.csv")], "csv").collect()
     gz_rows = read_trip_files(spark, [str(tmp_path / "yellow_tripdata_2024-02.csv.gz")], "csv_gzip").collect()
     want = sorted([(1, 2.5, "N"), (2, None, "Y")])
-    for rows in (parquet_rows, csv_rows, gz_rows):
-        assert sorted(tuple(r)[:3] for r in rows) == want
+    assert sorted(tuple(r)[:3] for r in parquet_rows) == want
+    for rows in (csv_rows, gz_rows):  # CSV values stay as written
+        assert sorted(tuple(r)[:3] for r in rows) == [("1", "2.5", "N"), ("2", None, "Y")]
     assert {r.source_file for r in gz_rows} == {"yellow_tripdata_2024-02.csv.gz"}
     with pytest.raises(ValueError):
         read_trip_files(spark, [pq], "xml")
@@ -83,8 +84,10 @@ def test_manifest_files_load_into_their_raw_tables(spark, tmp_path, warehouse_ro
         "page_id long, link_pos int, url string, table_name string, file_format string",
     )
     paths = {"https://example.com/green_tripdata_2024-01.csv": str(tmp_path / "green_tripdata_2024-01.csv")}
-    out = ingest_manifest(spark, manifest, paths, warehouse_root, dt.datetime(2024, 1, 1), max_files=1)
-    rows = out.collect()
+    with pytest.raises(ValueError, match="2024-02"):  # the second link's file was never stored
+        ingest_manifest(spark, manifest, paths, warehouse_root, dt.datetime(2024, 1, 1))
+    linked_twice = manifest.where("link_pos = 1").union(manifest.where("link_pos = 1"))
+    rows = ingest_manifest(spark, linked_twice, paths, warehouse_root, dt.datetime(2024, 1, 1)).collect()
     assert len(rows) == 2 and {r.SOURCE_FILE for r in rows} == {"green_tripdata_2024-01.csv"}
     assert {r.FARE_AMOUNT for r in rows} == {"2.5", "3.0"}
 

@@ -93,6 +93,9 @@ def test_run_results_stream_appends_once(spark, tmp_path):
     results.where(F.col("execution_time") >= 6).coalesce(1).write.parquet(f"{landing}/b")
     out = S.run_results_log_stream(spark, landing, audit, ckpt)
     assert sorted(r.result_id for r in out.collect()) == sorted(f"r{i}.model.m{i % 3}" for i in range(12))
+    # Another stream with its own checkpoint adds to the same table.
+    out = S.run_results_log_stream(spark, landing, audit, str(tmp_path / "second"))
+    assert sorted(r.result_id for r in out.collect()) == sorted(2 * [f"r{i}.model.m{i % 3}" for i in range(12)])
 
 
 def test_a_processing_time_stream_keeps_running_until_stopped(spark, tmp_path):
