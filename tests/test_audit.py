@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 
-from faregrid.operators.audit import AUDIT_SCHEMA, RUN_RESULT_SCHEMA, flatten_run_results, merge_by_result_id
+from faregrid.operators.audit import AUDIT_SCHEMA, RUN_RESULT_SCHEMA, flatten_run_results, merge_by_result_id, slowest_nodes
 from faregrid.plans import audit as PA
 from faregrid.plans.common import ntz
 
@@ -76,3 +76,10 @@ def test_run_results_from_json(spark):
     text = '{"invocation_id": "r9", "node": {"unique_id": "model.q", "database": "D", "schema": "S", "name": "q", "resource_type": "model"}, "status": "success", "execution_time": 1.5, "adapter_response": {"rows_affected": 7}, "completed_at": "2024-01-02T03:04:05"}'
     rows = flatten_run_results(parse_run_results(spark.createDataFrame([(text,)], "value string")), ntz(NOW)).collect()
     assert (rows[0].result_id, rows[0].rows_affected, rows[0].execution_time) == ("r9.model.q", 7, 1.5)
+
+
+def test_results_without_a_node_id_are_ranked_as_one_node(spark):
+    now = dt.datetime(2024, 2, 1)
+    rows = [("r", (node, "D", "S", "n", "model"), "success", seconds, None, now) for node, seconds in [(None, 4.0), (None, 4.0), (None, 7.0), ("a", 5.0), ("a", 1.0)]]
+    top = slowest_nodes(spark.createDataFrame(rows, RUN_RESULT_SCHEMA))
+    assert [tuple(r) for r in top.collect()] == [(1, None, 3, 4.0, 7.0), (2, "a", 2, 3.0, 5.0)]
