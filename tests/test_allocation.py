@@ -13,8 +13,8 @@ from faregrid.operators.prefix import running_total
 DEMAND = "loc_id long, item_family string, target long"
 SUPPLY = "item_number string, supply_qty long"
 
-SEED_DEMAND = [(1, "A/B/C", 4), (1, "D/E", 2), (2, "A/B/C", 2), (2, "D/E", 10), (2, "F", 20), (2, "G", 4), (3, "A/B/C", 2), (3, "F", 3)]
-SEED_SUPPLY = [("A", 0), ("B", 5), ("C", 30), ("D", 0), ("E", 0), ("F", 50), ("G", 4)]
+SHOP_DEMAND = [(7, "bolt/nut", 6), (7, "tape", 3), (8, "bolt/nut", 5), (9, "wire/bolt/nut", 12)]
+SHOP_SUPPLY = [("bolt", 2), ("nut", 8), ("tape", 1), ("wire", 9)]
 
 EDGE_DEMAND = [
     (1, "H/I/J/K/L/M", 2), (1, "P/Q/R", 6), (1, "S/T/U", 5), (1, "V//W", 3), (1, "X/ Y", 2),
@@ -30,12 +30,13 @@ def frames(spark, demand, supply):
     return spark.createDataFrame(demand, DEMAND), spark.createDataFrame(supply, SUPPLY)
 
 
-def test_cascade_on_seed_rows(spark):
-    d, s = frames(spark, SEED_DEMAND, SEED_SUPPLY)
+def test_cascade_serves_the_last_item_first(spark):
+    """Store 7 takes 6 of 8 nuts, which leaves 2 for store 8 and none for store 9."""
+    d, s = frames(spark, SHOP_DEMAND, SHOP_SUPPLY)
     got = [tuple(r) for r in A.cascade_allocation(d, s, 5).collect()]
     assert got == [
-        (1, "C", "A/B/C", 4), (1, "D", "D/E", 2), (2, "C", "A/B/C", 2), (2, "D", "D/E", 10),
-        (2, "F", "F", 20), (2, "G", "G", 4), (3, "C", "A/B/C", 2), (3, "F", "F", 3),
+        (7, "nut", "bolt/nut", 6), (7, "tape", "tape", 3), (8, "nut", "bolt/nut", 2),
+        (8, "bolt", "bolt/nut", 3), (9, "wire", "wire/bolt/nut", 12),
     ]
 
 
@@ -50,13 +51,13 @@ def test_cascade_on_edge_rows(spark):
     ]
 
 
-def test_walk_on_seed_rows(spark):
-    d, s = frames(spark, SEED_DEMAND, SEED_SUPPLY)
-    got = {(r.loc_id, r.item_family, r.item_number): (r.assigned_quantity, r.ordered_quantity) for r in A.preference_walk(d, s).collect()}
-    assert len(got) == 16
-    assert got[(1, "A/B/C", "B")] == (4, 0) and got[(1, "A/B/C", "C")] == (0, 4)
-    assert got[(2, "F", "F")] == (0, 20)
-    assert sum(a for a, _ in got.values()) == 8 and sum(o for _, o in got.values()) == 67
+def test_walk_assigns_from_the_second_item_on(spark):
+    d, s = frames(spark, SHOP_DEMAND, SHOP_SUPPLY)
+    got = {(r.loc_id, r.item_number): (r.assigned_quantity, r.ordered_quantity) for r in A.preference_walk(d, s).collect()}
+    assert got == {
+        (7, "bolt"): (0, 6), (7, "nut"): (6, 0), (7, "tape"): (0, 3), (8, "bolt"): (0, 5), (8, "nut"): (5, 0),
+        (9, "wire"): (0, 12), (9, "bolt"): (2, 10), (9, "nut"): (8, 4),
+    }
 
 
 def test_walk_on_edge_rows(spark):
