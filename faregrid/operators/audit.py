@@ -99,6 +99,24 @@ def merge_by_result_id(current: DataFrame, batch: DataFrame) -> DataFrame:
     return delete_insert(current.select(*AUDIT_SCHEMA.names), batch.select(*AUDIT_SCHEMA.names), ["result_id"])
 
 
+# Audit columns in which an earlier logger wrote missing values as the text None.
+TEXT_NONE_COLUMNS = ("database_name", "schema_name", "name", "resource_type", "status")
+
+
+def repair_audit(audit: DataFrame) -> DataFrame:
+    """One row per ``result_id``: the latest logged, with real NULLs.
+
+    Rows logged at the same time are merged, each column taking its greatest
+    value; a row without a time is older than any other.  Both steps aggregate
+    partially, so an often logged result is not gathered in one task.
+    """
+    values = [c for c in AUDIT_SCHEMA.names if c not in ("result_id", "generated_at")]
+    cleaned = audit.withColumns({c: F.nullif(F.col(c), F.lit("None")) for c in TEXT_NONE_COLUMNS})
+    merged = cleaned.groupBy("result_id", "generated_at").agg(*[F.max(c).alias(c) for c in values])
+    latest = merged.groupBy("result_id").agg(F.max(F.struct("generated_at", *values)).alias("_latest"))
+    return latest.select("result_id", "_latest.*").select(*AUDIT_SCHEMA.names)
+
+
 def parse_run_results(records: DataFrame, column: str = "value") -> DataFrame:
     """Run results reported as JSON text (one record per row) as nested rows."""
     return records.select(F.from_json(F.col(column), RUN_RESULT_SCHEMA).alias("_r")).select("_r.*")

@@ -39,6 +39,28 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def column_profile(df: DataFrame, seed_name: str) -> DataFrame:
+    """Rows, NULLs and distinct values of every column; an empty table has zeros."""
+    columns = df.columns
+    counts = df.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.count(c).alias(f"_filled{i}") for i, c in enumerate(columns)],
+        *[F.count_distinct(c).alias(f"_distinct{i}") for i, c in enumerate(columns)],
+    )
+    per_column = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                "row_count",
+                (F.col("row_count") - F.col(f"_filled{i}")).alias("null_count"),
+                F.col(f"_distinct{i}").alias("distinct_count"),
+            )
+            for i, c in enumerate(columns)
+        ]
+    )
+    return counts.select(F.lit(seed_name).alias("seed_name"), F.inline(per_column))
+
+
 def duplicate_summary(df: DataFrame, taxi_type: str, file_col: str = "source_file") -> DataFrame:
     """Total and distinct rows per file; repeated copies collapse map-side first."""
     per_row = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).count()

@@ -23,6 +23,7 @@ from faregrid.functions import (
     encode_flag,
     to_clamped_money,
     to_exact_long,
+    to_money,
 )
 
 # Kinds of staged columns.
@@ -123,6 +124,12 @@ def raw_column(df: DataFrame, name: str):
     return F.col(f"`{actual}`")
 
 
+def raw_money(df: DataFrame, name: str):
+    """A raw amount as an exact decimal, not clamped."""
+    actual, dtype = _resolve(df, name)
+    return to_money(F.col(f"`{actual}`"), dtype)
+
+
 def clean_trips(raw: DataFrame, feed: Feed) -> DataFrame:
     """Typed and cleaned trips of one feed, without zone columns.
 
@@ -242,3 +249,35 @@ def quarantined_trips(raw: DataFrame, feed: Feed) -> DataFrame:
         do.cast("long").alias("dropoff_location_id"),
         quarantine_reason(pu, do).alias("reason"),
     )
+
+
+def _base_number(df: DataFrame, name: str):
+    return F.upper(F.trim(raw_column(df, name)))
+
+
+def clean_for_hire(raw: DataFrame) -> DataFrame:
+    """Typed for-hire trips, without zone columns.
+
+    Most of these trips lack a location, so rows without one stay.
+    """
+
+    def location(name: str):
+        _, dtype = _resolve(raw, name)
+        return to_exact_long(raw_column(raw, name), dtype, name)
+
+    return raw.select(
+        _base_number(raw, "dispatching_base_num").alias("base_num"),
+        _base_number(raw, "Affiliated_base_number").alias("affiliated_base_num"),
+        raw_column(raw, "pickup_datetime").cast("timestamp_ntz").alias("pickup_datetime"),
+        raw_column(raw, "dropOff_datetime").cast("timestamp_ntz").alias("dropoff_datetime"),
+        location("PUlocationID").alias("pickup_location_id"),
+        location("DOlocationID").alias("dropoff_location_id"),
+        F.when(raw_column(raw, "SR_Flag") == 1, 1).otherwise(0).alias("shared_ride"),
+        raw_column(raw, "source_file").alias("source_file"),
+    )
+
+
+def stage_for_hire(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """The staged for-hire table: one row per raw row, with six zone columns."""
+    staged = attach_zones(clean_for_hire(raw), zones)
+    return staged.select(*[c for c in staged.columns if c != "source_file"], "source_file")

@@ -9,6 +9,8 @@ aggregation, on at most one row per zone or zone pair.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -308,15 +310,11 @@ def code_mix_by_month(trips_by_feed: dict[str, DataFrame], codes: DataFrame) ->
 
 def monthly_revenue_change(summary: DataFrame) -> DataFrame:
     """Month-over-month revenue change per feed; gaps are not bridged."""
-    cur = summary.where(F.col("trip_month").isNotNull()).select("taxi_type", "trip_month", "total_revenue")
-    prev = cur.select(
-        F.col("taxi_type").alias("_t"),
-        F.date_format(F.add_months(F.to_date(F.concat(F.col("trip_month"), F.lit("-01"))), 1), "yyyy-MM").alias(
-            "_next_month"
-        ),
-        F.col("total_revenue").alias("previous_revenue"),
-    )
-    joined = cur.join(prev, (cur["taxi_type"] == prev["_t"]) & (cur["trip_month"] == prev["_next_month"]), "left")
+    month_number = F.substring("trip_month", 1, 4).cast("int") * 12 + F.substring("trip_month", 6, 2).cast("int")
+    month_before = Window.partitionBy("taxi_type").orderBy(month_number).rangeBetween(-1, -1)
+    joined = summary.where(F.col("trip_month").isNotNull()).withColumn(
+        "previous_revenue", F.first("total_revenue").over(month_before)
+    )
     ratio = F.try_divide(F.col("total_revenue").cast("double"), F.col("previous_revenue").cast("double")) - 1
     return joined.select(
         "taxi_type",
@@ -489,3 +487,92 @@ def vendor_monthly_revenue(trips: DataFrame, codes: DataFrame) -> DataFrame:
     return totals.join(names, cond, "left").select(
         "trip_month", "taxi_type", "vendor_id", "vendor_name", "trips", "total_revenue"
     )
+
+
+def feed_share_by_borough(taxi: DataFrame, for_hire: DataFrame, zones: DataFrame) -> DataFrame:
+    """How each month's and pickup borough's trips divide between the three feeds.
+
+    Trips are counted per zone first; boroughs are looked up for those counts
+    only.  A missing or unknown zone has a NULL borough, a group of its own.
+    """
+    columns = ["taxi_type", "trip_month", "pickup_location_id"]
+    trips = _month(taxi).select(*columns).unionByName(
+        _month(for_hire).withColumn("taxi_type", F.lit("FHV")).select(*columns)
+    )
+    per_zone = trips.groupBy(*columns).count()
+    boroughs = zones.select(F.col("LocationID").cast("long").alias("_zone_id"), F.col("Borough").alias("pickup_borough"))
+    feeds = {"yellow": "YELLOW", "green": "GREEN", "fhv": "FHV"}
+    counts = (
+        per_zone.join(boroughs, F.col("pickup_location_id") == F.col("_zone_id"), "left")
+        .groupBy("trip_month", "pickup_borough")
+        .agg(
+            *[
+                F.sum(F.when(F.col("taxi_type") == label, F.col("count")).otherwise(0)).alias(f"{feed}_trips")
+                for feed, label in feeds.items()
+            ]
+        )
+    )
+    total = sum((F.col(f"{feed}_trips") for feed in feeds), F.lit(0))
+    return counts.select("*", *[(F.col(f"{feed}_trips") / total).alias(f"{feed}_share") for feed in feeds])
+
+
+# Charges that make up a trip's total, per feed.
+SHARED_CHARGES = (
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge",
+)
+CHARGES = {"YELLOW": (*SHARED_CHARGES, "Airport_fee"), "GREEN": (*SHARED_CHARGES, "ehail_fee")}
+
+
+def total_amount_check(raw_by_feed: dict[str, DataFrame], pickup_cols: dict[str, str]) -> DataFrame:
+    """How far charged totals depart from the sum of their charges, per feed and
+    month, over raw rows; a missing charge is 0, a missing total is no trip here."""
+    from faregrid.operators.staging import raw_money
+
+    parts = []
+    for label, raw in raw_by_feed.items():
+        charges = [F.coalesce(raw_money(raw, c), F.lit(0).cast(MONEY)) for c in CHARGES[label]]
+        parts.append(
+            raw.select(
+                F.lit(label).alias("taxi_type"),
+                month_key(F.col(pickup_cols[label]).cast("timestamp_ntz")).alias("trip_month"),
+                (raw_money(raw, "total_amount") - sum(charges[1:], charges[0])).alias("difference"),
+            )
+        )
+    difference = F.col("difference")
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .where(difference.isNotNull())
+        .groupBy("taxi_type", "trip_month")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count(F.when(difference >= F.lit("0.01").cast(MONEY), 1)).alias("overcharged_trips"),
+            F.count(F.when(difference <= F.lit("-0.01").cast(MONEY), 1)).alias("undercharged_trips"),
+            F.sum(difference).cast(SUM_MONEY).alias("net_difference"),
+        )
+    )
+
+
+def year_over_year(trips: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup month against the same month a year earlier.
+
+    The year before is looked up among the monthly totals, so trips are read once.
+    """
+    year = F.substring("trip_month", 1, 4).cast("int")
+    year_before = Window.partitionBy(F.substring("trip_month", 6, 2)).orderBy(year).rangeBetween(-1, -1)
+    monthly = (
+        _month(trips.where(F.col("pickup_datetime").isNotNull()))
+        .groupBy("trip_month")
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").cast(SUM_MONEY).alias("revenue"))
+    )
+    compared = monthly.withColumns(
+        {f"{figure}_year_before": F.first(figure).over(year_before) for figure in ("trips", "revenue")}
+    )
+
+    def change(figure: str):
+        return F.try_divide(F.col(figure).cast("double"), F.col(f"{figure}_year_before").cast("double")) - 1
+
+    return compared.select(
+        "trip_month",
+        "trips", "trips_year_before", change("trips").alias("trips_change"),
+        "revenue", "revenue_year_before", change("revenue").alias("revenue_change"),
+    )

@@ -78,3 +78,10 @@ def test_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 def audit_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key tests of the stored audit table."""
     return A.audit_key_check(read_source(spark, source_dir, "run_log"))
+
+
+def repair_run_log(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Replace the audit table by one row per result, the latest logged, with
+    NULLs where the text ``None`` was logged."""
+    repaired = A.repair_audit(read_source(spark, source_dir, "run_log"))
+    return warehouse(spark, warehouse_root).replace(repaired, AUDIT_TABLE)

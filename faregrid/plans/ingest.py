@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.functions import route_table
+from faregrid.operators.csv_lines import file_headers, trip_lines
 from faregrid.operators.ingest import integer_columns, raw_rows
+from faregrid.operators.staging import YELLOW
 from faregrid.plans.common import load_time, ntz, warehouse
 from faregrid.sources import pages as P
-from faregrid.sources.files import read_manifest_files
+from faregrid.sources.files import format_of, read_csv_lines, read_manifest_files, schema_groups
 from faregrid.sources.tables import read_source
 
 MANIFEST_TABLE = "trip_file_manifest"
+LOG = logging.getLogger(__name__)
 
 
 def discover_trip_links(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
@@ -92,6 +96,63 @@ def ingest_manifest(
     return _union_by_name(written)
 
 
+def load_yellow_csv_files(
+    spark: SparkSession, folder: str, warehouse_root: str | None = None, now: _dt.datetime | None = None
+) -> DataFrame:
+    """Append the older yellow trip files, stored as CSV lines under ``folder``,
+    to the raw table that the Parquet files use.
+
+    Damaged lines go unchanged to ``quarantined_csv_lines``.  The files' headers
+    are stored first: read back, their size is known, so Spark can choose to
+    broadcast them to the lines.  Returns the rows this run appended.
+    """
+    stamp = ntz(load_time(now))
+    wh = warehouse(spark, warehouse_root)
+    lines = read_csv_lines(spark, folder)
+    headers = wh.replace(file_headers(lines), "csv_file_headers")
+    trips = trip_lines(lines, headers, YELLOW)
+    damaged = trips.where("damaged").select("source_file", "line", stamp.alias("loaded_at"))
+    wh.append(damaged, "quarantined_csv_lines")
+    table = "raw_yellow_tripdata"
+    wh.append(raw_rows(trips.where("not damaged").drop("line", "damaged"), stamp), table)
+    return _loaded_at(wh, table, stamp)
+
+
+def load_linked_files(
+    spark: SparkSession,
+    pages: DataFrame,
+    stored_files: dict[str, str],
+    warehouse_root: str | None = None,
+    now: _dt.datetime | None = None,
+) -> None:
+    """Find the taxi trip files linked from ``pages`` and load each one once.
+
+    ``stored_files`` gives the path of each stored file by its name without a
+    suffix, such as ``yellow_tripdata_2024-03``; the path's own suffix tells the
+    format, so it does not matter which links offer the file.  Linked files that
+    are not stored are listed in the table ``missing_trip_files``.
+    """
+    stamp = ntz(load_time(now))
+    wh = warehouse(spark, warehouse_root)
+    manifest = wh.replace(P.discover_trip_links(pages), MANIFEST_TABLE)
+    name = F.substring_index(F.substring_index("url", "/", -1), ".", 1)
+    taxi = manifest.where(F.col("table_name").isin("raw_yellow_tripdata", "raw_green_tripdata"))
+    linked = taxi.select("table_name", name.alias("file_name")).distinct()
+    files = linked.collect()  # one row per published file
+    missing = [tuple(f) for f in files if f.file_name not in stored_files]
+    if missing:
+        LOG.warning("%d linked files are not stored, such as %s", len(missing), missing[0][1])
+    wh.replace(spark.createDataFrame(missing, linked.schema), "missing_trip_files")
+    stored: dict[str, dict[str, list[str]]] = {}
+    for f in files:
+        if f.file_name in stored_files:
+            path = stored_files[f.file_name]
+            stored.setdefault(f.table_name, {}).setdefault(format_of(path, strict=True), []).append(path)
+    for table, by_format in sorted(stored.items()):
+        frames = [df for fmt, paths in sorted(by_format.items()) for df in schema_groups(spark, sorted(paths), fmt)]
+        wh.append(_union_by_name(raw_rows(df, stamp, integer_columns(table)) for df in frames), table)
+
+
 def _ingest_feed(spark, source_dir, table, warehouse_root, now):
     return ingest_files(spark, read_source(spark, source_dir, table), warehouse_root, now)
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faregrid.operators.profiling import column_profile
 from faregrid.operators.quality import DataTest, gate, run_tests
-from faregrid.plans.common import warehouse
+from faregrid.plans.allocation import SUPPLY_KEY_TESTS
+from faregrid.plans.common import union_all, warehouse
+from faregrid.sources.seeds import CODE_SCHEMA, DEMAND_SCHEMA, SUPPLY_SCHEMA, ZONE_SCHEMA, read_seed_csv
 from faregrid.sources.tables import read_source
 
 # The declared tests of the zone lookup, in report order; all have error severity.
@@ -64,3 +67,24 @@ def fhv_location_check(spark: SparkSession, source_dir: str) -> DataFrame:
     fhv = read_source(spark, source_dir, "fhv_tripdata")
     pu = next(c for c in fhv.columns if c.upper() == "PULOCATIONID")
     return run_tests(fhv.select(F.col(pu).alias("PULOCATIONID")), FHV_TESTS)
+
+
+# Seed files of the build: name, table, columns and the tests that gate the load.
+SEED_FILES = (
+    ("zones", "taxi_zones", ZONE_SCHEMA, [DataTest("not_null", "LocationID"), DataTest("unique", "LocationID")]),
+    ("green_codes", "green_codes", CODE_SCHEMA, []),
+    ("yellow_codes", "yellow_codes", CODE_SCHEMA, []),
+    ("demand", "replen_demand", DEMAND_SCHEMA, []),
+    ("supply", "replen_supply", SUPPLY_SCHEMA, SUPPLY_KEY_TESTS),
+)
+
+
+def load_seeds_from_csv(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
+    """Replace all seed tables from ``<folder>/<seed>.csv`` and profile their
+    columns.  Every key is tested before the first table is replaced."""
+    seeds = {name: read_seed_csv(spark, f"{folder}/{name}.csv", schema) for name, _, schema, _ in SEED_FILES}
+    for name, _, _, tests in SEED_FILES:
+        if tests:
+            gate(run_tests(seeds[name], tests), tests, f"{name} seed")
+    wh = warehouse(spark, warehouse_root)
+    return union_all(column_profile(wh.replace(seeds[name], table), name) for name, table, _, _ in SEED_FILES)

@@ -15,7 +15,7 @@ from importlib import resources
 
 # Jobs whose rows carry the time of the run; their SQL leaves those columns out
 # and is used by the tests only.
-STAMPED = ("monthly_trip_summary",)
+STAMPED = ("monthly_trip_summary", "repair_run_log")
 
 
 def _text(name: str) -> str:

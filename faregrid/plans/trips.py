@@ -17,9 +17,12 @@ from faregrid.operators.staging import (
     GREEN,
     YELLOW,
     attach_zones,
+    clean_for_hire,
     clean_trips,
     quarantined_trips,
+    stage_for_hire,
     stage_trips,
+    tag_feed,
 )
 from faregrid.plans.common import (
     clean_feeds,
@@ -32,6 +35,8 @@ from faregrid.plans.common import (
     warehouse,
     zones,
 )
+from faregrid.plans.ingest import load_linked_files
+from faregrid.sources.tables import read_source
 
 
 def _stage(spark, source_dir, feed, table, warehouse_root):
@@ -49,6 +54,12 @@ def stage_green_trips(spark: SparkSession, source_dir: str, warehouse_root: str
     return _stage(spark, source_dir, GREEN, "stg_green_trips", warehouse_root)
 
 
+def stage_fhv_trips(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Type, clean and zone-enrich for-hire trips; replace the staged for-hire table."""
+    staged = stage_for_hire(read_source(spark, source_dir, "fhv_tripdata"), zones(spark, source_dir))
+    return warehouse(spark, warehouse_root).replace(staged, "stg_fhv_trips")
+
+
 def unified_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both staged feeds as one trip fact table, tagged by feed."""
     return union_all(staged_feeds(spark, source_dir).values())
@@ -157,8 +168,6 @@ def borough_flow_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def code_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips per month by vendor, rate code, payment type and trip type, labelled."""
-    from faregrid.sources.tables import read_source
-
     return T.code_mix_by_month(clean_feeds(spark, source_dir), read_source(spark, source_dir, "trip_codes"))
 
 
@@ -213,6 +222,47 @@ def trip_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def vendor_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and revenue per month, feed and vendor, with the vendor's name."""
-    from faregrid.sources.tables import read_source
-
     return T.vendor_monthly_revenue(clean_unified(spark, source_dir), read_source(spark, source_dir, "trip_codes"))
+
+
+def feed_share_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each feed's share of the trips per month and pickup borough."""
+    for_hire = clean_for_hire(read_source(spark, source_dir, "fhv_tripdata"))
+    return T.feed_share_by_borough(clean_unified(spark, source_dir), for_hire, zones(spark, source_dir))
+
+
+def total_amount_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charged totals against the sum of their charges, per feed and month."""
+    raws = {label: raw_feed(spark, source_dir, label) for label in ("YELLOW", "GREEN")}
+    return T.total_amount_check(raws, {"YELLOW": YELLOW.pickup_raw, "GREEN": GREEN.pickup_raw})
+
+
+def yellow_year_over_year(spark: SparkSession, warehouse_root: str | None = None) -> DataFrame:
+    """Yellow trips and revenue per month against a year earlier, staged from the
+    raw table that all loads share, whatever format their files had."""
+    raw = warehouse(spark, warehouse_root).read("raw_yellow_tripdata", merge_schema=True)
+    return T.year_over_year(clean_trips(raw, YELLOW))
+
+
+def monthly_summary_from_links(
+    spark: SparkSession,
+    pages: DataFrame,
+    stored_files: dict[str, str],
+    warehouse_root: str | None = None,
+    now: _dt.datetime | None = None,
+) -> DataFrame:
+    """The whole trip build: load the files that ``pages`` link to (see
+    :func:`faregrid.plans.ingest.load_linked_files`), stage the raw tables and
+    replace the monthly mart."""
+    wh = warehouse(spark, warehouse_root)
+    load_linked_files(spark, pages, stored_files, wh.root, now)
+    trips = [
+        tag_feed(clean_trips(wh.read(f"raw_{feed.raw_table}", merge_schema=True), feed), feed.label)
+        for feed in (YELLOW, GREEN)
+        if wh.latest_version(f"raw_{feed.raw_table}")
+    ]
+    if not trips:
+        empty = spark.createDataFrame([], T.MONTHLY_SUMMARY_SCHEMA)
+        return write_monthly_summary(spark, empty, wh.root)
+    summary = T.monthly_summary(union_all(trips), ntz(load_time(now)))
+    return T.sort_monthly_summary(write_monthly_summary(spark, summary, wh.root))

@@ -2,7 +2,8 @@
 
 Files of one format are read in one multi-file scan; each row is tagged with
 the base name of its file (``source_file``) from Spark's hidden ``_metadata``
-column, so files stay distinguishable after the scan.  CSV files are read
+column, so files stay distinguishable after the scan.  A file may be stored as a
+folder of parts, as Spark writes it; its name is then the folder's.  CSV files are read
 with a header and every value as text, so no time is moved between zones and no
 type depends on the rows that happen to be there; ``.csv.gz`` is decompressed by suffix (a
 gzip file cannot be split, so its parallelism comes from the file count).
@@ -15,6 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# The name of a stored file in a path; a folder of parts may be a partition folder.
+STORED_NAME = r"([^/=]+)(?:/part-[^/]*)?$"
+
+
+def stored_name():
+    return F.regexp_extract(F.col("_metadata.file_path"), STORED_NAME, 1)
+
+
 def read_trip_files(spark: SparkSession, paths: list[str], file_format: str) -> DataFrame:
     """All rows of the given files, with ``source_file`` set to each file's name."""
     if file_format == "parquet":
@@ -23,7 +32,7 @@ def read_trip_files(spark: SparkSession, paths: list[str], file_format: str) ->
         df = spark.read.option("header", True).csv(paths)
     else:
         raise ValueError(f"unknown file format {file_format!r}")
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    return df.withColumn("source_file", stored_name())
 
 
 # Suffixes of stored trip files and the format each is read as.
@@ -76,7 +85,7 @@ def schema_groups(spark: SparkSession, paths: list[str], file_format: str) -> li
     except Exception:
         merged = None
     if merged is not None:
-        return [merged.withColumn("source_file", F.col("_metadata.file_name"))]
+        return [merged.withColumn("source_file", stored_name())]
     groups: dict[str, list[str]] = {}
     for path in paths:
         groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
@@ -106,6 +115,12 @@ def read_manifest_files(
     return out
 
 
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines ``(source_file, line)`` of CSV files, plain or gzip, stored in parts
+    under ``<folder>/source_file=<name>/``."""
+    return spark.read.text(folder).select(F.col("source_file").cast("string"), F.col("value").alias("line"))
+
+
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Append rows to a table of a relational database over JDBC.
 

@@ -3,7 +3,7 @@
 Declared seeds (zones, code dictionaries) are read with an explicit schema and
 ``FAILFAST``, so a malformed row stops the load instead of becoming NULLs.
 Inferred seeds (demand, supply) let Spark infer the types.  Quoted values may
-hold commas; the text ``N/A`` stays text (no NULL marker is configured).
+hold commas and line breaks; the text ``N/A`` stays text (no NULL marker is configured).
 """
 
 from __future__ import annotations
@@ -31,9 +31,13 @@ CODE_SCHEMA = T.StructType(
 )
 
 
-def read_seed_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+DEMAND_SCHEMA = "loc_id long, item_family string, target long, family_subtotal long"
+SUPPLY_SCHEMA = "item_number string, item_pos long, item_family string, supply_qty long"
+
+
+def read_seed_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read a seed CSV with a header; declared types if ``schema`` is given."""
-    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
     if schema is not None:
         return reader.schema(schema).option("mode", "FAILFAST").option("enforceSchema", False).csv(path)
     return reader.option("inferSchema", True).csv(path)

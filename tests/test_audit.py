@@ -83,3 +83,21 @@ def test_results_without_a_node_id_are_ranked_as_one_node(spark):
     rows = [("r", (node, "D", "S", "n", "model"), "success", seconds, None, now) for node, seconds in [(None, 4.0), (None, 4.0), (None, 7.0), ("a", 5.0), ("a", 1.0)]]
     top = slowest_nodes(spark.createDataFrame(rows, RUN_RESULT_SCHEMA))
     assert [tuple(r) for r in top.collect()] == [(1, None, 3, 4.0, 7.0), (2, "a", 2, 3.0, 5.0)]
+
+
+def test_repair_keeps_the_latest_row_of_each_result(spark):
+    from faregrid.operators.audit import AUDIT_SCHEMA, repair_audit
+
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+
+    def row(result_id, status, rows, at):
+        return (result_id, "i", "u", "None", "s", "n", "model", status, 1.0, rows, at)
+
+    log = [
+        row("a", "success", 9, early), row("a", "error", None, late), row("a", "None", 4, late),
+        row("b", "pass", 0, None), row("b", "None", 1, early), row("c", "warn", 2, None),
+    ]
+    repaired = repair_audit(spark.createDataFrame(log, AUDIT_SCHEMA))
+    rows = {r.result_id: (r.database_name, r.status, r.rows_affected, r.generated_at) for r in repaired.collect()}
+    assert rows == {"a": (None, "error", 4, late), "b": (None, None, 1, early), "c": (None, "warn", 2, None)}
+    assert sorted(repair_audit(repaired).collect()) == sorted(repaired.collect())
