@@ -4,10 +4,13 @@ between the sets of five-word n-grams, and the groups they form.
 1. One pass over the texts gives each a digest of its set and a MinHash
    signature.  Texts with equal sets form a class and go on as one.
 2. Classes that share a band of their signatures are linked with the band's
-   smallest class, not with each other, so a band of any size gives a linear
-   number of candidate links.  Those are kept if the signatures agree
-   loosely, and the connected neighbourhoods tell which texts to compare.
-3. In a neighbourhood, pairs are tested in the Bayesian way: MinHash values are
+   smallest class first, so a band of any size gives a linear number of
+   candidate links.  Those are kept if the signatures agree loosely, and the
+   connected neighbourhoods tell which texts to compare.
+3. The smallest class may be unlike the others, such as a long text that quotes
+   them.  So where a band's classes are in several neighbourhoods, they are
+   compared with each other, and neighbourhoods with a plausible pair are joined.
+4. In a neighbourhood, pairs are tested in the Bayesian way: MinHash values are
    compared a few at a time, and a pair is dropped as soon as the posterior
    probability that it reaches the threshold falls below a tolerance.  The rest
    is decided by exact intersections.  Large neighbourhoods are cut into blocks
@@ -91,13 +94,16 @@ def fewest_matches(threshold: float, tolerance: float) -> np.ndarray:
     return fewest
 
 
-def plausible_pairs(a: np.ndarray, b: np.ndarray, threshold: float, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of signature pairs that survive the incremental comparison."""
+def plausible_pairs(
+    a: np.ndarray, b: np.ndarray, threshold: float, tolerance: float, wanted: np.ndarray | bool = True
+) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of signature pairs that survive the incremental comparison,
+    out of those marked in ``wanted``."""
     fewest = fewest_matches(threshold, tolerance)
     matches = np.zeros((len(a), len(b)), np.int16)
     for k in range(STEP):
         matches += a[:, k, None] == b[None, :, k]
-    i, j = np.nonzero(matches >= fewest[STEP])
+    i, j = np.nonzero((matches >= fewest[STEP]) & wanted)
     count = matches[i, j].astype(np.int64)
     for n in range(2 * STEP, HASHES + 1, STEP):
         for at in range(0, len(i), 1 << 18):
@@ -160,6 +166,14 @@ def _lowest(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         low = new
 
 
+def _in_blocks(rows: DataFrame, node: str) -> DataFrame:
+    """Deal the rows of a group into its number of ``blocks``: each row comes
+    with its ``own`` block, once for every pair ``i``, ``j`` that this is in."""
+    own = F.pmod(F.xxhash64(node), F.col("blocks")).cast("int")
+    met = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("other")
+
+
 def jaccard_links(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-5, loosely: float = 0.45, block_docs: int = 1024) -> DataFrame:
     """Links of every document: ``doc_id``, ``class_id`` (smallest id with the
     same set of n-grams), ``n_links`` (other documents with similarity
@@ -198,6 +212,9 @@ def jaccard_links(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e
     lowest = banded.groupBy("band", "key").agg(F.min("class_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     candidates = banded.join(lowest, ["band", "key"]).where("a != class_id").select("a", F.col("class_id").alias("b")).distinct()
 
+    # No link is dropped here that the incremental comparison would let pass.
+    loosely = min(loosely, fewest_matches(threshold, tolerance)[HASHES] / HASHES)
+
     def agree(a: pd.Series, b: pd.Series) -> pd.Series:
         left, right = (np.frombuffer(b"".join(x), np.uint32).reshape(-1, HASHES) for x in (a, b))
         return pd.Series((left == right).mean(1))
@@ -207,9 +224,36 @@ def jaccard_links(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e
         candidates.join(signatures.toDF("a", "sa"), "a").join(signatures.toDF("b", "sb"), "b")
         .where(F.pandas_udf(agree, "double")("sa", "sb") >= loosely).select("a", "b")
     )
-    around = connected_components(near).withColumnRenamed("component", "area")
-    blocks = around.groupBy("area").agg(F.ceil(F.count("*") / block_docs).cast("int").alias("blocks"))
-    members = around.join(blocks, "area").join(classes.select(F.col("class_id").alias("node"), "copies", "signature"), "node")
+    around = connected_components(near)
+    placed = classes.join(around, F.col("class_id") == F.col("node"), "left").select(
+        F.col("class_id").alias("node"), F.coalesce("component", "class_id").alias("area"), "copies", "signature", "bands"
+    ).checkpoint()
+
+    # The only pair of a band with two classes has been looked at above.
+    size = F.ceil(F.count("*") / block_docs).cast("int")
+    located = placed.select("node", "area", F.posexplode("bands").alias("band", "key"))
+    mixed = located.groupBy("band", "key").agg(size.alias("blocks"), F.count("*").alias("n"), F.min("area").alias("low"), F.max("area").alias("high"))
+    mixed = mixed.where("n > 2 and low != high").select("band", "key", "blocks")
+    apart = located.join(mixed, ["band", "key"]).join(placed.select("node", "signature"), "node")
+
+    def bridge(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        area, areas = pd.factorize(group["area"], sort=True)
+        mine, theirs = (np.flatnonzero(group["own"] == k) for k in key[2:])
+        wanted = area[mine][:, None] != area[theirs]
+        i = j = mine[:0]
+        if wanted.any():
+            signed = np.frombuffer(b"".join(group["signature"]), np.uint32).reshape(-1, HASHES)
+            i, j = plausible_pairs(signed[mine], signed[theirs], threshold, tolerance, wanted)
+        low = _lowest(len(areas), area[mine[i]], area[theirs[j]])
+        found = pd.DataFrame({"a": areas, "b": areas[low]})
+        return found[low < np.arange(len(areas))]
+
+    bridges = _in_blocks(apart, "node").groupBy("band", "key", "i", "j").applyInPandas(bridge, f"a {id_type}, b {id_type}").distinct().checkpoint()
+    if not bridges.isEmpty():
+        joined = connected_components(bridges).withColumnRenamed("node", "area")
+        placed = placed.join(joined, "area", "left").withColumn("area", F.coalesce("component", "area"))
+    blocks = placed.groupBy("area").agg(size.alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = placed.join(blocks, "area")
 
     def spelled(batches):
         for b in batches:
@@ -217,8 +261,6 @@ def jaccard_links(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e
 
     shape = f"node {id_type}, area {id_type}, blocks int, copies long, signature binary"
     compared = members.join(texts.withColumnRenamed("doc_id", "node"), "node").select("node", "area", "blocks", "copies", "signature", "text").mapInPandas(spelled, f"{shape}, grams binary")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    met = compared.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def meet(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("node", ignore_index=True)
@@ -232,7 +274,7 @@ def jaccard_links(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e
         found = pd.DataFrame({"node": nodes, "n": links.astype(np.int64), "low": nodes[_lowest(len(nodes), i, j)]})
         return found[found["n"] > 0]
 
-    counted = met.groupBy("area", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).applyInPandas(
+    counted = _in_blocks(compared, "node").groupBy("area", "i", "j").applyInPandas(
         meet, f"node {id_type}, n long, low {id_type}"
     ).checkpoint()
     links = counted.groupBy("node").agg(F.sum("n").alias("n"))
