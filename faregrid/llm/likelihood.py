@@ -6,9 +6,9 @@ entry there and are told apart by their counts, so every text has a proper
 probability, whatever words it holds.
 
 The network is trained where the data is: every task trains a copy on its texts
-and the copies are averaged, weighted by words, for a few rounds.  Each round
-uses another slice of the corpus, a fixed share of it, so training grows with
-the corpus.
+and the copies are averaged, weighted by words, for a few rounds.  Every text is
+used in one of the rounds.  Texts are dealt to them by id, so the copies of a
+text that occurs often are spread over all rounds.
 
 Counts of frequent words travel with the tasks.  Rarer words, of which there is
 no bounded number, are looked up with a join.
@@ -109,7 +109,7 @@ def frequent_words(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
 
 def train_model(docs: DataFrame, vocabulary: Vocabulary, share: float, rounds: int) -> RecurrentModel:
     model = RecurrentModel(vocabulary.entry_counts, vocabulary.end)
-    slot = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1000 * rounds))
+    slot = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1000 * rounds))
 
     for k in range(rounds):
         def trained(batches):
@@ -126,7 +126,7 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, share: float, rounds: i
                 parts = [vector[i : i + _BLOCK].tobytes() for i in range(0, len(vector), _BLOCK)]
                 yield pd.DataFrame({"block": range(len(parts)), "part": parts, "weight": float(words), "task": TaskContext.get().partitionId()})
 
-        part = docs.select("text").where((slot >= 1000 * k) & (slot < 1000 * k + 1000 * share))
+        part = docs.where((slot >= 1000 * k) & (slot < 1000 * k + 1000 * share)).select("text")
         vector = average(part.mapInPandas(trained, "block int, part binary, weight double, task int"))
         if len(vector):
             model.set_vector(vector)
@@ -134,7 +134,7 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, share: float, rounds: i
 
 
 def score_documents(
-    docs: DataFrame, training: Column, frequent: int = 131_072, modelled: int = 2_047, share: float = 0.25, rounds: int = 2
+    docs: DataFrame, training: Column, frequent: int = 131_072, modelled: int = 2_047, share: float = 1.0, rounds: int = 2
 ) -> DataFrame:
     """Score every text with a model of the texts that satisfy ``training``.
 
@@ -142,8 +142,8 @@ def score_documents(
     other columns are only seen by ``training``.  Columns: ``doc_id``,
     ``n_tokens``, ``n_known`` (of these, seen in training), ``train_tokens``,
     ``base_score`` (log10 probability by word frequencies with one added) and
-    ``score`` (log10 probability by the network).  ``share`` of the training
-    texts go through the network, all are counted.
+    ``score`` (log10 probability by the network).  All training texts are
+    counted, and ``share`` of them, by default all, go through the network.
     """
     checkpoint_dir(docs.sparkSession)
     learned = docs.where(training)
