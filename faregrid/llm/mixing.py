@@ -115,10 +115,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: in
     )
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = 16, shard_words: int = 250_000, seed: int = 11) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = 16, shard_words: int = 250_000, seed: int = 11, copy: str | None = None
+) -> DataFrame:
     """The mix itself, in whole documents: every row of ``docs``, all columns,
     as often (0 to 3 times) as the mix takes it.  A document counts in the last
     round if the middle of it is taken.  Documents without words are not taken.
+    ``copy`` names a column to add, which numbers the copies of a document from 1.
 
     Where the line ends is told by the place of its last document, so the texts
     are joined with a few numbers per shard and are not shuffled.
@@ -135,4 +138,6 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block
     copies = F.when(word_count("text") > 0, cut["_rounds"] + F.coalesce((place(seed) <= cut["_last"]).cast("long"), F.lit(0))).otherwise(0)
     # At most 4096 entries for each source.
     joined = docs.withColumn("_key", _source_key("source")).join(F.broadcast(by_shard), F.col("_key") == F.col("source_key"))
-    return joined.withColumn("_copies", copies).where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
+    return joined.withColumn("_copies", copies).where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(
+        *[docs[c] for c in docs.columns], *([F.col("_copy").cast("int").alias(copy)] if copy else [])
+    )

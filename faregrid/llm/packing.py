@@ -82,21 +82,23 @@ def token_ids(path: str) -> TokenIds:
     return TokenIds(path)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, end_id: int = 0, copy: str | None = None) -> DataFrame:
     """Cut tokenized documents into pieces of at most ``capacity`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored and a NULL
     text is an empty one.  Each document ends with ``end_id``.  Longer ones are
     cut so that all pieces but the first are full.  Columns: ``doc_id``,
     ``piece`` (from 0), ``start`` (ids before it), ``length`` and ``ids``, the
-    token ids as little-endian 32-bit integers.
+    token ids as little-endian 32-bit integers.  Where documents are repeated,
+    ``copy`` names the column that numbers their copies; it follows ``doc_id``.
 
     ``tokenizer`` is the path of a rank file of a byte-level BPE on every
     executor, by default ``byte_bpe_50k.tiktoken`` in the folder that the
     environment variable TOKENIZER_DIR names.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    keys = ["doc_id", copy] if copy else ["doc_id"]
+    key_types = ", ".join(f"{k} {docs.schema[k].dataType.simpleString()}" for k in keys)
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
@@ -114,10 +116,10 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
                     length.append(size)
                     ids.append(tokens[4 * at : 4 * (at + size)])
                     at, size = at + size, capacity
-            columns = [b.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
+            columns = [*(b.column(k).take(pa.array(rows, pa.int64())) for k in keys), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, [*keys, "piece", "start", "length", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
+    return docs.select(*keys, "text").mapInArrow(cut, f"{key_types}, piece int, start long, length long, ids binary")
 
 
 def exact_complement(gap: int, left: np.ndarray) -> tuple[int, ...] | None:
@@ -217,10 +219,11 @@ def pack(pieces: DataFrame, capacity: int = 2048, bucket_rows: int = 50_000) ->
     )
 
 
-def sequences(pieces: DataFrame, packed: DataFrame) -> DataFrame:
-    """The packed sequences as ``sequence_id`` and ``ids``, by joining the ids
-    of ``token_pieces`` with their places.  A group holds one sequence."""
-    at = pieces.join(packed.select("doc_id", "piece", "sequence_id", "offset"), ["doc_id", "piece"])
+def sequences(pieces: DataFrame, packed: DataFrame | None = None) -> DataFrame:
+    """The packed sequences as ``sequence_id`` and ``ids``.  If ``pieces`` were
+    packed without their ids, ``packed`` has their places, joined by ``doc_id``
+    and ``piece``, so no document may be repeated.  A group holds one sequence."""
+    at = pieces if packed is None else pieces.join(packed.select("doc_id", "piece", "sequence_id", "offset"), ["doc_id", "piece"])
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate(parts, F.lit(b"").cast("binary"), lambda all_ids, part: F.concat(all_ids, part["ids"]))
     return at.groupBy("sequence_id").agg(joined.alias("ids"))
