@@ -3,6 +3,7 @@ of tables stored as ``<folder>/<name>.parquet``."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import faregrid
-from faregrid.llm import archive, jaccard, language, likelihood, mixing, nearest, neighbours, packing, quality, toxicity
+from faregrid.llm import archive, codebooks, decontamination, jaccard, language, likelihood, mixing, nearest, neighbours, packing, quality, toxicity
 from faregrid.llm.labelled import crc_fold
 from faregrid.sources.tables import Warehouse, read_source
 
@@ -97,3 +98,22 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = crc_fold("doc_id", 7) == 2
     scores = likelihood.score_documents(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that lie in ten-word runs of benchmark items."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, table(spark, folder, "benchmark"))
+    hit = decontamination.leaked_words()
+    items = F.sha2(F.array_join("leaks.items", ","), 256)
+    return found.select("doc_id", "leaks.n_words", hit.alias("n_hit"), F.size("leaks.items").cast("long").alias("n_items"), items.alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-byte code of every vector, with its error and the total error of its label."""
+    found = codebooks.compress(table(spark, folder, "embeddings"))
+    codes = found.codes.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error")
+    totals = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    joined = codes.join(totals, F.col("label").eqNullSafe(F.col("_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
