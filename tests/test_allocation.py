@@ -7,8 +7,11 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from faregrid.functions import family_items
 from faregrid.operators import allocation as A
 from faregrid.operators.prefix import running_total
+from faregrid.plans import allocation as P
+from tests.conftest import data_dir
 
 DEMAND = "loc_id long, item_family string, target long"
 SUPPLY = "item_number string, supply_qty long"
@@ -144,3 +147,17 @@ def test_a_hot_key_is_split_over_several_chunks(spark):
     hot = out.where("k = 'hot'")
     assert hot.select("chunk").distinct().count() >= 4
     assert hot.agg(F.max("run")).first()[0] == 6000
+
+
+def test_shared_stock_keeps_its_laws_on_stored_tables(spark, warehouse_root):
+    source = data_dir("sf0.01")
+    rows = P.shared_stock_allocation(spark, source, warehouse_root)
+    demand, supply = P.demand_rows(spark, source), P.supply_rows(spark, source)
+    wanted = demand.where("item_family is not null and target > 0").groupBy("loc_id", "item_family", "target").agg(F.sum("target").alias("q"))
+    got = rows.groupBy("loc_id", "item_family", "target").agg(F.sum("allocated_qty").alias("q"))
+    assert wanted.exceptAll(got).isEmpty() and got.exceptAll(wanted).isEmpty()
+    given = rows.where("item_number is not null").groupBy("item_number").agg(F.sum("allocated_qty").alias("given"))
+    left = supply.join(given, "item_number", "left").select("item_number", F.expr("greatest(coalesce(supply_qty, 0), 0) - coalesce(given, 0)").alias("left"))
+    assert left.where("left < 0").isEmpty() and given.join(supply, "item_number", "left_anti").isEmpty()
+    short = rows.where("item_number is null").select(F.explode(family_items("item_family")).alias("item_number"))
+    assert short.join(left.where("left > 0"), "item_number").isEmpty()

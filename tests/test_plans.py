@@ -59,7 +59,18 @@ def test_cascade_has_no_single_partition_window(spark):
     assert "SinglePartition" not in text and "PythonUDF" not in text
 
 
+def test_returned_cascade_orders_are_read_back(spark, warehouse_root):
+    text = plan(allocation.cascade_allocation(spark, data_dir("sf0.01"), warehouse_root))
+    assert "mart_orders" in text and "Join" not in text and "Window" not in text
+
+
 def test_top_k_reports_limit_each_group_before_the_shuffle(spark):
     for job in (trips.top_routes, trips.top_pickup_zones):
         text = plan(job(spark, data_dir("sf0.01")))
         assert text.count("WindowGroupLimit") >= 2, job.__name__
+
+
+def test_the_walk_looks_up_running_totals_of_its_family(spark):
+    text = plan(allocation.preference_walk_allocation(spark, data_dir("sf0.01")))
+    windows = [line for line in text.splitlines() if line.startswith("Arguments:") and "windowspecdefinition" in line]
+    assert windows and all("windowspecdefinition(item_family" in line and "target" not in line for line in windows)
