@@ -43,7 +43,7 @@ def upsert_run_results(
     wh = warehouse(spark, warehouse_root)
     wh.create_empty(A.AUDIT_SCHEMA, table)
     merged = A.merge_by_result_id(wh.read(table), A.flatten_run_results(batch, ntz(load_time(now))))
-    return wh.replace(merged, table)
+    return wh.replace(merged, table, load="merged")
 
 
 def run_results(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,4 +84,4 @@ def repair_run_log(spark: SparkSession, source_dir: str, warehouse_root: str | N
     """Replace the audit table by one row per result, the latest logged, with
     NULLs where the text ``None`` was logged."""
     repaired = A.repair_audit(read_source(spark, source_dir, "run_log"))
-    return warehouse(spark, warehouse_root).replace(repaired, AUDIT_TABLE)
+    return warehouse(spark, warehouse_root).replace(repaired, AUDIT_TABLE, load="repaired")

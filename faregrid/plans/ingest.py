@@ -40,13 +40,14 @@ def manifest_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_files(
-    spark: SparkSession, files: DataFrame, warehouse_root: str | None = None, now: _dt.datetime | None = None
+    spark: SparkSession, files: DataFrame, warehouse_root: str | None = None, now: _dt.datetime | None = None, once: bool = False
 ) -> DataFrame:
     """Append trip files (rows tagged with ``source_file``) to their raw tables.
 
     Each file is routed by its name to ``raw_<feed>_<kind>``; the table is
-    created by its first append and never overwritten, so a rerun appends the
-    rows again.  Rows without a ``source_file`` belong to no table, so they
+    created by its first append and never overwritten.  A rerun appends the
+    rows again, or with ``once`` only the files that their table lacks.  Rows
+    without a ``source_file`` belong to no table, so they
     make the load fail before anything is written.  Returns the rows this run
     appended.
     """
@@ -58,13 +59,13 @@ def ingest_files(
     wh = warehouse(spark, warehouse_root)
     written = []
     for table in sorted(tables):
-        wh.append(raw_rows(files.where(table_of == table), stamp, integer_columns(table)), table)
-        written.append(_loaded_at(wh, table, stamp))
+        rows = raw_rows(files.where(table_of == table), stamp, integer_columns(table))
+        written.append(_append(wh, rows, table, once))
     return _union_by_name(written) if written else raw_rows(files, stamp).limit(0)
 
 
-def _loaded_at(wh, table: str, stamp) -> DataFrame:
-    return wh.read(table, merge_schema=True).where(F.col("created_at") == stamp)
+def _append(wh, rows: DataFrame, table: str, once: bool, file_column: str = "SOURCE_FILE") -> DataFrame:
+    return wh.append_files(rows, table, file_column) if once else wh.append(rows, table)
 
 
 def _union_by_name(frames) -> DataFrame:
@@ -89,18 +90,17 @@ def ingest_manifest(
     wh = warehouse(spark, warehouse_root)
     written = []
     for table, frames in read_manifest_files(spark, manifest, stored_paths).items():
-        wh.append(_union_by_name(raw_rows(df, stamp, integer_columns(table)) for df in frames), table)
-        written.append(_loaded_at(wh, table, stamp))
+        written.append(wh.append(_union_by_name(raw_rows(df, stamp, integer_columns(table)) for df in frames), table))
     if not written:
         return spark.createDataFrame([], "SOURCE_FILE string, created_at timestamp_ntz, updated_at timestamp_ntz")
     return _union_by_name(written)
 
 
 def load_yellow_csv_files(
-    spark: SparkSession, folder: str, warehouse_root: str | None = None, now: _dt.datetime | None = None
+    spark: SparkSession, folder: str, warehouse_root: str | None = None, now: _dt.datetime | None = None, once: bool = False
 ) -> DataFrame:
     """Append the older yellow trip files, stored as CSV lines under ``folder``,
-    to the raw table that the Parquet files use.
+    to the raw table that the Parquet files use; with ``once`` only files that are not there.
 
     Damaged lines go unchanged to ``quarantined_csv_lines``.  The files' headers
     are stored first: read back, their size is known, so Spark can choose to
@@ -112,10 +112,30 @@ def load_yellow_csv_files(
     headers = wh.replace(file_headers(lines), "csv_file_headers")
     trips = trip_lines(lines, headers, YELLOW)
     damaged = trips.where("damaged").select("source_file", "line", stamp.alias("loaded_at"))
-    wh.append(damaged, "quarantined_csv_lines")
-    table = "raw_yellow_tripdata"
-    wh.append(raw_rows(trips.where("not damaged").drop("line", "damaged"), stamp), table)
-    return _loaded_at(wh, table, stamp)
+    _append(wh, damaged, "quarantined_csv_lines", once, "source_file")
+    return _append(wh, raw_rows(trips.where("not damaged").drop("line", "damaged"), stamp), "raw_yellow_tripdata", once)
+
+
+def loaded_files(spark: SparkSession, offered: DataFrame, warehouse_root: str | None = None) -> DataFrame:
+    """What the raw tables hold of each offered file (distinct ``source_file``): rows loaded,
+    damaged lines set aside, and the earliest and latest pickup."""
+    wh = warehouse(spark, warehouse_root)
+    files = offered.select(route_table("source_file").alias("table_name"), "source_file").distinct()
+    parts = []
+    for feed, pickup in (("yellow", "TPEP_PICKUP_DATETIME"), ("green", "LPEP_PICKUP_DATETIME"), ("fhv", "PICKUP_DATETIME")):
+        table = f"raw_{feed}_tripdata"
+        if wh.latest_version(table):
+            held = wh.read(table, merge_schema=True).groupBy("SOURCE_FILE")
+            parts.append(held.agg(F.count(F.lit(1)).alias("loaded_rows"), F.min(pickup).alias("first_pickup"), F.max(pickup).alias("last_pickup")))
+    aside = "quarantined_csv_lines"
+    none = spark.createDataFrame([], "source_file string, loaded_rows long, first_pickup timestamp_ntz, last_pickup timestamp_ntz")
+    loaded = reduce(DataFrame.union, parts, none)
+    damaged = wh.read(aside).select("source_file") if wh.latest_version(aside) else none.select("source_file")
+    damaged = damaged.groupBy("source_file").agg(F.count(F.lit(1)).alias("quarantined_rows"))
+    return files.join(loaded, "source_file", "left").join(damaged, "source_file", "left").select(
+        "table_name", "source_file", F.coalesce("loaded_rows", F.lit(0)).alias("loaded_rows"),
+        F.coalesce("quarantined_rows", F.lit(0)).alias("quarantined_rows"), "first_pickup", "last_pickup",
+    )
 
 
 def load_linked_files(

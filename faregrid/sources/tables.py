@@ -8,8 +8,13 @@ A table is a folder ``<root>/<name>`` holding version folders
 ``_COMMITTED`` is created in it, after Spark's write has committed and any
 validation has passed; the newest committed version is the current one.
 
-* ``append`` adds files to the current version (creating the first version if
-  there is none); rows are never de-duplicated.
+* ``append`` adds a load to the current version (creating the first version if
+  there is none); rows are never de-duplicated.  Each load is a partition of its own,
+  ``load=<id>``, written aside and renamed into place, so readers see all of a load or
+  nothing.  A load whose id is already there is left out, so a replayed micro-batch adds
+  nothing.  ``append_files`` makes every published file a load, so a file counts once
+  however often, and by whichever job, it is offered.  (The rename is atomic on HDFS and
+  local disks, not on plain object stores.)
 * ``replace`` writes a complete new version and only then points the session
   catalog at it.  Readers of the previous version are unaffected and, if the
   write fails, the old version stays current.  Old versions are left in place
@@ -22,8 +27,11 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from urllib.parse import quote, unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -52,6 +60,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 COMMIT_MARKER = "_COMMITTED"
+LOAD = "load="  # partition folders of tables that are appended to
+FIRST_VERSION = "v0"  # sorts before every dated version
+_MADE: dict[str, list[str]] = {}  # versions stored by this process, by table
 
 
 def new_version_name() -> str:
@@ -84,7 +95,7 @@ class Warehouse:
     def _commit(self, version: str) -> None:
         """Create the version's commit marker (an atomic file creation)."""
         p, fs = self._fs_path(f"{version}/{COMMIT_MARKER}")
-        fs.create(p, False).close()
+        fs.create(p, True).close()
 
     def latest_version(self, name: str) -> str | None:
         """Newest committed version folder of a replaced table, if any."""
@@ -100,44 +111,108 @@ class Warehouse:
         return max(committed) if committed else None
 
     # -- writes --
-    def append(self, df: DataFrame, name: str) -> str:
-        """Create the table on first use, then append in one write; no
-        de-duplication.  Returns the folder written to."""
+    def loads(self, version: str) -> set[str]:
+        """Ids of the loads that a version consists of; none if it was stored whole."""
+        p, fs = self._fs_path(version)
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return {unquote(n.removeprefix(LOAD)) for n in names if n.startswith(LOAD)}
+
+    def _settle(self, staged: str, version: str) -> list[str]:
+        """Move staged loads into a version; those that are there by now are dropped."""
+        p, fs = self._fs_path(staged)
+        target, _ = self._fs_path(version)
+        fs.mkdirs(target)
+        jvm = self.spark.sparkContext._jvm
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(p.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        no_options = self.spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        moved = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            goal = f"{version}/{name}"
+            if name.startswith(LOAD) and not self.exists(goal):
+                try:
+                    files.rename(status.getPath(), self._fs_path(goal)[0], no_options)
+                    moved.append(goal)
+                except Py4JJavaError as err:  # another writer was faster
+                    if "FileAlreadyExists" not in err.java_exception.toString():
+                        raise
+        fs.delete(p, True)
+        return moved
+
+    def _add(self, name: str, write) -> list[str]:
+        """Let ``write`` store loads in the folder it is given, then make them part of the table."""
         version = self.latest_version(name)
-        if version is None:
-            version = f"{self.path(name)}/{new_version_name()}"
-            df.write.mode("append").parquet(version)
+        first = version is None
+        if first:
+            version = f"{self.path(name)}/{FIRST_VERSION}"  # the same for all writers that find no table
+        elif not self.loads(version):
+            raise ValueError(f"table {name} was stored whole; store it with replace(..., load=...) to append loads")
+        staged = f"{self.path(name)}/_staged_{uuid.uuid4().hex}"
+        write(staged)
+        moved = self._settle(staged, version)
+        if first and self.loads(version):
             self._commit(version)
             self._register(name, version)
-        else:
-            df.write.mode("append").parquet(version)
-            if self.spark.catalog.tableExists(name):
-                self.spark.catalog.refreshTable(name)
-        return version
+        elif self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
+        return moved
+
+    def _rows(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.option("mergeSchema", True).parquet(*paths)
+
+    def append(self, df: DataFrame, name: str, load: str | None = None) -> DataFrame:
+        """Create the table on first use, then add the rows as one load, named ``load`` or
+        by a fresh id.  Returns the load's rows, read back from its partition alone."""
+        version = self.latest_version(name)
+        if version is not None and load is None and not self.loads(version):
+            df.write.mode("append").parquet(version)  # a table stored whole takes loose files
+            return self.read(name)
+        load = load or new_version_name()
+        self._add(name, lambda folder: df.write.parquet(f"{folder}/{LOAD}{quote(load, safe="")}"))
+        return self._rows([f"{self.latest_version(name)}/{LOAD}{quote(load, safe="")}"])
+
+    def append_files(self, df: DataFrame, name: str, file_column: str) -> DataFrame:
+        """Add each file, the rows that share ``file_column``, as a load of its own unless
+        the table has it.  Returns the rows of the new files.
+
+        A file must be offered whole: rows that come later under its name count as the
+        same file offered again.
+        """
+        version = self.latest_version(name)
+        known = sorted(self.loads(version)) if version else []
+        fresh = df.where(~F.col(file_column).isin(known)) if known else df
+        parted = fresh.withColumn(LOAD[:-1], F.col(file_column))
+        moved = self._add(name, lambda folder: parted.write.partitionBy(LOAD[:-1]).parquet(folder))
+        return self._rows(moved) if moved else fresh.limit(0)
 
     def create_empty(self, schema: T.StructType, name: str) -> str:
         """Create a typed, empty table if it does not exist yet."""
-        version = self.latest_version(name)
-        if version is None:
-            version = f"{self.path(name)}/{new_version_name()}"
-            self.spark.createDataFrame([], schema).write.mode("append").parquet(version)
-            self._commit(version)
-            self._register(name, version)
-        return version
+        if self.latest_version(name) is None:
+            self.append(self.spark.createDataFrame([], schema), name, "empty")
+        return self.latest_version(name)
 
-    def replace(self, df: DataFrame, name: str, validate=None) -> DataFrame:
+    def replace(self, df: DataFrame, name: str, validate=None, load: str | None = None, keep: int | None = None) -> DataFrame:
         """Write a full new version, then switch the catalog table to it.
 
         ``validate`` runs on the written rows before the switch; if it raises,
-        the previous version stays current.
+        the previous version stays current.  ``load`` stores the rows as a load, so that
+        others can be appended.  ``keep`` limits the versions that this process leaves
+        behind, for tables rewritten all the time: its older ones are removed, so a reader
+        has until ``keep`` versions later to finish.
         """
         version = f"{self.path(name)}/{new_version_name()}"
-        df.write.mode("errorifexists").parquet(version)
-        written = self.spark.read.parquet(version)
+        folder = version if load is None else f"{version}/{LOAD}{quote(load, safe="")}"
+        df.write.mode("errorifexists").parquet(folder)
+        written = self.spark.read.parquet(folder)
         if validate is not None:
             validate(written)
         self._commit(version)
         self._register(name, version)
+        made = _MADE.setdefault(self.path(name), [])
+        made.append(version)
+        while keep is not None and len(made) > max(keep, 1):
+            p, fs = self._fs_path(made.pop(0))
+            fs.delete(p, True)
         return written
 
     def _register(self, name: str, location: str) -> None:
@@ -162,7 +237,8 @@ class Warehouse:
         version = self.latest_version(name)
         if version is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.option("mergeSchema", merge_schema).parquet(version)
+        rows = self.spark.read.option("mergeSchema", merge_schema).parquet(version)
+        return rows.drop(LOAD[:-1]) if self.loads(version) else rows
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

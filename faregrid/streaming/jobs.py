@@ -4,15 +4,15 @@ Every job reads a folder of arriving Parquet files with an explicit schema and
 keeps its progress (and, for aggregates, its totals) in a checkpoint, so a
 stopped job resumes where it stopped without losing or repeating a file:
 
-* raw ingestion appends through Spark's Parquet file sink, whose commit log
-  makes each file's rows appear exactly once;
+* raw ingestion adds each file to the raw table that batch loads use, as a load named
+  after the file, so its rows appear exactly once whoever offers it;
 * the monthly and hourly marts keep one running total per group as streaming
   state in ``complete`` mode.  There is no watermark on purpose: a late file
   still updates its month or hour, as a full rebuild would.  Each micro-batch
   rewrites the whole (small) mart, so replaying a batch is harmless;
-* the run-result log overwrites one partition per micro-batch, keyed by the
-  stream's id and the batch id, so a replayed batch replaces its own rows instead
-  of adding them, and never those of another stream.
+* the run-result log adds one load per micro-batch to the audit table, named by the
+  stream's id and the batch id, so a replayed batch adds nothing and streams and batch
+  jobs never touch each other's rows.
 
 ``trigger`` defaults to ``availableNow`` (process what has arrived, then stop);
 pass ``{"processingTime": "10 minutes"}`` to keep the job running.  Each query
@@ -33,13 +33,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faregrid.operators.audit import AUDIT_SCHEMA, flatten_run_results
-from faregrid.operators.ingest import raw_rows
+from faregrid.operators.audit import AUDIT_SCHEMA, RUN_RESULT_SCHEMA, flatten_run_results
 from faregrid.operators.staging import GREEN, YELLOW, clean_trips, tag_feed
 from faregrid.operators.trips import finish_monthly_summary, monthly_totals, sort_monthly_summary
+from faregrid.plans.audit import AUDIT_TABLE
+from faregrid.plans.ingest import ingest_files
 from faregrid.sources.tables import Warehouse
 
 DEFAULT_TRIGGER = {"availableNow": True}
+KEPT_VERSIONS = 5  # of a mart that every micro-batch rewrites
 
 
 def arriving_files(spark: SparkSession, folder: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -78,24 +80,21 @@ def ingest_stream(
     spark: SparkSession,
     landing: str,
     schema: T.StructType,
-    table_path: str,
     checkpoint: str,
+    warehouse_root: str | None = None,
     trigger: dict | None = None,
     max_files: int | None = None,
-) -> DataFrame:
-    """Append arriving trip files to a raw table, each file exactly once.
+) -> None:
+    """Append arriving trip files to their raw tables, each file exactly once.
 
     ``created_at``/``updated_at`` are the time of the micro-batch that loaded
-    the file.  ``table_path`` belongs to the file sink: its commit log
-    (``_spark_metadata``) lists the committed files, and ``spark.read.parquet``
-    on the folder reads only those, so a half-written batch is never seen.
-    Give it a folder of its own rather than a batch-appended table.  Returns
-    the raw table's committed rows.
+    the file.  Batch loads and other streams can fill the same tables at the same time.
     """
-    rows = raw_rows(arriving_files(spark, landing, schema, max_files), F.localtimestamp())
-    writer = rows.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
-    _run(spark, writer.outputMode("append"), trigger, "raw_trip_ingest")
-    return spark.read.parquet(table_path)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        ingest_files(batch.sparkSession, batch, warehouse_root, once=True)
+
+    writer = arriving_files(spark, landing, schema, max_files).writeStream.foreachBatch(append)
+    _run(spark, writer.option("checkpointLocation", checkpoint), trigger, "raw_trip_ingest")
 
 
 def _feed_streams(spark, landings: dict[str, str], schemas: dict[str, T.StructType], max_files):
@@ -131,7 +130,7 @@ def monthly_summary_stream(
     wh = Warehouse(spark, warehouse_root)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        wh.replace(finish_monthly_summary(batch, F.localtimestamp()), table)
+        wh.replace(finish_monthly_summary(batch, F.localtimestamp()), table, keep=KEPT_VERSIONS)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     _run(spark, writer, trigger, table, state_partitions)
@@ -157,7 +156,7 @@ def hourly_pickups_stream(
     wh = Warehouse(spark, warehouse_root)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        wh.replace(batch.select("taxi_type", F.col("w.start").alias("window_start"), "total_trips"), table)
+        wh.replace(batch.select("taxi_type", F.col("w.start").alias("window_start"), "total_trips"), table, keep=KEPT_VERSIONS)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     _run(spark, writer, trigger, table, state_partitions)
@@ -167,35 +166,26 @@ def hourly_pickups_stream(
 def run_results_log_stream(
     spark: SparkSession,
     landing: str,
-    audit_path: str,
     checkpoint: str,
+    warehouse_root: str | None = None,
     schema: T.StructType | None = None,
     trigger: dict | None = None,
     max_files: int | None = None,
+    table: str = AUDIT_TABLE,
 ) -> DataFrame:
     """Append arriving run results to the audit table, exactly once.
 
-    The audit table is partitioned by ``load_batch``; each micro-batch writes the
-    partition named by the stream's id and its own number with dynamic partition
-    overwrite, so a replay after a crash rewrites the same partition.  Rows from
-    elsewhere (another ``load_batch`` value), such as those of a second stream
-    with its own checkpoint, are untouched.  Returns the audit rows.
+    Each micro-batch is a load named by the stream's id and its own number, so a
+    replay after a crash finds it there.  Returns the audit table.
     """
-    from faregrid.operators.audit import RUN_RESULT_SCHEMA
-
-    results = arriving_files(spark, landing, schema or RUN_RESULT_SCHEMA, max_files)
+    wh = Warehouse(spark, warehouse_root)
+    wh.create_empty(AUDIT_SCHEMA, table)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         # Spark keeps the id that a stream has across restarts in its checkpoint.
         stream_id = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
-        rows = flatten_run_results(batch, F.localtimestamp()).withColumn("load_batch", F.lit(f"{stream_id}_{batch_id}"))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_batch")
-            .parquet(audit_path)
-        )
-
-    writer = results.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
-    _run(spark, writer, trigger, "run_results_log")
-    return spark.read.parquet(audit_path).select(*AUDIT_SCHEMA.names)
+        wh.append(flatten_run_results(batch, F.localtimestamp()), table, f"{stream_id}_{batch_id}")
+
+    writer = arriving_files(spark, landing, schema or RUN_RESULT_SCHEMA, max_files).writeStream.foreachBatch(append)
+    _run(spark, writer.option("checkpointLocation", checkpoint), trigger, "run_results_log")
+    return wh.read(table)

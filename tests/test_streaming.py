@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from faregrid.operators import trips as T
 from faregrid.operators.audit import RUN_RESULT_SCHEMA
 from faregrid.operators.staging import GREEN, YELLOW, clean_trips, tag_feed
+from faregrid.plans.audit import log_run_results
 from faregrid.plans.common import ntz, union_all
+from faregrid.plans.ingest import ingest_files
+from faregrid.sources.tables import Warehouse
 from faregrid.streaming import jobs as S
 from tests.conftest import data_dir
 
@@ -69,33 +73,53 @@ def test_hourly_stream_equals_batch(spark, tmp_path):
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_ingest_stream_loads_each_file_once_across_restarts(spark, tmp_path):
+def test_streams_and_batch_loads_fill_one_table_with_each_file_once(spark, tmp_path):
     raw = feeds(spark)["YELLOW"]
     names = file_names(raw)
-    landing, table, ckpt = str(tmp_path / "in"), str(tmp_path / "raw"), str(tmp_path / "ckpt")
-    land(raw, landing, names[:3])
-    S.ingest_stream(spark, landing, raw.schema, table, ckpt, max_files=1)
-    S.ingest_stream(spark, landing, raw.schema, table, ckpt)  # restart with nothing new
-    land(raw, landing, names[3:])
-    out = S.ingest_stream(spark, landing, raw.schema, table, ckpt, max_files=2)
-    got = {r.SOURCE_FILE: r["count"] for r in out.groupBy("SOURCE_FILE").count().collect()}
-    want = {r.source_file: r["count"] for r in raw.groupBy("source_file").count().collect()}
-    assert got == want
-
-
-def test_run_results_stream_appends_once(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    for stream, offered in (("a", names[:5]), ("b", names[3:8])):
+        land(raw, str(tmp_path / stream), offered)
+    S.ingest_stream(spark, str(tmp_path / "a"), raw.schema, str(tmp_path / "ckpt-a"), root, max_files=1)
+    S.ingest_stream(spark, str(tmp_path / "a"), raw.schema, str(tmp_path / "ckpt-a"), root)  # restart with nothing new
+    S.ingest_stream(spark, str(tmp_path / "b"), raw.schema, str(tmp_path / "ckpt-b"), root, max_files=2)
+    batch = ingest_files(spark, raw, root, once=True)
+    assert {r[0] for r in batch.select("SOURCE_FILE").distinct().collect()} == set(names[8:])
+    assert all("load=yellow" in f for f in batch.inputFiles()) and len({f.rsplit("/", 2)[1] for f in batch.inputFiles()}) == len(names[8:])
+    assert ingest_files(spark, raw, root, once=True).count() == 0
+    table = Warehouse(spark, root).read("raw_yellow_tripdata")
+    got = {r.SOURCE_FILE: r["count"] for r in table.groupBy("SOURCE_FILE").count().collect()}
+    assert got == {r.source_file: r["count"] for r in raw.groupBy("source_file").count().collect()}
+
+
+def test_run_results_stream_appends_once_beside_batch_jobs(spark, tmp_path):
     now = dt.datetime(2024, 2, 1, 8, 0, 0)
     rows = [(f"r{i}", (f"model.m{i % 3}", "DB", "S", f"m{i % 3}", "model"), "success", float(i), (i, "", ""), now) for i in range(12)]
     results = spark.createDataFrame(rows, RUN_RESULT_SCHEMA)
-    audit, ckpt, landing = str(tmp_path / "audit"), str(tmp_path / "ckpt"), str(tmp_path / "in")
+    root, ckpt, landing = str(tmp_path / "wh"), str(tmp_path / "ckpt"), str(tmp_path / "in")
     results.where(F.col("execution_time") < 6).coalesce(1).write.parquet(f"{landing}/a")
-    S.run_results_log_stream(spark, landing, audit, ckpt)
+    S.run_results_log_stream(spark, landing, ckpt, root)
     results.where(F.col("execution_time") >= 6).coalesce(1).write.parquet(f"{landing}/b")
-    out = S.run_results_log_stream(spark, landing, audit, ckpt)
-    assert sorted(r.result_id for r in out.collect()) == sorted(f"r{i}.model.m{i % 3}" for i in range(12))
+    out = S.run_results_log_stream(spark, landing, ckpt, root)
+    once = sorted(f"r{i}.model.m{i % 3}" for i in range(12))
+    assert sorted(r.result_id for r in out.collect()) == once
+    log_run_results(spark, results, root)
     # Another stream with its own checkpoint adds to the same table.
-    out = S.run_results_log_stream(spark, landing, audit, str(tmp_path / "second"))
-    assert sorted(r.result_id for r in out.collect()) == sorted(2 * [f"r{i}.model.m{i % 3}" for i in range(12)])
+    out = S.run_results_log_stream(spark, landing, str(tmp_path / "second"), root)
+    assert sorted(r.result_id for r in out.collect()) == sorted(3 * once)
+    # A batch that is replayed after a crash finds its load in place.
+    wh = Warehouse(spark, root)
+    load = sorted(wh.loads(wh.latest_version("run_log")))[0]
+    wh.append(out.limit(3), "run_log", load)
+    assert wh.read("run_log").count() == 36
+
+
+def test_a_mart_rewritten_by_every_batch_leaves_few_versions(spark, warehouse_root):
+    wh = Warehouse(spark, warehouse_root)
+    for i in range(10):
+        previous = wh.read("t") if i else None
+        wh.replace(spark.range(i), "t", keep=3)
+        assert previous is None or previous.count() == i - 1
+    assert len([n for n in os.listdir(f"{warehouse_root}/t") if n.startswith("v")]) == 3
 
 
 def test_a_processing_time_stream_keeps_running_until_stopped(spark, tmp_path):
@@ -110,6 +134,4 @@ def test_a_processing_time_stream_keeps_running_until_stopped(spark, tmp_path):
     query = next(q for q in spark.streams.active if q.name == "hourly_live")
     query.processAllAvailable()
     query.stop()
-    from faregrid.sources.tables import Warehouse
-
     assert Warehouse(spark, str(tmp_path / "wh")).read("hourly_live").count() > 0
