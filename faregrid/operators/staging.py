@@ -130,8 +130,9 @@ def raw_money(df: DataFrame, name: str):
     return to_money(F.col(f"`{actual}`"), dtype)
 
 
-def clean_trips(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Typed and cleaned trips of one feed, without zone columns.
+def clean_trips(raw: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed and cleaned trips of one feed, without zone columns.  Raw columns named in
+    ``keep`` are passed on.
 
     The location filter is applied to the raw columns first, so Spark pushes
     ``IsNotNull`` into the Parquet scan.
@@ -156,7 +157,7 @@ def clean_trips(raw: DataFrame, feed: Feed) -> DataFrame:
         else:
             raise ValueError(kind)
         out.append(expr.alias(name))
-    return kept.select(*out)
+    return kept.select(*out, *[raw_column(raw, name).alias(name) for name in keep])
 
 
 def attach_zones(trips: DataFrame, zones: DataFrame, roles=("pickup", "dropoff")) -> DataFrame:

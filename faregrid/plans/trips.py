@@ -76,6 +76,9 @@ def quarantine_invalid_trips(spark: SparkSession, source_dir: str, warehouse_roo
 MONTHLY_KEY_TESTS = [DataTest("not_null", "trip_id"), DataTest("unique", "trip_id")]
 
 
+MONTHLY_MART = "mart_monthly_trip_summary"
+
+
 def write_monthly_summary(spark, summary: DataFrame, warehouse_root: str | None) -> DataFrame:
     """Enforce the mart's declared schema, write a new version, test its key on the
     written rows (a few hundred, so the trips are aggregated only once) and
@@ -85,7 +88,7 @@ def write_monthly_summary(spark, summary: DataFrame, warehouse_root: str | None)
     def key_tests(written: DataFrame) -> None:
         gate(run_tests(written, MONTHLY_KEY_TESTS), MONTHLY_KEY_TESTS, "monthly trip summary")
 
-    return warehouse(spark, warehouse_root).replace(summary, "mart_monthly_trip_summary", validate=key_tests)
+    return warehouse(spark, warehouse_root).replace(summary, MONTHLY_MART, validate=key_tests)
 
 
 def monthly_trip_summary(

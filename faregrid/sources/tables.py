@@ -157,8 +157,10 @@ class Warehouse:
             self.spark.catalog.refreshTable(name)
         return moved
 
-    def _rows(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.option("mergeSchema", True).parquet(*paths)
+    def _rows(self, loads: list[str]) -> DataFrame:
+        """Rows of some loads of one version, from their partitions alone."""
+        version = loads[0].rsplit("/", 1)[0]
+        return self.spark.read.options(mergeSchema=True, basePath=version).parquet(*loads).drop(LOAD[:-1])
 
     def append(self, df: DataFrame, name: str, load: str | None = None) -> DataFrame:
         """Create the table on first use, then add the rows as one load, named ``load`` or
@@ -171,9 +173,10 @@ class Warehouse:
         self._add(name, lambda folder: df.write.parquet(f"{folder}/{LOAD}{quote(load, safe="")}"))
         return self._rows([f"{self.latest_version(name)}/{LOAD}{quote(load, safe="")}"])
 
-    def append_files(self, df: DataFrame, name: str, file_column: str) -> DataFrame:
+    def append_files(self, df: DataFrame, name: str, file_column: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Add each file, the rows that share ``file_column``, as a load of its own unless
-        the table has it.  Returns the rows of the new files.
+        the table has it.  ``partition_by`` splits loads further, for readers that need only
+        some values.  Returns the rows of the new files.
 
         A file must be offered whole: rows that come later under its name count as the
         same file offered again.
@@ -182,7 +185,7 @@ class Warehouse:
         known = sorted(self.loads(version)) if version else []
         fresh = df.where(~F.col(file_column).isin(known)) if known else df
         parted = fresh.withColumn(LOAD[:-1], F.col(file_column))
-        moved = self._add(name, lambda folder: parted.write.partitionBy(LOAD[:-1]).parquet(folder))
+        moved = self._add(name, lambda folder: parted.write.partitionBy(LOAD[:-1], *partition_by).parquet(folder))
         return self._rows(moved) if moved else fresh.limit(0)
 
     def create_empty(self, schema: T.StructType, name: str) -> str:

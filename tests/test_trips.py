@@ -131,17 +131,18 @@ def test_monthly_mart_refuses_a_repeated_key_and_keeps_the_old_mart(spark, edge_
 def test_incremental_merge_equals_a_rebuild_and_is_idempotent(spark, edge_trips, warehouse_root):
     from pyspark.sql import functions as F
 
-    from faregrid.plans.incremental import merge_monthly_summary
-    from faregrid.plans.trips import write_monthly_summary
+    from faregrid.plans.incremental import TRIPS_BY_MONTH, file_trips, merge_monthly_summary, touched_trips
+    from faregrid.sources.tables import Warehouse
 
-    yellow, green = edge_trips
-    everything = union_all([tag_feed(clean_trips(yellow, YELLOW), "YELLOW"), tag_feed(clean_trips(green, GREEN), "GREEN")])
-    early = everything.where(F.col("pickup_datetime") < F.lit("2024-01-20").cast("timestamp_ntz"))
-    late = everything.where(~(F.col("pickup_datetime") < F.lit("2024-01-20").cast("timestamp_ntz")) | F.col("pickup_datetime").isNull())
+    late = ~(F.col("pickup_datetime") < F.lit("2024-01-20").cast("timestamp_ntz")) | F.col("pickup_datetime").isNull()
+    everything = union_all(
+        file_trips(raw.withColumn("source_file", F.lit("x")), feed) for raw, feed in zip(edge_trips, (YELLOW, GREEN))
+    ).withColumn("source_file", F.when(late, "late.parquet").otherwise("early.parquet"))
+    new = everything.where("source_file = 'late.parquet'")
     old = dt.datetime(2024, 1, 25)
-    mart = write_monthly_summary(spark, T.monthly_summary(early, ntz(old)), warehouse_root)
-    once = merge_monthly_summary(spark, mart, late, everything, warehouse_root, dt.datetime(2024, 3, 1))
-    twice = merge_monthly_summary(spark, once, late, everything, warehouse_root, dt.datetime(2024, 3, 1))
+    merge_monthly_summary(spark, everything.where("source_file = 'early.parquet'"), warehouse_root, old)
+    once = merge_monthly_summary(spark, new, warehouse_root, dt.datetime(2024, 3, 1))
+    twice = merge_monthly_summary(spark, new, warehouse_root, dt.datetime(2024, 3, 1))
     cols = [c for c in T.MONTHLY_SUMMARY_SCHEMA.names if c != "refresh_date"]
     full = T.sort_monthly_summary(T.monthly_summary(everything, ntz(old))).select(cols).collect()
     assert once.select(cols).collect() == full and twice.select(cols).collect() == full
@@ -149,6 +150,15 @@ def test_incremental_merge_equals_a_rebuild_and_is_idempotent(spark, edge_trips,
     assert stamps[("2024-01", "YELLOW")] == old  # untouched by the new rows
     assert stamps[("2024-01", "GREEN")] == dt.datetime(2024, 3, 1)  # a late January trip arrived
 
+    stored = Warehouse(spark, warehouse_root).read(TRIPS_BY_MONTH)
+    read = touched_trips(stored, new)
+    january = touched_trips(stored, everything.where("taxi_type = 'YELLOW' and source_file = 'early.parquet'"))
+    assert january.count() == stored.where("taxi_type = 'YELLOW' and trip_month = '2024-01'").count()
+    for trips in (read, january):
+        plan = trips._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [" in plan and "taxi_type" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+        assert "Filter (" not in plan  # no row is read and then thrown away
+
 
 def test_duration_ignores_the_session_time_zone(spark):
     """A 20-minute trip across the hour that New York skips in March."""
