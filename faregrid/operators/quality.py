@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,14 +87,34 @@ def run_tests(df: DataFrame, tests: list[DataTest]) -> DataFrame:
 def gate(report: DataFrame, tests: list[DataTest], what: str) -> list:
     """Collect a (tiny) test report and raise if an error-severity test failed."""
     rows = report.collect()
-    severity = {(t.test_name, t.column): t.severity for t in tests}
-    failed = [r for r in rows if r.failures and severity[(r.test_name, r.column_name)] == "error"]
-    if failed:
-        detail = ", ".join(f"{r.test_name}({r.column_name})={r.failures}" for r in failed)
-        raise DataTestFailed(f"{what}: {detail}")
+    _refuse({(r.test_name, r.column_name): r.failures for r in rows}, tests, what)
     return rows
 
 
+def _refuse(failures: dict, tests: list[DataTest], what: str) -> None:
+    failed = [t for t in tests if t.severity == "error" and failures[t.test_name, t.column]]
+    if failed:
+        raise DataTestFailed(f"{what}: " + ", ".join(f"{t.test_name}({t.column})={failures[t.test_name, t.column]}" for t in failed))
+
+
+def checked_while_writing(df: DataFrame, tests: list[DataTest], what: str):
+    """``df`` with its missing values counted as it is written, and a function that then
+    tests the written rows and raises if an error-severity test failed.  The source is
+    read once; uniqueness needs the written key columns again."""
+    missing = [t for t in tests if t.test_name == "not_null"]
+    unique = [t for t in tests if t.test_name == "unique"]
+    seen = Observation()
+    counted = df.observe(seen, F.count(F.lit(1)), *[F.count(F.when(_is_missing(df, t.column), 1)).alias(t.column) for t in missing])
+
+    def validate(written: DataFrame) -> None:
+        failures = {("not_null", t.column): seen.get[t.column] for t in missing}
+        if unique:
+            failures |= {(r.test_name, r.column_name): r.failures for r in run_tests(written, unique).collect()}
+        _refuse(failures, tests, what)
+
+    return counted, validate
+
+
 def enforce_contract(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
     """Require exactly the declared column names and types, in order."""
     got = [(f.name, f.dataType) for f in df.schema.fields]
@@ -110,8 +130,6 @@ def verify_readable(df: DataFrame) -> int:
     ``count()`` alone would let Spark skip the columns, so the rows go through
     the ``noop`` sink, with an observed count.
     """
-    from pyspark.sql import Observation
-
     obs = Observation("read_back")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
     return int(obs.get["rows"])

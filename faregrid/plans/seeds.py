@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.operators.profiling import column_profile
-from faregrid.operators.quality import DataTest, gate, run_tests
+from faregrid.operators.quality import DataTest, gate, run_tests, checked_while_writing
 from faregrid.plans.allocation import SUPPLY_KEY_TESTS
 from faregrid.plans.common import union_all, warehouse
 from faregrid.sources.seeds import CODE_SCHEMA, DEMAND_SCHEMA, SUPPLY_SCHEMA, ZONE_SCHEMA, read_seed_csv
@@ -42,10 +42,9 @@ def zone_seed_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_zone_seed(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Replace the zone table; a NULL or repeated id or a NULL name fails the
-    load and writes nothing."""
-    zones = zone_rows(spark, source_dir)
-    gate(run_tests(zones, ZONE_TESTS), ZONE_TESTS, "zone seed")
-    return warehouse(spark, warehouse_root).replace(zones, "taxi_zones")
+    load and leaves the table as it was."""
+    zones, validate = checked_while_writing(zone_rows(spark, source_dir), ZONE_TESTS, "zone seed")
+    return warehouse(spark, warehouse_root).replace(zones, "taxi_zones", validate)
 
 
 def load_code_seeds(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ A suffix that is neither Parquet nor CSV is read as CSV.
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,34 +64,43 @@ def read_local_files(spark: SparkSession, paths: list[str]) -> dict[str, DataFra
     return {fmt: read_trip_files(spark, group, fmt) for fmt, group in sorted(groups.items())}
 
 
+def _first_lines(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """The first line of each text file, or of a folder's first part, found in one pass."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    file = F.regexp_replace("_metadata.file_path", "/part-[^/]*$", "")
+    lines = spark.read.text(paths).select(file.alias("file"), place.alias("place"), "value")
+    lines = lines.groupBy("file").agg(F.min_by("value", "place").alias("line"))
+    return {unquote(urlsplit(r.file).path): r.line for r in lines.collect()}  # one row per file
+
+
+def _agreeing(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
+    """Parquet files as few scans as their column types allow.  Types change at few
+    points in time, so halving the files, in order, finds them in few attempts."""
+    try:
+        return [spark.read.option("mergeSchema", True).parquet(*paths).withColumn("source_file", stored_name())]
+    except Exception as err:
+        if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(err):
+            raise
+    half = len(paths) // 2
+    return _agreeing(spark, paths[:half]) + _agreeing(spark, paths[half:])
+
+
 def schema_groups(spark: SparkSession, paths: list[str], file_format: str) -> list[DataFrame]:
-    """Files of one format as one scan, or one scan per file schema when their
-    column types conflict.
+    """Files of one format as one scan, or a few scans when their columns conflict.
 
     Published files drift over the years (a count stored as long, later as
-    double; a fee column added).  First Spark merges all footers in one
-    distributed pass (``mergeSchema``): added columns merge and the files are
-    read in a single scan.  Only if two files disagree on a column's type are
-    the files grouped by their own schema (a footer read per file) and read
-    per group; the groups are combined once they have their raw types.  CSV
-    files are text, but a scan takes its columns from one header, so files with
-    different headers are read apart.
+    double; a fee column added).  Parquet footers are merged in one distributed pass:
+    added columns merge, and only files that disagree on a column's type are read apart.
+    They are combined once they have their raw types.  CSV files are text, but a scan takes
+    its columns from one header, so files with different headers are read apart.
     """
-    if file_format != "parquet":
-        headers: dict[tuple, list[str]] = {}
-        for path in paths:
-            headers.setdefault(tuple(spark.read.option("header", True).csv(path).columns), []).append(path)
-        return [read_trip_files(spark, group, file_format) for _, group in sorted(headers.items())]
-    try:
-        merged = spark.read.option("mergeSchema", True).parquet(*paths)
-    except Exception:
-        merged = None
-    if merged is not None:
-        return [merged.withColumn("source_file", stored_name())]
-    groups: dict[str, list[str]] = {}
+    if file_format == "parquet":
+        return _agreeing(spark, sorted(paths))
+    first = _first_lines(spark, paths)
+    headers: dict[str, list[str]] = {}
     for path in paths:
-        groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
-    return [read_trip_files(spark, group, file_format) for _, group in sorted(groups.items())]
+        headers.setdefault(first.get(urlsplit(path).path.rstrip("/"), ""), []).append(path)
+    return [read_trip_files(spark, group, file_format) for _, group in sorted(headers.items())]
 
 
 def read_manifest_files(

@@ -208,7 +208,12 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(folder)
         written = self.spark.read.parquet(folder)
         if validate is not None:
-            validate(written)
+            try:
+                validate(written)
+            except Exception:
+                p, fs = self._fs_path(version)
+                fs.delete(p, True)
+                raise
         self._commit(version)
         self._register(name, version)
         made = _MADE.setdefault(self.path(name), [])

@@ -6,28 +6,28 @@ import gzip
 
 import pytest
 
-from faregrid.sources.files import read_trip_files
+from faregrid.sources.files import read_trip_files, schema_groups
 from faregrid.sources.seeds import CODE_SCHEMA, ZONE_SCHEMA, read_seed_csv
 from faregrid.sources.tables import Warehouse
 
 
 def test_zone_seed_keeps_text_as_given(spark, tmp_path):
     path = tmp_path / "zones.csv"
-    # Quoted header, CRLF line ends, N/A as text, a name shared by two ids, no final newline.
+    # Made-up rows: quoted header, CRLF line ends, N/A as text, a name shared by two ids, no final newline.
     path.write_bytes(
-        b'"LocationID","Borough","Zone","service_zone"\r\n1,"EWR","Newark Airport","EWR"\r\n'
-        b'56,"Queens","Corona","Boro Zone"\r\n57,"Queens","Corona","Boro Zone"\r\n265,"N/A","Outside of NYC","N/A"'
+        b'"LocationID","Borough","Zone","service_zone"\r\n3,"North","Old Mill, East","Zone A"\r\n'
+        b'8,"South","Twin Lakes","Zone B"\r\n9,"South","Twin Lakes","Zone B"\r\n70,"N/A","Elsewhere","N/A"'
     )
     rows = read_seed_csv(spark, str(path), ZONE_SCHEMA).collect()
-    assert [tuple(r) for r in rows][-1] == (265, "N/A", "Outside of NYC", "N/A")
+    assert [tuple(r) for r in rows][-1] == (70, "N/A", "Elsewhere", "N/A")
     assert len(rows) == 4
 
 
 def test_code_seed_keeps_commas_inside_quotes(spark, tmp_path):
     path = tmp_path / "codes.csv"
-    path.write_text('FIELD,CODE,VALUE\nVENDORID,1,"Creative Mobile Technologies, LLC"\nRATECODEID,99,Null/unknown\n')
+    path.write_text('FIELD,CODE,VALUE\nVENDORID,4,"Meters and More, Inc"\nRATECODEID,12,Night/day\n')
     rows = read_seed_csv(spark, str(path), CODE_SCHEMA).collect()
-    assert rows[0].VALUE == "Creative Mobile Technologies, LLC" and rows[1].CODE == 99
+    assert rows[0].VALUE == "Meters and More, Inc" and rows[1].CODE == 12
 
 
 def test_inferred_seed_types(spark, tmp_path):
@@ -162,3 +162,29 @@ def test_stored_files_are_grouped_by_suffix_and_unknown_ones_refused(spark, tmp_
     (tmp_path / "fhv_tripdata_2024-01.zip").write_bytes(b"PK")
     with pytest.raises(ValueError):
         read_local_files(spark, [str(tmp_path / "fhv_tripdata_2024-01.zip")])
+
+
+def jobs_started(spark, group, work):
+    spark.sparkContext.setJobGroup(group, group)
+    result = work()
+    spark.sparkContext.setJobGroup("other", "other")
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)), result
+
+
+def test_files_with_differing_schemas_are_read_in_few_jobs_and_scans(spark, tmp_path):
+    for i in range(12):
+        kind = "long" if i < 6 else "double"
+        spark.sql(f"select cast({i} as {kind}) n").coalesce(1).write.parquet(str(tmp_path / f"p{i:02}.parquet"))
+        columns = "a,b" if i % 2 else "b,a"
+        (tmp_path / f"c {i:02}.csv").write_text(f"{columns}\n{i},{i}\n")
+    counts = []
+    for n in (2, 12):
+        csv = [str(tmp_path / f"c {i:02}.csv") for i in range(n)]
+        jobs, frames = jobs_started(spark, f"csv-{n}", lambda: schema_groups(spark, csv, "csv"))
+        counts.append(jobs)
+        assert sorted(f.columns[0] for f in frames) == ["a", "b"] and sum(f.count() for f in frames) == n
+    assert counts[0] == counts[1]
+    parquet = schema_groups(spark, [str(tmp_path / f"p{i:02}.parquet") for i in range(12)], "parquet")
+    assert [f.count() for f in parquet] == [6, 6]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        schema_groups(spark, [str(tmp_path / "none.parquet")], "parquet")
