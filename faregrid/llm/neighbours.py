@@ -77,6 +77,21 @@ def centred(vectors: np.ndarray, leader: np.ndarray) -> tuple[np.ndarray, np.nda
     return size, centre, radius
 
 
+def _spread(vectors: np.ndarray, cosines: np.ndarray, looked_at: int, m: int) -> np.ndarray:
+    """For each row of ``cosines``, ``m`` of the ``looked_at`` nearest vectors.  One that is
+    nearer to a vector taken before than to the row itself comes last, so links lead in
+    different directions and searches stay short in large graphs."""
+    rows = np.arange(len(cosines))[:, None]
+    near = np.argpartition(-cosines, looked_at - 1, axis=1)[:, :looked_at]
+    near = near[rows, np.argsort(-cosines[rows, near], axis=1, kind="stable")]
+    own, around = cosines[rows, near], vectors[near]
+    among = around @ around.transpose(0, 2, 1)
+    taken = np.zeros(near.shape, bool)
+    for c in range(looked_at):
+        taken[:, c] = ~(taken & (among[:, c] > own[:, c, None])).any(1)
+    return near[rows, np.argsort(~taken, axis=1, kind="stable")[:, :m]]
+
+
 class SmallWorld:
     """Layered graph over unit vectors, searched for many queries at once."""
 
@@ -89,25 +104,27 @@ class SmallWorld:
             order = order[: len(order) // LAYER_SHARE]
 
     def _linked(self, nodes: np.ndarray) -> np.ndarray:
-        """Links of a layer by node number: to the nearest nodes, to some that
-        chose this node, and to the next in random order, so that every node
-        can be reached."""
+        """Links of a layer by node number: to near nodes in different directions, to
+        some that chose this node, and to the next in random order, so that every
+        node can be reached."""
         table = np.full((len(self.vectors), 2 * LINKS + 1), -1, np.int32)
         table[nodes, -1] = np.roll(nodes, -1)
-        m = min(LINKS, len(nodes) - 1)
+        m, looked_at = min(LINKS, len(nodes) - 1), min(4 * LINKS, len(nodes) - 1)
         if m < 1:
             return table
         own = self.vectors[nodes]
         for start in range(0, len(nodes), 1024):
             near = own[start : start + 1024] @ own.T
             near[np.arange(len(near)), start + np.arange(len(near))] = -2
-            table[nodes[start : start + 1024], :m] = nodes[np.argpartition(-near, m - 1, axis=1)[:, :m]]
+            table[nodes[start : start + 1024], :m] = nodes[_spread(own, near, looked_at, m)]
         chosen, by = table[nodes, :m].ravel(), np.repeat(nodes, m)
         order = np.argsort(chosen, kind="stable")
         chosen, by = chosen[order], by[order]
         number = np.arange(len(chosen)) - np.searchsorted(chosen, chosen)
         fits = number < LINKS
         table[chosen[fits], LINKS + number[fits]] = by[fits]
+        table.sort(1)
+        table[:, 1:][table[:, 1:] == table[:, :-1]] = -1  # a node met twice would take two places in a beam
         return table
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -185,12 +202,23 @@ def near_duplicates(
     ``threshold`` or more), ``component_id`` (smallest id reachable by links,
     its own included) and ``kept`` (whether that is its own).
 
-    ``data`` needs ``vec_id``, unique, and ``vector``; other columns are
-    ignored.  NULL, zero and non-finite vectors have no links.  Rows without an
-    id are left out.
+    ``data`` needs ``vec_id`` and ``vector``; other columns are ignored.  NULL, zero
+    and non-finite vectors have no links.  Rows that share an id are vectors of their
+    own, each with its row.  Rows without an id are left out.
     """
-    spark = data.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(data.sparkSession)
+    # Numbers in the order of the ids stand for the rows from here on.
+    rows = data.where(F.col("vec_id").isNotNull()).select("vec_id", F.col(vector).alias("vector"))
+    rows = rows.repartitionByRange("vec_id").sortWithinPartitions("vec_id").withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    links = _links(rows.select(F.col("_row").alias("vec_id"), "vector"), threshold, recall, shard_rows, seed)
+    ids = rows.select("_row", "vec_id")
+    named = links.join(ids.toDF("_row", "id"), F.col("vec_id") == F.col("_row")).drop("_row")
+    named = named.join(ids.toDF("_row", "component"), F.col("component_id") == F.col("_row"))
+    return named.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def _links(data: DataFrame, threshold: float, recall: float, shard_rows: int, seed: int, vector: str = "vector") -> DataFrame:
+    """``vec_id``, ``n_links`` and ``component_id`` of rows with unique ids."""
     id_type = data.schema["vec_id"].dataType.simpleString()
     limit = float(np.arccos(threshold))
     rows = usable_vectors(data, vector)
@@ -284,4 +312,4 @@ def near_duplicates(
         )
     )
     alone = data.where(F.col("vec_id").isNotNull()).join(linked.select("vec_id"), "vec_id", "left_anti").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return linked.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return linked.union(alone)

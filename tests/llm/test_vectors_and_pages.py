@@ -41,6 +41,15 @@ def test_links_and_components_equal_brute_force(spark, vectors):
     assert all(rows[i].n_links == 0 and rows[i].kept for i in range(len(v), len(rows))) and len(rows) == len(v) + 5
 
 
+def test_rows_that_share_an_id_each_have_links(spark, vectors):
+    rows = frame(spark, vectors[:40] + [vectors[3]] * 2)
+    again = rows.where("vec_id in (3, 7, 42)")  # 42 has no vector
+    found = {}
+    for r in neighbours.near_duplicates(rows.union(again)).where("vec_id in (3, 7, 8, 40, 41, 42)").collect():
+        found.setdefault(r.vec_id, []).append((r.n_links, r.component_id, r.kept))
+    assert found == {3: [(3, 3, True)] * 2, 7: [(1, 7, True)] * 2, 8: [(0, 8, True)], 40: [(3, 3, False)], 41: [(3, 3, False)], 42: [(0, 42, True)] * 2}
+
+
 def test_nearest_recall_and_exact_distances(spark, vectors):
     rows = nearest.search(frame(spark, vectors), F.col("vec_id") % 20 == 0, k=10).collect()
     v, hits = np.array(vectors), 0
