@@ -56,9 +56,10 @@ def running_total(
     )
 
 
-def exact_median(df: DataFrame, key: str, value: str, out: str = "median", chunks: int | None = None) -> DataFrame:
-    """Exact median of ``value`` per ``key`` (the mean of the two middle values
-    for an even count), NULL values ignored.  A NULL key is a group of its own.
+def middle_values(df: DataFrame, key: str, value: str, chunks: int | None = None) -> DataFrame:
+    """``key``, ``lower`` and ``upper`` (the two middle values in ascending order, equal
+    for an odd count) and ``n`` (how many values), NULL values ignored.  A NULL key is a
+    group of its own.
 
     ``percentile``/``median`` keep every distinct value of a group in one task;
     here equal values are counted first, so ties are one row; the position of
@@ -68,15 +69,22 @@ def exact_median(df: DataFrame, key: str, value: str, out: str = "median", chunk
     """
     values = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_ties"))
     positioned = running_total(values, key, [value], "_ties", "_pos", chunks)
-    counts = values.groupBy(F.col(key).alias("_counted")).agg(F.sum("_ties").alias("_n"))
+    counts = positioned.groupBy(F.col(key).alias("_counted")).agg(F.sum("_ties").alias("_n"))
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
-    middle = (
+    return (
         positioned.join(counts, F.col(key).eqNullSafe(F.col("_counted")))
         .groupBy(key)
         .agg(
-            F.min(F.when(F.col("_pos") >= lo, F.col(value))).alias("_lo"),
-            F.min(F.when(F.col("_pos") >= hi, F.col(value))).alias("_hi"),
+            F.min(F.when(F.col("_pos") >= lo, F.col(value))).alias("lower"),
+            F.min(F.when(F.col("_pos") >= hi, F.col(value))).alias("upper"),
+            F.max("_n").alias("n"),
         )
     )
-    return middle.select(key, ((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias(out))
+
+
+def exact_median(df: DataFrame, key: str, value: str, out: str = "median", chunks: int | None = None) -> DataFrame:
+    """Exact median of ``value`` per ``key``: the mean of the two middle values
+    (see :func:`middle_values`)."""
+    middle = middle_values(df, key, value, chunks)
+    return middle.select(key, ((F.col("lower") + F.col("upper")) / 2).cast("double").alias(out))

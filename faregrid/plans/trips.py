@@ -10,7 +10,9 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from faregrid.operators import fleet
 from faregrid.operators import trips as T
 from faregrid.operators.quality import DataTest, enforce_contract, gate, run_tests
 from faregrid.operators.staging import (
@@ -234,6 +236,24 @@ def feed_share_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
     return T.feed_share_by_borough(clean_unified(spark, source_dir), for_hire, zones(spark, source_dir))
 
 
+def peak_trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The least number of vehicles that each day needed, per feed."""
+    taxi = clean_unified(spark, source_dir)
+    for_hire = clean_for_hire(read_source(spark, source_dir, "fhv_tripdata")).withColumn("taxi_type", F.lit("FHV"))
+    times = ["taxi_type", "pickup_datetime", "dropoff_datetime"]
+    return fleet.peak_trips_under_way(taxi.select(*times).unionByName(for_hire.select(*times)))
+
+
+def route_fare_outliers(spark: SparkSession, source_dir: str, factor: float = 3) -> DataFrame:
+    """Trips charged more than ``factor`` times the usual fare of their route."""
+    return fleet.route_fare_outliers(clean_unified(spark, source_dir), factor)
+
+
+def pickup_demand_forecast(spark: SparkSession, source_dir: str, month: str = "2024-12") -> DataFrame:
+    """Pickups to expect per zone and hour of ``month``, beside those that took place."""
+    return fleet.pickup_demand_forecast(clean_unified(spark, source_dir), month)
+
+
 def total_amount_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Charged totals against the sum of their charges, per feed and month."""
     raws = {label: raw_feed(spark, source_dir, label) for label in ("YELLOW", "GREEN")}
