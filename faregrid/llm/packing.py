@@ -36,6 +36,10 @@ _CACHED = 120_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Names that stand for one token wherever a text holds them, with their ids.
+SPECIAL = {"<|endoftext|>": 50256}
+
+
 class _WhiteSpaceRun(Exception):
     """A space stands next to other white space."""
 
@@ -45,18 +49,17 @@ class TokenIds(dict):
 
     A byte-level BPE never joins a word to the space after it, so a text is cut
     before every single space and the parts are looked up here.  Texts in which
-    a space stands next to other white space are encoded in one go.  Names of
-    special tokens in a text are ordinary text.
+    a space stands next to other white space are encoded in one go.
     """
 
     def __init__(self, path: str):
         super().__init__()
         with open(path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
     def encode(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
 
     def __missing__(self, part: str) -> bytes:
         if not part or part[0].isspace() or part[-1].isspace():

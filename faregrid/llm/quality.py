@@ -48,7 +48,7 @@ class _Words(dict):
             shape = pattern.sub(by, shape)
         if len(self) >= _CACHED:
             self.clear()
-        found = self[word] = (crc32(word.lower().encode("utf-8", "replace")) >> (32 - BITS), shape[:8])
+        found = self[word] = (crc32(word.lower().encode("utf-8", "replace")) >> (32 - BITS), shape)
         return found
 
 
