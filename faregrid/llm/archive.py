@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _END = "\r\n"
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"  # as the format names it
 
 
 def _field(name: str, value: Column | str) -> Column:
@@ -53,6 +54,7 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 100, date: s
         _field("WARC-Date", date),
         _field("WARC-Target-URI", F.col("url")),
         _field("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
+        _field("WARC-Profile", F.when(revisit, _SAME_PAYLOAD)),
         _field("WARC-Refers-To", F.when(revisit, _record_id(F.col("first_id")))),
         _field("Content-Type", "text/html; charset=utf-8"),
         _field("Content-Length", F.when(revisit, 0).otherwise(F.col("bytes"))),

@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faregrid.llm.rows import ids_repeat, numbered
 from faregrid.operators.components import connected_components
 from faregrid.sources.tables import checkpoint_dir
 
@@ -180,10 +181,17 @@ def jaccard_links(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e
     ``threshold`` or more, copies included), ``group_id`` (smallest id reachable
     by links) and ``kept`` (whether that is its own).
 
-    ``docs`` needs ``doc_id``, unique, and ``text``; other columns are ignored.
-    A text that is NULL or has no words has no links.  Rows without an id are
-    left out.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A text that
+    is NULL or has no words has no links.  Rows that share an id are documents of
+    their own, each with its row.  Rows without an id are left out.
     """
+    if ids_repeat(docs, "doc_id"):
+        rows = numbered(docs.select("doc_id", "text"), "doc_id", "_row")
+        links = jaccard_links(rows.select(F.col("_row").alias("doc_id"), "text"), threshold, tolerance, loosely, block_docs)
+        for column in ("doc_id", "class_id", "group_id"):
+            named = rows.select(F.col("_row").alias(column), F.col("doc_id").alias("_id"))
+            links = links.join(named, column).drop(column).withColumnRenamed("_id", column)
+        return links.select("doc_id", "class_id", "n_links", "group_id", (F.col("group_id") == F.col("doc_id")).alias("kept"))
     spark = docs.sparkSession
     checkpoint_dir(spark)
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
@@ -291,3 +299,14 @@ def jaccard_links(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e
         F.coalesce("group_id", "doc_id").alias("group_id"),
         (F.coalesce("group_id", "doc_id") == F.col("doc_id")).alias("kept"),
     )
+
+
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """One document of each group of near-duplicates, the one with the smallest id, with all
+    columns.  Of rows that share this id too, one stays.  Rows without an id all stay."""
+    if not ids_repeat(docs, "doc_id"):
+        return docs.join(jaccard_links(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs.select(F.struct("*").alias("doc"), "doc_id"), "doc_id", "_row")
+    links = jaccard_links(rows.select(F.col("_row").alias("doc_id"), "doc.text"))
+    surplus = links.where("not kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(surplus, "_row", "left_anti").select("doc.*").union(docs.where("doc_id is null"))

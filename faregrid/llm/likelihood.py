@@ -138,8 +138,9 @@ def score_documents(
 ) -> DataFrame:
     """Score every text with a model of the texts that satisfy ``training``.
 
-    ``docs`` needs ``doc_id``, unique, and ``text``; NULL is an empty text, and
-    other columns are only seen by ``training``.  Columns: ``doc_id``,
+    ``docs`` needs ``doc_id`` and ``text``; NULL is an empty text, and other columns
+    are only seen by ``training``.  Rows that share an id are scored each on its
+    own.  Columns: ``doc_id``,
     ``n_tokens``, ``n_known`` (of these, seen in training), ``train_tokens``,
     ``base_score`` (log10 probability by word frequencies with one added) and
     ``score`` (log10 probability by the network).  All training texts are
@@ -169,16 +170,16 @@ def score_documents(
 
     scored = docs.select("doc_id", "text").mapInPandas(
         read, f"doc_id {id_type}, n_tokens long, n_known long, logs double, others double, n_others long, rare array<binary>, network double"
-    ).checkpoint()
+    ).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
 
     # Rare words by hash: eight bytes each, however long the word is.
-    looked_up = scored.select("doc_id", F.explode("rare").alias("word")).select("doc_id", F.xxhash64("word").alias("h")).groupBy("doc_id", "h").count()
+    looked_up = scored.select("_row", F.explode("rare").alias("word")).select("_row", F.xxhash64("word").alias("h")).groupBy("_row", "h").count()
     less_frequent = counts.select(F.xxhash64("word").alias("h"), "c")
-    found = looked_up.join(less_frequent, "h").groupBy("doc_id").agg(
+    found = looked_up.join(less_frequent, "h").groupBy("_row").agg(
         F.sum("count").alias("_known"), F.sum(F.col("count") * F.log10(F.col("c") + 1)).alias("_logs")
     )
     more, known = F.coalesce("_logs", F.lit(0.0)), F.coalesce("_known", F.lit(0))
-    return scored.drop("rare").join(found, "doc_id", "left").select(
+    return scored.drop("rare").join(found, "_row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + known).alias("n_known"), F.lit(vocabulary.total).cast("long").alias("train_tokens"),
         (F.col("logs") + more - F.col("n_tokens") * vocabulary.log_all).alias("base_score"),
         (F.col("network") + F.col("others") + more - F.col("n_others") * vocabulary.log_rest).alias("score"),

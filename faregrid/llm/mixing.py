@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from faregrid.sources.tables import checkpoint_dir
 
+BROADCAST_ENTRIES = 1 << 17  # about 10 MB
 WORD = r"[^\x20\x09-\x0D]++"
 MOST_COPIES = 3
 
@@ -116,7 +117,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: in
 
 
 def mixed_documents(
-    docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = 16, shard_words: int = 250_000, seed: int = 11, copy: str | None = None
+    docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = 16, shard_words: int = 250_000, seed: int = 11, copy: str | None = None,
+    broadcast_entries: int = BROADCAST_ENTRIES,
 ) -> DataFrame:
     """The mix itself, in whole documents: every row of ``docs``, all columns,
     as often (0 to 3 times) as the mix takes it.  A document counts in the last
@@ -124,7 +126,9 @@ def mixed_documents(
     ``copy`` names a column to add, which numbers the copies of a document from 1.
 
     Where the line ends is told by the place of its last document, so the texts
-    are joined with a few numbers per shard and are not shuffled.
+    are joined with a few numbers per shard.  Up to ``broadcast_entries`` shards
+    are sent to every executor, and the texts are not shuffled; more are joined
+    by source.  ``docs`` may have columns of any names.
     """
     lines = _lines(docs, weights, block, shard_words, seed)
     partly = F.col("_end") - F.col("size") / 2 < F.col("_rest")
@@ -134,10 +138,14 @@ def mixed_documents(
     shards = cuts.groupBy("source_key").agg(F.collect_list(F.struct("shard", "_rounds", "_last")).alias("_shards"), F.first("_source_size").alias("_source_size"))
     n = F.least(F.lit(4096), F.greatest(F.lit(1), F.ceil(F.col("_source_size") / shard_words)))
     by_shard = shards.select("source_key", n.alias("_n"), F.map_from_entries(F.transform("_shards", lambda x: F.struct(x["shard"], x))).alias("_cuts"))
+    by_shard = by_shard.checkpoint()
+    entries = by_shard.agg(F.sum(F.size("_cuts"))).first()[0] or 0
     cut = F.element_at("_cuts", shard_of(F.col("_n"), seed))
-    copies = F.when(word_count("text") > 0, cut["_rounds"] + F.coalesce((place(seed) <= cut["_last"]).cast("long"), F.lit(0))).otherwise(0)
-    # At most 4096 entries for each source.
-    joined = docs.withColumn("_key", _source_key("source")).join(F.broadcast(by_shard), F.col("_key") == F.col("source_key"))
-    return joined.withColumn("_copies", copies).where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(
-        *[docs[c] for c in docs.columns], *([F.col("_copy").cast("int").alias(copy)] if copy else [])
+    copies = F.when(F.col("_words") > 0, cut["_rounds"] + F.coalesce((F.col("_place") <= cut["_last"]).cast("long"), F.lit(0))).otherwise(0)
+    packed = docs.select(
+        F.struct("*").alias("_doc"), _source_key("source").alias("source_key"),
+        word_count("text").alias("_words"), F.col("doc_id"), place(seed).alias("_place"),
     )
+    joined = packed.join(F.broadcast(by_shard) if entries <= broadcast_entries else by_shard, "source_key")
+    taken = joined.select("_doc", F.explode(F.sequence(F.lit(1), F.when(copies > 0, copies))).alias("_copy"))
+    return taken.select("_doc.*", *([F.col("_copy").cast("int").alias(copy)] if copy else []))

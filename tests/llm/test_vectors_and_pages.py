@@ -76,4 +76,11 @@ def test_archive_round_trip(spark, tmp_path_factory, scratch_root):
         assert bytes(rows[page_id].payload) == payload and rows[page_id].payload_bytes == len(payload)
         assert rows[page_id].payload_digest == hashlib.sha256(payload).hexdigest()
     assert {i: (r.record_type, r.refers_to) for i, r in rows.items() if r.record_type == "revisit"} == {3: ("revisit", 1)}
+    assert [i for i, r in rows.items() if "\r\nWARC-Profile: " in r.header] == [3]
     assert spark.read.parquet(f"{folder}/payloads").count() == 3
+
+
+def test_equally_near_vectors_come_by_id(spark):
+    rows = spark.createDataFrame([(i, [1.0, float(i % 2)]) for i in range(40)], "vec_id long, embedding array<double>")
+    found = nearest.search(rows, F.col("vec_id") == 6, k=5).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(i, 0.0) for i in (0, 2, 4, 8, 10)]
