@@ -6,15 +6,16 @@ into balls: everything within half the threshold angle of a leader is linked to
 everything else there, so a group of any number of copies becomes one node with
 a centre and a radius.  The centres of a shard form a hierarchical navigable
 small-world graph: each layer holds a share of the nodes of the one below,
-linked to near ones, and a search descends through the layers with a beam.
+linked to near ones, and a search descends through the layers with a beam.  It
+starts from the best nodes of the small top layer.
 
 Every ball then asks every shard for balls within reach.  Angles obey the
 triangle inequality, so the radii often tell that all members of two balls are
 linked or that none are; only for the rest are members compared.  Links are
 counted, never listed, which keeps large groups linear.
 
-Beams are widened until they find vectors planted at the threshold angle often
-enough, and for every query whose beam holds nothing but balls in reach.
+Beams are widened until they find balls from queries planted as far away as a link
+can reach often enough, and for every query whose beam holds nothing but balls in reach.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ from faregrid.llm.vectors import matrix, unit, usable_vectors
 from faregrid.operators.components import connected_components
 from faregrid.sources.tables import checkpoint_dir
 
-LINKS = 12
+LINKS = 24
 LAYER_SHARE = 16
+TOP = 512  # a layer with at most so many nodes needs no links: queries are compared with all of them
+ENTRIES = 4
 _SLACK = 1e-7  # angles closer than this to a bound are compared exactly
 
 
@@ -99,9 +102,10 @@ class SmallWorld:
         self.vectors = np.ascontiguousarray(vectors, np.float32)
         order = np.random.default_rng(seed).permutation(len(vectors))
         self.layers = []  # (nodes, links between them), from the bottom up
-        while len(order):
+        while not self.layers or len(order) > TOP:
             self.layers.append((order, self._linked(order)))
-            order = order[: len(order) // LAYER_SHARE]
+            order = order[: -(-len(order) // LAYER_SHARE)]
+        self.top = order
 
     def _linked(self, nodes: np.ndarray) -> np.ndarray:
         """Links of a layer by node number: to near nodes in different directions, to
@@ -130,9 +134,11 @@ class SmallWorld:
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The best ``beam`` nodes found per query and their cosines."""
         queries = np.ascontiguousarray(queries, np.float32)
-        nodes = np.repeat(self.layers[-1][0][:1][None], len(queries), 0)
+        entries = min(ENTRIES, len(self.top))
+        near = queries @ self.vectors[self.top].T
+        nodes = self.top[np.argpartition(-near, entries - 1, axis=1)[:, :entries]]
         for depth, (members, links) in reversed(list(enumerate(self.layers))):
-            nodes, cosines = self._descend(queries, nodes, links, min(beam if depth == 0 else 4, len(members)))
+            nodes, cosines = self._descend(queries, nodes, links, min(beam if depth == 0 else ENTRIES, len(members)))
         return nodes, cosines
 
     def _descend(self, queries, entry, links, beam):
@@ -162,19 +168,20 @@ class SmallWorld:
             fresh = links[nodes[active, pick]]
         return nodes, cosines
 
-    def audited_beam(self, reach: float, recall: float, seed: int, planted: int = 256) -> int:
-        """Smallest beam (doubling from 16) that finds nodes from queries planted
-        at an angle of ``reach`` from them often enough."""
+    def audited_beam(self, reach: np.ndarray, recall: float, seed: int, planted: int = 1024) -> int:
+        """Smallest beam (growing by half from 16) that finds nodes from queries planted
+        at the angle ``reach`` of each often enough.  Nodes that reach further than the
+        others are audited on their own as well."""
         rng = np.random.default_rng(seed)
-        nodes = rng.integers(0, len(self.vectors), planted)
-        own = self.vectors[nodes].astype(np.float64)
-        side = rng.normal(size=own.shape)
-        side = unit(side - (side * own).sum(1, keepdims=True) * own + 1e-30)
-        queries, beam = np.cos(reach) * own + np.sin(reach) * side, 16
-        while beam < len(self.vectors):
-            if (self.search(queries, beam)[0] == nodes[:, None]).any(1).mean() >= recall:
-                break
-            beam *= 2
+        beam, far = 16, np.flatnonzero(reach > reach.min())
+        for nodes in filter(len, (np.arange(len(self.vectors)), far)):
+            nodes = rng.choice(nodes, planted)
+            own, away = self.vectors[nodes].astype(np.float64), reach[nodes, None]
+            side = rng.normal(size=own.shape)
+            side = unit(side - (side * own).sum(1, keepdims=True) * own + 1e-30)
+            queries = np.cos(away) * own + np.sin(away) * side
+            while beam < len(self.vectors) and (self.search(queries, beam)[0] == nodes[:, None]).any(1).mean() < recall:
+                beam += beam // 2
         return min(beam, len(self.vectors))
 
     def within(self, queries: np.ndarray, reach: np.ndarray, beam: int):
@@ -251,7 +258,7 @@ def _links(data: DataFrame, threshold: float, recall: float, shard_rows: int, se
         radius, own = there["radius"].to_numpy(), asking["radius"].to_numpy()
         graph = SmallWorld(v, seed)
         reach = limit + own + radius.max()
-        beam = graph.audited_beam(limit, recall, seed)
+        beam = graph.audited_beam(limit + np.where(radius > 0, radius + own.max(), 0), recall, seed)
         found = [none]
         for i, j in graph.within(q, reach, beam):
             once = asks[i] != ids[j]
