@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faregrid.llm.labelled import labelled_sample
+from faregrid.llm.labelled import labelled_texts
 from faregrid.sources.tables import checkpoint_dir
 
 #: Letters that a digit or symbol is used for.
@@ -44,6 +44,7 @@ _THRICE = re.compile(r"(.)\1\1")
 _TWICE = re.compile(r"(.)\1")
 _EDGES = ".,;:?\"'()[]{}<>#%&*_-~`=/\\"
 _CACHED = 60_000
+_COUNTED = 400_000
 # Costs (negative log probabilities) of the channel's edits.
 _SWAP, _SKIP, _UNSTUTTER, _UNDOUBLE, _KEEP_SYMBOL = 1.0, 1.5, 0.5, 4.0, 9.0
 
@@ -110,6 +111,7 @@ class WordReader(dict):
     def __init__(self, model: CharacterModel, known: frozenset | None = None):
         super().__init__()
         self.model, self.known = model, known
+        self.before: dict[str, tuple[int, ...]] = {}  # tokens of the last full cache
 
     def __reduce__(self):
         return WordReader, (self.model, self.known)
@@ -128,7 +130,11 @@ class WordReader(dict):
 
     def __missing__(self, token: str) -> tuple[int, ...]:
         if len(self) >= _CACHED:
+            self.before = dict(self)
             self.clear()
+        if token in self.before:
+            found = self[token] = self.before[token]
+            return found
         word = self.word(token)
         entries = _entries(word)
         if word.isalpha() and _TWICE.search(word):
@@ -185,8 +191,9 @@ class ToxicityModel:
         return F.pandas_udf(lambda texts: pd.Series([probability(t) for t in texts], dtype="float64"), "double")(text)
 
 
-def choose_lexicon(texts: list[np.ndarray], toxic: np.ndarray, matches: int = 4, share: float = 0.5) -> dict[int, float]:
+def choose_lexicon(texts: list[np.ndarray], toxic: np.ndarray, times: np.ndarray, matches: int = 4, share: float = 0.5) -> dict[int, float]:
     """Greedy cover of each toxic text by up to ``matches`` entries.
+    ``times`` tells how many texts hold the same entries.
 
     An entry qualifies if it occurs in at least 3 and 1% of the toxic texts and
     the lower bound (95%) of the share of toxic texts among those that hold it
@@ -194,45 +201,50 @@ def choose_lexicon(texts: list[np.ndarray], toxic: np.ndarray, matches: int = 4,
     the longest, most specific one wins and stands for the others.  An entry is
     refused if, in texts without any entry chosen before it, it mostly occurs in
     clean ones: then it only keeps company with abuse."""
-    least = max(3, int(toxic.sum()) // 100)
+    least = max(3, int(times[toxic].sum()) // 100)
     codes, which = np.unique(np.concatenate([np.empty(0, np.int64), *texts]), return_inverse=True)
     doc = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    bad = np.bincount(which[toxic[doc]], minlength=len(codes))
-    n = np.bincount(which, minlength=len(codes))
+
+    def count(some=slice(None)) -> np.ndarray:
+        return np.bincount(which[some], times[doc[some]], len(codes))
+
+    bad, n = count(toxic[doc]), count()
     rate, z2 = bad / np.maximum(n, 1), 1.96**2
     bound = (rate + z2 / (2 * n) - 1.96 * np.sqrt(rate * (1 - rate) / n + z2 / (4 * n * n))) / (1 + z2 / n) if len(codes) else rate
     usable = (bound >= share) & (bad >= least)
-    seen = np.bincount(which[~toxic[doc]], minlength=len(codes))
+    seen = n - bad
     keep = usable[which] & toxic[doc]
     which, doc = which[keep], doc[keep]
     lexicon: dict[int, float] = {}
     matched = np.zeros(len(texts), int)
     while len(which):
-        gain = np.bincount(which, minlength=len(codes)) * bound
+        gain = count() * bound
         best = max(np.flatnonzero(gain >= gain.max() * 0.999), key=lambda k: codes[k] & 7)
-        if np.count_nonzero(which == best) < least:
-            break
         held = doc[which == best]
-        if seen[best] > np.count_nonzero(matched[held] == 0):
+        if times[held].sum() < least:
+            break
+        if seen[best] > times[held][matched[held] == 0].sum():
             which, doc = which[which != best], doc[which != best]
             continue
         lexicon[int(codes[best])] = float((bad[best] + 0.5) / (n[best] + 1))
         matched[held] += 1
         # Entries that hardly ever occur without this one say the same thing.
-        same = np.bincount(which[np.isin(doc, held)], minlength=len(codes)) >= 0.95 * np.maximum(np.bincount(which, minlength=len(codes)), 1)
+        same = count(np.isin(doc, held)) >= 0.95 * np.maximum(count(), 1)
         left = ~same[which] & (matched[doc] < matches) & (which != best)
         which, doc = which[left], doc[left]
     return lexicon
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 12_000) -> ToxicityModel:
-    """Fit to at most ``max_rows`` labelled documents (see ``labelled_sample``).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
+    """Fit to all labelled documents.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` ``doc_id`` and ``label``;
-    other columns are ignored.  Repeated texts count once.
+    other columns are ignored.  Repeated texts count once.  Tasks read the texts;
+    the driver gets letter trigrams, the entries that at least 1% of the toxic texts
+    hold, and how many texts hold the same telling ones.
     """
     checkpoint_dir(docs.sparkSession)
-    sample = labelled_sample(docs, labels, label, max_rows).dropDuplicates().checkpoint()
+    learned = labelled_texts(docs, labels, label).dropDuplicates().checkpoint()
 
     def spelled(batches):
         """Letter trigrams of the plain words, once for each text and word."""
@@ -245,33 +257,40 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_r
                         grams.update(w[i : i + 3] for i in range(len(w) - 2))
         yield pd.DataFrame({"gram": list(grams), "n": list(grams.values())})
 
-    counted = sample.mapInPandas(spelled, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counted = learned.mapInPandas(spelled, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     characters = CharacterModel({r.gram: r.n for r in counted.collect()})
-    reader = WordReader(characters)
+    least = max(3, learned.where("y = 1").count() // 100)
 
-    def occurring(batches):
-        """Entries with the number of texts and of toxic texts that hold them."""
-        n, bad = Counter(), Counter()
-        for b in batches:
-            for text, y in zip(b["text"], b["y"]):
-                found = reader.text_entries(text)
-                n.update(found)
-                if y:
-                    bad.update(found)
-        yield pd.DataFrame({"entry": list(n), "n": list(n.values()), "bad": [bad[e] for e in n]})
+    def holders(texts: DataFrame, reader: WordReader) -> DataFrame:
+        """Entries that at least ``least`` texts hold, with the number of these."""
+
+        def occurring(batches):
+            n: Counter = Counter()
+            for b in batches:
+                for text in b["text"]:
+                    n.update(reader.text_entries(text))
+                    if len(n) >= _COUNTED:
+                        yield pd.DataFrame({"entry": list(n), "n": list(n.values())})
+                        n.clear()
+            yield pd.DataFrame({"entry": list(n), "n": list(n.values())})
+
+        return texts.mapInPandas(occurring, "entry long, n long").groupBy("entry").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
     # Only what occurs mostly in toxic texts can enter the lexicon.
-    telling = sample.mapInPandas(occurring, "entry long, n long, bad long").groupBy("entry").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).where("bad >= 3 and 2 * bad >= n")
-    candidates = WordReader(characters, frozenset(r.entry for r in telling.select("entry").collect()))
+    bad = {r.entry: r.n for r in holders(learned.where("y = 1"), WordReader(characters)).collect()}
+    clean = {r.entry: r.n for r in holders(learned.where("y = 0"), WordReader(characters, frozenset(bad))).collect()}
+    candidates = WordReader(characters, frozenset(e for e, n in bad.items() if n >= clean.get(e, 0)))
 
     def entries(batches):
         for b in batches:
             yield pd.DataFrame({"entries": [np.array(sorted(candidates.text_entries(t)), np.int64).tobytes() for t in b["text"]], "y": b["y"]})
 
-    rows = sorted((bytes(r.entries), r.y) for r in sample.mapInPandas(entries, "entries binary, y int").collect())
-    toxic = np.array([y == 1 for _, y in rows], bool)
-    texts = [np.frombuffer(e, np.int64) for e, _ in rows]
-    lexicon = choose_lexicon(texts, toxic)
+    alike = learned.mapInPandas(entries, "entries binary, y int").groupBy("entries", "y").count()
+    rows = sorted((bytes(r.entries), r.y, r["count"]) for r in alike.collect())
+    times = np.array([n for *_, n in rows], np.int64)
+    toxic = np.array([y == 1 for _, y, _ in rows], bool)
+    texts = [np.frombuffer(e, np.int64) for e, *_ in rows]
+    lexicon = choose_lexicon(texts, toxic, times)
     codes = np.array(sorted(lexicon), np.int64)
     rest = np.array([not np.isin(t, codes).any() for t in texts], bool)
-    return ToxicityModel(characters, lexicon, float((toxic[rest].sum() + 0.5) / (rest.sum() + 5)))
+    return ToxicityModel(characters, lexicon, float((times[rest & toxic].sum() + 0.5) / (times[rest].sum() + 5)))

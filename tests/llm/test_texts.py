@@ -59,6 +59,15 @@ def test_toxicity_sees_through_disguises(spark):
     assert [s >= 0.3 for s in scores] == [True, True, True, False, False, False]
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """Made-up texts, every 25th with an insult."""
+    insult = F.when(F.col("id") % 25 == 0, " nitwit").otherwise("")
+    docs = spark.range(12_500).select(F.col("id").alias("doc_id"), F.concat(F.lit("garden "), "id", insult).alias("text"))
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 25 == 0).cast("int").alias("toxic")))
+    assert model.lexicon == {toxicity._entry("nitwit", 7): 500.5 / 501}
+    assert model.otherwise == 0.5 / 12_005
+
+
 def test_long_and_doubled_insults_are_found(spark):
     """The insults are made up for the test; the doubled letter occurs in no labelled text."""
     docs = made_up_docs(spark).withColumn("text", F.regexp_replace("text", "blockhead", "thunderingblockheadedness"))
