@@ -1,4 +1,4 @@
-"""Labelled documents to train on: all of them or a bounded sample."""
+"""Labelled documents to train on."""
 
 from __future__ import annotations
 
@@ -11,29 +11,13 @@ def crc_fold(doc_id: Column | str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % folds
 
 
-def _known(labels: DataFrame, label: str) -> DataFrame:
-    known = labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("y"))
-    return known.where(F.col("_id").isNotNull() & F.col("y").isin(0, 1))
-
-
-def _with_texts(docs: DataFrame, known: DataFrame) -> DataFrame:
-    texts = docs.select(F.col("doc_id").alias("_doc"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(known, F.col("_doc") == F.col("_id")).select("text", "y")
-
-
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """All labelled texts as ``(text, y)``.
+    """All labelled texts as ``(id, text, y)``.
 
-    Rows without an id or a label are not used; a NULL text counts as empty.
+    Rows without an id or a label are not used; a NULL text counts as empty.  Labels
+    grow with the texts, so both are sorted and neither is broadcast.
     """
-    return _with_texts(docs, _known(labels, label))
-
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """Up to ``max_rows`` of the ``labelled_texts``, chosen by a hash of
-    the id, so the choice does not depend on file order or partitioning.
-
-    The chosen ids are few by construction, which is what allows the broadcast.
-    """
-    chosen = _known(labels, label).orderBy(F.xxhash64("_id"), "_id", "y").limit(max_rows)
-    return _with_texts(docs, F.broadcast(chosen))
+    known = labels.select(F.col("doc_id").alias("id"), F.col(label).cast("int").alias("y"))
+    known = known.where(F.col("id").isNotNull() & F.col("y").isin(0, 1))
+    texts = docs.select(F.col("doc_id").alias("_doc"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.join(known.hint("merge"), F.col("_doc") == F.col("id")).select("id", "text", "y")

@@ -12,7 +12,8 @@ of n-gram are used:
 Each indicator is scaled by the log ratio of its rates in the two classes, and
 a hinge-loss model is fitted to the scaled indicators by dual coordinate
 descent.  Margins become probabilities through a logistic curve fitted on rows
-that the model has not seen.
+that the model has not seen.  Many texts are dealt into parts, each part fits a
+model of its own, and these are averaged.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faregrid.llm.labelled import labelled_sample
+from faregrid.llm.labelled import labelled_texts
+from faregrid.sources.tables import checkpoint_dir
 
 BITS = 18
 _KINDS = ((re.compile(r"[^\W\d_]+"), None), (re.compile(r"\d+"), "0"), (re.compile(r"([^\w])\1+"), r"\1"))
@@ -153,37 +155,77 @@ class QualityModel:
         return F.pandas_udf(scores, "double")(text)
 
 
+def _fit_part(grams: list[np.ndarray], y: np.ndarray, scale: np.ndarray, c: float, epochs: int, seed: int) -> QualityModel:
+    """Weights from three quarters of some rows, the logistic curve from the others."""
+    held = np.random.default_rng(seed).random(len(y)) < 0.25
+    if len(set(y[held])) < 2 or len(set(y[~held])) < 2:
+        held = np.zeros(len(y), bool)
+    fitted = np.flatnonzero(~held)
+    w, bias = dual_coordinate_descent([grams[i] for i in fitted], 2.0 * y[fitted] - 1, scale, c, epochs, seed)
+    model = QualityModel(float(y.mean()), scale.astype(np.float32), w.astype(np.float32), bias)
+    unseen = np.flatnonzero(held) if held.any() else fitted
+    model.slope, model.intercept = logistic_curve(np.array([model.margin(grams[i]) for i in unseen]), y[unseen])
+    return model
+
+
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 12_000, c: float = 1.0, epochs: int = 12, seed: int = 7
+    docs: DataFrame, labels: DataFrame, label: str = "quality", part_rows: int = 12_000, c: float = 1.0, epochs: int = 12, seed: int = 7
 ) -> QualityModel:
-    """Fit to at most ``max_rows`` labelled documents (see ``labelled_sample``).
+    """Fit to all labelled documents, in parts of about ``part_rows``.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` ``doc_id`` and ``label``;
-    other columns are ignored.  Repeated rows simply count again.
+    other columns are ignored.  Repeated rows simply count again.  Tasks read the
+    texts and fit the parts; the driver gets counts and averages per n-gram.
     """
+    checkpoint_dir(docs.sparkSession)
 
     def indicators(batches):
         for b in batches:
-            yield pd.DataFrame({"grams": [ngram_indicators(t).tobytes() for t in b["text"]], "y": b["y"]})
-
-    sample = labelled_sample(docs, labels, label, max_rows).mapInPandas(indicators, "grams binary, y int").collect()
-    rows = sorted((bytes(r.grams), r.y) for r in sample)  # the fit does not depend on arrival order
-    y = np.array([r[1] for r in rows])
-    if len(set(y)) < 2:
-        return QualityModel(prior=float((y.sum() + 1) / (len(y) + 2)))
-    grams = [np.frombuffer(r[0], np.int32) for r in rows]
+            yield pd.DataFrame({"place": b["place"], "grams": [ngram_indicators(t).tobytes() for t in b["text"]], "y": b["y"]})
+
+    texts = labelled_texts(docs, labels, label).select(F.xxhash64("id").alias("place"), "text", "y")
+    learned = texts.mapInPandas(indicators, "place long, grams binary, y int").checkpoint()
+    rows = np.zeros(2, np.int64)
+    for r in learned.groupBy("y").count().collect():
+        rows[r.y] = r["count"]
+    prior = QualityModel(prior=float((rows[1] + 1) / (rows.sum() + 2)))
+    if not rows.all():
+        return prior
+
+    def holders(batches):
+        n = np.zeros((2, 1 << BITS), np.int64)
+        for b in batches:
+            for g, y in zip(b["grams"], b["y"]):
+                n[y, np.frombuffer(g, np.int32)] += 1
+        found = np.flatnonzero(n.any(0))
+        yield pd.DataFrame({"gram": found, "junk": n[0, found], "good": n[1, found]})
+
+    held = learned.select("grams", "y").mapInPandas(holders, "gram int, junk long, good long")
+    held = held.groupBy("gram").agg(F.sum("junk").alias("junk"), F.sum("good").alias("good")).toPandas()
     counts = np.ones((2, 1 << BITS))
-    for g, k in zip(grams, y):
-        counts[k, g] += 1
-    rates = counts / (np.bincount(y, minlength=2)[:, None] + 2)
+    counts[:, held["gram"]] += held[["junk", "good"]].to_numpy().T
+    rates = counts / (rows[:, None] + 2)
     scale = np.log(rates[1] / rates[0])
     scale[counts.sum(0) < 5] = 0.0  # seen in fewer than three texts
-    held = np.random.default_rng(seed).random(len(y)) < 0.25
-    if len(set(y[held])) < 2 or len(set(y[~held])) < 2:
-        held = np.zeros(len(y), bool)
-    fitted = np.flatnonzero(~held)
-    w, bias = dual_coordinate_descent([grams[i] for i in fitted], 2.0 * y[fitted] - 1, scale, c, epochs, seed)
-    model = QualityModel(float(y.mean()), scale.astype(np.float32), w.astype(np.float32), bias)
-    unseen = np.flatnonzero(held) if held.any() else fitted
-    model.slope, model.intercept = logistic_curve(np.array([model.margin(grams[i]) for i in unseen]), y[unseen])
-    return model
+
+    def fitted(part: pd.DataFrame) -> pd.DataFrame:
+        """Non-zero weights by n-gram, then bias, slope and intercept as -1, -2 and -3."""
+        part = sorted(zip(part["grams"], part["y"]))  # the fit does not depend on arrival order
+        y = np.array([k for _, k in part])
+        if len(set(y)) < 2:
+            return pd.DataFrame({"gram": [], "value": []})
+        model = _fit_part([np.frombuffer(g, np.int32) for g, _ in part], y, scale, c, epochs, seed)
+        found = np.flatnonzero(model.weights)
+        values = np.concatenate([model.weights[found].astype(float), [model.bias, model.slope, model.intercept]])
+        return pd.DataFrame({"gram": np.concatenate([found, [-1, -2, -3]]), "value": values})
+
+    parts = F.lit(-(-int(rows.sum()) // part_rows))
+    models = learned.groupBy(F.pmod("place", parts).alias("part")).applyInPandas(fitted, "gram int, value double")
+    total = models.groupBy("gram").agg(F.sum("value").alias("value"), F.count("value").alias("n")).toPandas().set_index("gram")
+    if total.empty:  # no part holds both classes
+        return prior
+    mean = total["value"] / total["n"][-1]
+    weights = np.zeros(1 << BITS, np.float32)
+    found = mean.index[mean.index >= 0]
+    weights[found] = mean[found]
+    return QualityModel(float(rows[1] / rows.sum()), scale.astype(np.float32), weights, float(mean[-1]), float(mean[-2]), float(mean[-3]))

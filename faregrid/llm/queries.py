@@ -39,7 +39,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of good quality per document, learned on four of five folds."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     held_out = crc_fold("doc_id", 5) == 0
-    model = quality.fit_quality(docs, labels.where(~held_out))
+    model = quality.fit_quality(docs.where(~held_out), labels.where(~held_out))
     return _judged(docs, held_out, model.score("text"))
 
 
@@ -47,7 +47,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of toxicity per document, learned on three of four folds."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     held_out = crc_fold("doc_id", 4) == 2
-    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    model = toxicity.fit_toxicity(docs.where(~held_out), labels.where(~held_out))
     return _judged(docs, held_out, model.score("text"))
 
 

@@ -244,7 +244,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> To
     hold, and how many texts hold the same telling ones.
     """
     checkpoint_dir(docs.sparkSession)
-    learned = labelled_texts(docs, labels, label).dropDuplicates().checkpoint()
+    learned = labelled_texts(docs, labels, label).select("text", "y").dropDuplicates().checkpoint()
 
     def spelled(batches):
         """Letter trigrams of the plain words, once for each text and word."""

@@ -44,6 +44,20 @@ def test_quality_separates_junk_on_unseen_texts(spark):
     assert len(odd) == 4 and all(0 <= r.p <= 1 for r in odd)
 
 
+def test_quality_learns_from_every_labelled_text(spark):
+    """Made-up texts; the word of each junk text occurs in three texts only, which one part of the
+    rows cannot show."""
+    k = (F.col("id") / 3).cast("long")
+    docs = spark.range(12_600).select(F.col("id").alias("doc_id"), F.concat(F.lit("garden word"), k.cast("string")).alias("text"))
+    labels = docs.select("doc_id", ((F.col("doc_id") / 3).cast("long") % 2).cast("int").alias("quality"))
+    model = quality.fit_quality(docs, labels)
+    grams = [quality._words[f"word{i}"][0] for i in range(4200)]
+    assert np.count_nonzero(model.scale[grams]) >= 4150  # words of both classes may share a hash
+    parted = quality.fit_quality(made_up_docs(spark), labels_of(made_up_docs(spark)), part_rows=80)
+    rows = made_up_docs(spark).where("doc_id < 1000").select("doc_id", parted.score("text").alias("p")).collect()
+    assert all((r.p >= 0.3) == (r.doc_id % 4 != 0) for r in rows)
+
+
 def test_models_without_labels_score_every_text(spark):
     docs = made_up_docs(spark, 5)
     none = labels_of(docs).limit(0)
