@@ -95,22 +95,62 @@ def restore(token: str, model: CharacterModel) -> str:
     return min((cost + model.cost(two, "$"), text) for two, (cost, text) in paths.items())[1]
 
 
+class _Heads(dict):
+    """First three letters of a word -> the upper half of its entries' codes."""
+
+    def __missing__(self, letters: str) -> int:
+        if len(self) >= _CACHED:
+            self.clear()
+        found = self[letters] = crc32(letters.encode("utf-8", "replace")) >> 1
+        return found
+
+
+_heads = _Heads()
+
+
 def _entry(word: str, kind: int) -> int:
-    """Code of a lexicon entry; the last three bits tell what kind it is."""
-    return crc32(word.encode("utf-8", "replace")) & ~7 | kind
+    """Code of a lexicon entry; the upper half tells how it begins, the last three bits
+    what kind it is."""
+    return _heads[word[:3]] << 32 | crc32(word.encode("utf-8", "replace")) & ~7 | kind
 
 
 def _entries(word: str) -> tuple[int, ...]:
     return (_entry(word, 7), *(_entry(word[:n], n - BEGINNINGS[0]) for n in BEGINNINGS if len(word) >= n))
 
 
+def _undoubled(letters: str) -> set[str]:
+    """What is left of some letters if any of those that repeat the one before are dropped."""
+    left = {letters[:1]}
+    for before, c in zip(letters, letters[1:]):
+        left = {x + c for x in left} | (left if c == before else set())
+    return left
+
+
+class _Telling(dict):
+    """First six letters of a plain word -> whether it may hold an entry with one of these
+    ``heads``, however it is restored."""
+
+    def __init__(self, heads):
+        super().__init__()
+        self.heads = frozenset(heads)
+
+    def __missing__(self, letters: str) -> bool:
+        if len(self) >= _CACHED:
+            self.clear()
+        # Unless a letter stands three times, six letters leave three or more.
+        found = self[letters] = bool(_THRICE.search(letters)) or any(_heads[x[:3]] in self.heads for x in _undoubled(letters))
+        return found
+
+
 class WordReader(dict):
     """Token -> lexicon entries of its restored word, worked out once per
-    distinct token; ``text_entries`` gives those of a whole text."""
+    distinct token; ``text_entries`` gives those of a whole text.  If only ``known``
+    entries count, plain words that begin like none of them are passed over."""
 
     def __init__(self, model: CharacterModel, known: frozenset | None = None):
         super().__init__()
         self.model, self.known = model, known
+        self.telling = None if known is None else _Telling(e >> 32 for e in known)
         self.before: dict[str, tuple[int, ...]] = {}  # tokens of the last full cache
 
     def __reduce__(self):
@@ -135,6 +175,10 @@ class WordReader(dict):
         if token in self.before:
             found = self[token] = self.before[token]
             return found
+        plain = token.strip(_EDGES + "!")
+        if self.telling is not None and plain.isalpha() and not self.telling[plain[:6]]:
+            found = self[token] = ()
+            return found
         word = self.word(token)
         entries = _entries(word)
         if word.isalpha() and _TWICE.search(word):
@@ -145,8 +189,10 @@ class WordReader(dict):
     def text_entries(self, text: str | None) -> set[int]:
         text = (text or "").lower()
         found: set[int] = set()
-        for token in set(text.split()):
-            found.update(self[token])
+        tokens = set(text.split())
+        if self.telling is not None:
+            tokens = [t for t in tokens if not t.isalpha() or self.telling[t[:6]]]
+        found.update(*map(self.__getitem__, tokens))
         for m in _APART.finditer(text):
             if len(set(m[0])) > 3:  # else one letter and its separator, over and over
                 joined = restore(re.sub(r"[ ._*-]", "", m[0]), self.model)
@@ -249,12 +295,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> To
     def spelled(batches):
         """Letter trigrams of the plain words, once for each text and word."""
         grams: Counter = Counter()
+        words: Counter = Counter()
+
+        def spell():
+            for w, n in words.items():
+                if w.isalpha() and not _THRICE.search(w):
+                    w = f"^^{w}$"
+                    for i in range(len(w) - 2):
+                        grams[w[i : i + 3]] += n
+            words.clear()
+
         for b in batches:
             for t in b["text"]:
-                for w in {w.strip(_EDGES + "!") for w in t.lower().split()}:
-                    if w.isalpha() and not _THRICE.search(w):
-                        w = f"^^{w}$"
-                        grams.update(w[i : i + 3] for i in range(len(w) - 2))
+                words.update({w.strip(_EDGES + "!") for w in set(t.lower().split())})
+                if len(words) >= _COUNTED:
+                    spell()
+        spell()
         yield pd.DataFrame({"gram": list(grams), "n": list(grams.values())})
 
     counted = learned.mapInPandas(spelled, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
