@@ -138,7 +138,7 @@ class QualityModel:
     intercept: float = 0.0
 
     def margin(self, grams: np.ndarray) -> float:
-        return float(self.weights[grams] @ _unit(self.scale[grams]) + self.bias)
+        return float(self.weights[grams] @ _unit(self.scale[grams])) + self.bias
 
     def probability(self, text: str | None) -> float:
         if self.weights is None:
