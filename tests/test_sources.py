@@ -188,3 +188,18 @@ def test_files_with_differing_schemas_are_read_in_few_jobs_and_scans(spark, tmp_
     assert [f.count() for f in parquet] == [6, 6]
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         schema_groups(spark, [str(tmp_path / "none.parquet")], "parquet")
+
+
+def test_files_are_added_without_sorting_rows_by_folder(spark, warehouse_root, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, during, add = spark.conf.get(setting), [], Warehouse._add
+
+    def watched(self, name, write):
+        during.append(int(spark.conf.get(setting)))
+        return add(self, name, write)
+
+    monkeypatch.setattr(Warehouse, "_add", watched)
+    files = spark.range(200).selectExpr("id", "concat('file', id % 50) as source_file")  # more than are open at a time
+    added = Warehouse(spark, warehouse_root).append_files(files, "many_files", "source_file")
+    assert sorted(map(tuple, added.collect())) == sorted(map(tuple, files.collect()))
+    assert during[0] > 0 and spark.conf.get(setting) == before
