@@ -18,12 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# The name of a stored file in a path; a folder of parts may be a partition folder.
-STORED_NAME = r"([^/=]+)(?:/part-[^/]*)?$"
+def stored_path():
+    """Path of the file that a row was read from; that of the folder if it is stored in parts."""
+    path = F.col("_metadata.file_path")
+    last = F.substring_index(path, "/", -1)
+    return F.when(last.startswith("part-"), F.left(path, F.length(path) - F.length(last) - 1)).otherwise(path)
 
 
 def stored_name():
-    return F.regexp_extract(F.col("_metadata.file_path"), STORED_NAME, 1)
+    """The last step of ``stored_path``; of a partition folder, its value.  Evaluated for every
+    row, so without regular expressions, which take longer than reading the row."""
+    return F.substring_index(F.substring_index(stored_path(), "/", -1), "=", -1)
 
 
 def read_trip_files(spark: SparkSession, paths: list[str], file_format: str) -> DataFrame:
@@ -65,12 +70,13 @@ def read_local_files(spark: SparkSession, paths: list[str]) -> dict[str, DataFra
 
 
 def _first_lines(spark: SparkSession, paths: list[str]) -> dict[str, str]:
-    """The first line of each text file, or of a folder's first part, found in one pass."""
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    file = F.regexp_replace("_metadata.file_path", "/part-[^/]*$", "")
-    lines = spark.read.text(paths).select(file.alias("file"), place.alias("place"), "value")
-    lines = lines.groupBy("file").agg(F.min_by("value", "place").alias("line"))
-    return {unquote(urlsplit(r.file).path): r.line for r in lines.collect()}  # one row per file
+    """The first line of each text file, or of one of a folder's parts.  Lines are numbered
+    first and then picked by number, as finding the texts themselves would sort them all."""
+    start = F.col("_metadata.file_block_start").alias("start")
+    lines = spark.read.text(paths).select(stored_path().alias("file"), start, F.monotonically_increasing_id().alias("n"), "value")
+    first = {r.n: r.file for r in lines.where("start = 0").groupBy("file").agg(F.min("n").alias("n")).collect()}  # one row per file
+    picked = lines.where(F.col("n").isin(list(first))).select("n", "value").collect()
+    return {unquote(urlsplit(first[r.n]).path): r.value for r in picked}
 
 
 def _agreeing(spark: SparkSession, paths: list[str]) -> list[DataFrame]:

@@ -203,3 +203,21 @@ def test_files_are_added_without_sorting_rows_by_folder(spark, warehouse_root, m
     added = Warehouse(spark, warehouse_root).append_files(files, "many_files", "source_file")
     assert sorted(map(tuple, added.collect())) == sorted(map(tuple, files.collect()))
     assert during[0] > 0 and spark.conf.get(setting) == before
+
+
+def test_names_of_stored_files_come_without_regular_expressions(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("a\n1\n")
+    for folder in ("file=parts.csv", "folder.csv"):
+        (tmp_path / folder).mkdir()
+        for part in ("part-0.csv", "part-1.csv"):
+            (tmp_path / folder / part).write_text("a\n1\n")
+    [rows] = schema_groups(spark, [str(tmp_path / n) for n in ("plain.csv", "file=parts.csv", "folder.csv")], "csv")
+    assert sorted(r.source_file for r in rows.collect()) == ["folder.csv"] * 2 + ["parts.csv"] * 2 + ["plain.csv"]
+    assert "regexp" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_loads_are_written_by_compiled_code(spark, warehouse_root):
+    setting, during = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(setting)
+    Warehouse(spark, warehouse_root)._add("compiled", lambda folder: (during.append(spark.conf.get(setting)), spark.range(1).write.parquet(f"{folder}/load=1")))
+    assert during == ["8000"] and spark.conf.get(setting) == before
