@@ -24,9 +24,10 @@ def split_line(line: Column) -> Column:
     """The fields of a CSV line, without their quotes."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1)
     quoted = r'^"(.*)"$'
-    return F.transform(
+    unquoted = F.transform(
         fields, lambda f: F.when(f.rlike(quoted), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
     )
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",", -1))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -53,21 +54,23 @@ def trip_lines(lines: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:
     A line is damaged if it has more or fewer fields than its header or holds a
     number or time that cannot be read; so is every line of a file without a
     header.  An empty field is NULL, and so is a column that the file lacks.
+
+    Each header is split once, for its file.  ``explode`` gives one row for each line; a
+    filter on ``damaged`` would otherwise split the line anew for every column it reads.
     """
+    columns = [(raw, kind) for _, raw, kind in feed.columns]
+    names = split_line(F.lower("header"))
+    places = F.array(*[F.array_position(names, F.lit(raw.lower())).cast("int") for raw, _ in columns])
     split = (
         lines.where(~F.col("line").startswith(HEADER_START))
-        .join(headers, "source_file", "left")
-        .select("source_file", "line", split_line(F.col("line")).alias("_fields"), split_line(F.lower("header")).alias("_names"))
+        .join(headers.select("source_file", places.alias("_places"), F.size(names).alias("_width")), "source_file", "left")
+        .select("source_file", "line", "_places", "_width", F.explode(F.array(split_line(F.col("line")))).alias("_fields"))
     )
-    columns = [(raw, kind) for _, raw, kind in feed.columns]
     values = split.select(
         "*",
-        *[
-            F.nullif(F.get("_fields", F.array_position("_names", F.lit(raw.lower())).cast("int") - 1), F.lit("")).alias(raw)
-            for raw, _ in columns
-        ],
+        *[F.nullif(F.get("_fields", F.get("_places", F.lit(i)) - 1), F.lit("")).alias(raw) for i, (raw, _) in enumerate(columns)],
     )
-    intact = F.size("_fields") == F.size("_names")
+    intact = F.size("_fields") == F.col("_width")
     for raw, kind in columns:
         intact = intact & (F.col(raw).isNull() | _readable(F.col(raw), raw, kind))
     return values.select(

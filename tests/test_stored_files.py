@@ -6,7 +6,9 @@ import datetime as dt
 
 import pytest
 
+from faregrid.operators.csv_lines import file_headers, trip_lines
 from faregrid.operators.quality import DataTestFailed
+from faregrid.operators.staging import YELLOW
 from faregrid.plans import ingest, seeds, trips
 from faregrid.sources.tables import Warehouse
 from tests.conftest import data_dir
@@ -103,3 +105,11 @@ def test_a_repeated_seed_key_replaces_no_table(spark, tmp_path, warehouse_root):
     with pytest.raises(DataTestFailed):
         seeds.load_seeds_from_csv(spark, str(tmp_path), warehouse_root)
     assert Warehouse(spark, warehouse_root).latest_version("taxi_zones") is None
+
+
+def test_a_filter_on_damage_splits_each_line_once(spark):
+    lines = spark.createDataFrame([("f.csv", OLD), ("f.csv", GOOD), ("f.csv", GOOD + ",1")], "source_file string, line string")
+    damaged = trip_lines(lines, file_headers(lines), YELLOW).where("damaged")
+    assert [r.line for r in damaged.collect()] == [GOOD + ",1"]
+    plan = damaged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(concat(,, line") == 1
