@@ -52,14 +52,18 @@ def ingest_files(
     appended.
     """
     stamp = ntz(load_time(now))
-    table_of = route_table(next(c for c in files.columns if c.lower() == "source_file"))
-    tables = [r[0] for r in files.select(table_of.alias("t")).distinct().collect()]  # one row per feed
-    if None in tables:
+    name = F.col(next(c for c in files.columns if c.lower() == "source_file"))
+    offered = files.select(name.alias("file")).distinct().select("file", route_table("file").alias("table_name"))
+    names: dict[str | None, list[str]] = {}
+    for r in offered.collect():  # one row per published file
+        names.setdefault(r.table_name, []).append(r.file)
+    if None in names:
         raise ValueError("some rows have no source_file, so their raw table is unknown")
     wh = warehouse(spark, warehouse_root)
     written = []
-    for table in sorted(tables):
-        rows = raw_rows(files.where(table_of == table), stamp, integer_columns(table))
+    for table in sorted(names):
+        of_table = files.where(name.isin(names[table])) if len(names) > 1 else files
+        rows = raw_rows(of_table, stamp, integer_columns(table))
         written.append(_append(wh, rows, table, once))
     return _union_by_name(written) if written else raw_rows(files, stamp).limit(0)
 
