@@ -40,6 +40,7 @@ LOOKALIKES = {
 }
 BEGINNINGS = range(4, 8)
 _APART = re.compile(r"(?<![^\s])(?:\S[ ._*-]){3,}\S(?![^\s.,;:!?])")
+_SINGLES = re.compile(r"[ ._*-]\S[ ._*-]\S[ ._*-]")  # within all that is written apart, and faster to look for
 _THRICE = re.compile(r"(.)\1\1")
 _TWICE = re.compile(r"(.)\1")
 _EDGES = ".,;:?\"'()[]{}<>#%&*_-~`=/\\"
@@ -74,24 +75,43 @@ class CharacterModel:
         return self.costs[gram]
 
 
+def _read(paths: dict[str, tuple[float, str]], options: list[tuple[str, float]], model: CharacterModel) -> dict[str, tuple[float, str]]:
+    """Cheapest path to each pair of last letters after one more character, given what it may stand for."""
+    reached: dict[str, tuple[float, str]] = {}
+    for two, (cost, text) in paths.items():
+        for letter, edit in options:
+            state = two[1] + letter if letter else two
+            total = cost + edit + (model.cost(two, letter) if letter else 0.0)
+            if state not in reached or total < reached[state][0]:
+                reached[state] = (total, text + letter)
+    return reached
+
+
 def restore(token: str, model: CharacterModel) -> str:
-    """The likeliest intended word behind a lower-case token."""
+    """The likeliest intended word behind a lower-case token.
+
+    Letters that stand for themselves only are taken over as they are once a single path is left."""
+    unclear = [i for i, c in enumerate(token) if not c.isalpha() or c == token[i - 1 : i]]
     paths = {"^^": (0.0, "")}
-    for i, c in enumerate(token):
+    start = 0
+    for i in (*unclear, len(token)):
+        while start < i and len(paths) > 1:
+            paths = _read(paths, [(token[start], 0.0)], model)
+            start += 1
+        if start < i:
+            [(two, (cost, text))] = paths.items()
+            paths = {(two + token[start:i])[-2:]: (cost, text + token[start:i])}
+        if i == len(token):
+            break
+        c = token[i]
         options = [(c, 0.0 if c.isalpha() else _KEEP_SYMBOL), *((x, _SWAP) for x in LOOKALIKES.get(c, ""))]
         if not c.isalnum():
             options.append(("", _SKIP))
         if i and token[i - 1] == c:
             stutter = (i > 1 and token[i - 2] == c) or (i + 1 < len(token) and token[i + 1] == c)
             options.append(("", _UNSTUTTER if stutter else _UNDOUBLE))
-        reached: dict[str, tuple[float, str]] = {}
-        for two, (cost, text) in paths.items():
-            for letter, edit in options:
-                state = two[1] + letter if letter else two
-                total = cost + edit + (model.cost(two, letter) if letter else 0.0)
-                if state not in reached or total < reached[state][0]:
-                    reached[state] = (total, text + letter)
-        paths = reached
+        paths = _read(paths, options, model)
+        start = i + 1
     return min((cost + model.cost(two, "$"), text) for two, (cost, text) in paths.items())[1]
 
 
@@ -115,7 +135,11 @@ def _entry(word: str, kind: int) -> int:
 
 
 def _entries(word: str) -> tuple[int, ...]:
-    return (_entry(word, 7), *(_entry(word[:n], n - BEGINNINGS[0]) for n in BEGINNINGS if len(word) >= n))
+    written = word.encode("utf-8", "replace")
+    if len(written) > len(word):  # letters of several bytes
+        return (_entry(word, 7), *(_entry(word[:n], n - BEGINNINGS[0]) for n in BEGINNINGS if len(word) >= n))
+    head = _heads[word[:3]] << 32
+    return (head | crc32(written) | 7, *[head | crc32(written[:n]) & ~7 | n - BEGINNINGS[0] for n in BEGINNINGS[: max(len(word) - 3, 0)]])
 
 
 def _undoubled(letters: str) -> set[str]:
@@ -137,8 +161,11 @@ class _Telling(dict):
     def __missing__(self, letters: str) -> bool:
         if len(self) >= _CACHED:
             self.clear()
-        # Unless a letter stands three times, six letters leave three or more.
-        found = self[letters] = bool(_THRICE.search(letters)) or any(_heads[x[:3]] in self.heads for x in _undoubled(letters))
+        if not _TWICE.search(letters):
+            found = _heads[letters[:3]] in self.heads
+        else:  # unless a letter stands three times, six letters leave three or more
+            found = bool(_THRICE.search(letters)) or any(_heads[x[:3]] in self.heads for x in _undoubled(letters))
+        self[letters] = found
         return found
 
 
@@ -193,7 +220,7 @@ class WordReader(dict):
         if self.telling is not None:
             tokens = [t for t in tokens if not t.isalpha() or self.telling[t[:6]]]
         found.update(*map(self.__getitem__, tokens))
-        for m in _APART.finditer(text):
+        for m in _APART.finditer(text) if _SINGLES.search(text) else ():
             if len(set(m[0])) > 3:  # else one letter and its separator, over and over
                 joined = restore(re.sub(r"[ ._*-]", "", m[0]), self.model)
                 found.update(self._kept(_entries(joined)))  # one word of any length

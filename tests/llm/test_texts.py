@@ -93,6 +93,13 @@ def test_long_and_doubled_insults_are_found(spark):
     assert [r.p >= 0.3 for r in scores] == [True, True, False]
 
 
+def test_plain_letters_around_a_disguise_are_taken_over():
+    model, asked = toxicity.CharacterModel(), []
+    model.cost = lambda two, letter: asked.append(letter) or 1.0
+    assert toxicity.restore("thundering0us", model) == "thunderingous"
+    assert len(asked) < 10  # the ten letters before the digit need no model
+
+
 def test_shapes_of_long_words_differ_after_their_beginning():
     alike = "a-1-b-2-c-3"
     assert quality._words[alike + "-d"][1] != quality._words[alike + "-4"][1]
