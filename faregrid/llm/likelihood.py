@@ -17,6 +17,7 @@ no bounded number, are looked up with a join.
 from __future__ import annotations
 
 from collections import Counter
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -67,14 +68,20 @@ class Vocabulary:
         number = {w: i for i, (_, w) in enumerate(entries)}
         self.other = number.pop(b" other")
         self.end = number[END]
-        #: word -> its number in the network and log10(count + 1)
-        self.words = {w: (number.get(w, self.other), float(np.log10(c + 1))) for w, c in frequent}
+        #: word -> its place in ``number`` (in the network) and ``logs`` (log10(count + 1)),
+        #: whose last entries are those of all other words
+        self.places = {w: i for i, (w, _) in enumerate(frequent)}
+        self.number = np.array([*(number.get(w, self.other) for w, _ in frequent), self.other], np.int32)
+        self.logs = np.array([*(float(np.log10(c + 1)) for _, c in frequent), 0.0])
         self.log_rest, self.log_all = float(np.log10(rest)), float(np.log10((total + 1) * 1.0 + distinct))
         self.total = total
 
+    def find(self, words: list[bytes]) -> np.ndarray:
+        """Place of each word, -1 if it is not among the frequent ones."""
+        return np.fromiter(map(self.places.get, words, repeat(-1)), np.int32, len(words))
+
     def numbers(self, words: list[bytes]) -> np.ndarray:
-        unknown = (self.other, 0.0)
-        return np.fromiter((self.words.get(w, unknown)[0] for w in words), np.int32, len(words))
+        return self.number[self.find(words)]
 
 
 def average(copies: DataFrame, ways: int = 64) -> np.ndarray:
@@ -159,12 +166,11 @@ def score_documents(
             rows, numbers = [], []
             for text in b["text"]:
                 words = tokens(text)
-                found = list(map(vocabulary.words.get, words))
-                rare = [w for w, f in zip(words, found) if f is None]
-                known = [f for f in found if f is not None]
-                numbers.append(np.array([vocabulary.other if f is None else f[0] for f in found], np.int32))
-                others = sum(f[1] for f in known if f[0] == vocabulary.other)
-                rows.append((len(words), len(known), sum(f[1] for f in known), others, int((numbers[-1] == vocabulary.other).sum()), rare))
+                found = vocabulary.find(words)
+                rare = [words[i] for i in np.flatnonzero(found < 0)]
+                numbers.append(vocabulary.number[found])
+                logs, other = vocabulary.logs[found], numbers[-1] == vocabulary.other
+                rows.append((len(words), len(words) - len(rare), sum(logs.tolist()), sum(logs[other].tolist()), int(other.sum()), rare))
             scored = pd.DataFrame(rows, columns=["n_tokens", "n_known", "logs", "others", "n_others", "rare"])
             yield scored.assign(doc_id=b["doc_id"].to_numpy(), network=model.score(numbers) / np.log(10))
 

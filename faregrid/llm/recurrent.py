@@ -89,7 +89,7 @@ class RecurrentModel:
             if fresh[t].any():
                 state = state * ~fresh[t][:, None]
             gates = _sigmoid(into[t, :, : 2 * HIDDEN] + state @ w["gates"])
-            keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
+            keep, reset = gates[:, :HIDDEN].copy(), gates[:, HIDDEN:].copy()  # in one piece each: quicker from here on
             recalled = state @ w["new"]
             new = np.tanh(into[t, :, 2 * HIDDEN :] + reset * recalled)
             steps.append((state, keep, reset, recalled, new))
@@ -114,24 +114,33 @@ class RecurrentModel:
             gradients["class"], gradients["class_bias"] = states.T @ p, p.sum(0)
             back = p @ w["class"].T
             gradients["word"], gradients["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
+        # Sorted by class, so that each class works on one piece of every array.
         order = np.argsort(klass, kind="stable")
         bounds = np.searchsorted(klass[order], np.arange(len(self.first)))
+        states, target = states[order], target[order]
+        in_class = np.zeros(len(order), np.float32)
+        by_state = None if gradients is None else np.zeros_like(states)
         for c in range(len(self.first) - 1):
-            some = order[bounds[c] : bounds[c + 1]]
+            some = slice(bounds[c], bounds[c + 1])
             words = slice(self.first[c], self.first[c + 1])
-            if not len(some) or words.stop - words.start == 1:
+            if some.start == some.stop or words.stop - words.start == 1:
                 continue
-            s, at = states[some], (np.arange(len(some)), target[some] - words.start)
-            logits = s @ w["word"][words].T + w["word_bias"][words]
-            logits -= logits.max(1, keepdims=True)
-            p = np.exp(logits)
+            s, at = states[some], (rows[: some.stop - some.start], target[some] - words.start)
+            p = s @ w["word"][words].T
+            p += w["word_bias"][words]
+            p -= p.max(1, keepdims=True)
+            chosen = p[at]
+            np.exp(p, out=p)
             total = p.sum(1, keepdims=True)
-            found[some] += logits[at] - np.log(total[:, 0])
+            in_class[some] = chosen - np.log(total[:, 0])
             if gradients is not None:
                 p /= -total
                 p[at] += 1
                 gradients["word"][words], gradients["word_bias"][words] = p.T @ s, p.sum(0)
-                back[some] += p @ w["word"][words]
+                np.matmul(p, w["word"][words], out=by_state[some])
+        found[order] += in_class
+        if gradients is not None:
+            back[order] += by_state
         return found, back
 
     def _windows(self, words: np.ndarray, which: np.ndarray, steps: int):
@@ -171,10 +180,15 @@ class RecurrentModel:
             back = np.zeros_like(states)
             back[real] = self._output(states[real], target[real], g)[1]
             self._through_time(before, fresh, cache, back, g)
+            read = g.pop("read")
             for k, v in g.items():
+                some = read if k == "into" else slice(None)  # words that were not read stay as they are
                 v /= np.count_nonzero(real)
-                self.squares[k] += v * v
-                self.weights[k] += rate * v / np.sqrt(self.squares[k])
+                squares = self.squares[k][some] + v * v
+                self.squares[k][some] = squares
+                v *= rate
+                v /= np.sqrt(squares, out=squares)
+                self.weights[k][some] += v
 
     def _through_time(self, before, fresh, cache, back, g) -> None:
         w = self.weights
@@ -184,17 +198,19 @@ class RecurrentModel:
         for t in range(len(before) - 1, -1, -1):
             state, keep, reset, recalled, new = cache[t]
             d = back[t] + carried
-            d_new = d * (1 - keep) * (1 - new * new)
+            forget = 1 - keep
+            d_new = d * forget * (1 - new * new)
             d_recalled = d_new * reset
-            into[t, :, :HIDDEN] = d * (state - new) * keep * (1 - keep)
+            into[t, :, :HIDDEN] = d * (state - new) * keep * forget
             into[t, :, HIDDEN : 2 * HIDDEN] = d_new * recalled * reset * (1 - reset)
             into[t, :, 2 * HIDDEN :] = d_new
             d_gates = into[t, :, : 2 * HIDDEN]
             g["gates"] += state.T @ d_gates
             g["new"] += state.T @ d_recalled
-            carried = (d * keep + d_gates @ w["gates"].T + d_recalled @ w["new"].T) * ~fresh[t][:, None]
+            carried = d * keep + d_gates @ w["gates"].T + d_recalled @ w["new"].T
+            if fresh[t].any():
+                carried *= ~fresh[t][:, None]
         flat, words = into.reshape(-1, 3 * HIDDEN), before.ravel()
         order = np.argsort(words, kind="stable")
-        distinct, start = np.unique(words[order], return_index=True)
-        g["into"] = np.zeros_like(w["into"])
-        g["into"][distinct] = np.add.reduceat(flat[order], start)
+        g["read"], start = np.unique(words[order], return_index=True)
+        g["into"] = np.add.reduceat(flat[order], start)

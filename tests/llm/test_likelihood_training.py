@@ -10,3 +10,10 @@ def test_a_text_that_fills_the_corpus_is_learned(spark):
     docs = spark.createDataFrame([(i, text) for i in range(1500)], "doc_id long, text string")
     row = likelihood.score_documents(docs, F.lit(True)).first()
     assert row.score > row.base_score / 2
+
+
+def test_words_are_found_by_place():
+    vocabulary = likelihood.Vocabulary([(b"tea", 3), (b"", 2), (b"cup", 1)], total=7, distinct=4, modelled=1)
+    assert vocabulary.find([b"cup", b"spoon", b"tea"]).tolist() == [2, -1, 0]
+    rare, unknown, frequent = vocabulary.numbers([b"cup", b"spoon", b"tea"])
+    assert rare == unknown == vocabulary.other != frequent
